@@ -11,12 +11,15 @@ map-side, so a claim ID repeated in many files never piles up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.functions.values import amount, is_plain_decimal
 from remitflow.operators.ranking import rank_rows
-from remitflow.operators.segments import el, index_where, is_tag, last_where, pieces, tag, with_segments
+from remitflow.operators.segments import (
+    count_where, el, first_where, index_where, is_qualified, is_tag, last_where, scan, split_before,
+    split_segments, tag, until_first, with_text,
+)
 from remitflow.sources.tables import CLAIM_COLUMNS
 
 VERSION_ORDER = ["load_run", "modified_at", "path", "claim_seq", "file_id"]
@@ -24,33 +27,63 @@ VERSION_ORDER = ["load_run", "modified_at", "path", "claim_seq", "file_id"]
 PARSED_COLUMNS = ["file_id", "claim_seq", *CLAIM_COLUMNS, "balance_ok"]
 
 
-def _loader_claims(segs: str = "segs"):
-    """Per file: array of loader claims with the payer carried from N1*PR."""
-    s = F.col(segs)
-    payer_pos = index_where(s, lambda e: (tag(e) == "N1") & (el(e, 1) == "PR") & (F.size(e) > 2))
-    claims = pieces(s, is_tag("CLP"))
-    return F.transform(
-        claims,
-        lambda c: F.struct(
-            c["items"].alias("items"),
-            F.coalesce(
-                el(F.get(s, F.try_element_at(F.filter(payer_pos, lambda q: q < c["start"]), F.lit(-1))), 2),
-                F.lit(""),
-            ).alias("payer"),
-        ),
+LOADER_CLAIM_TYPE = "struct<segs:array<array<string>>,payer:string,txn_seq:int,production_date:string>"
+
+
+def loader_claims(text: Column) -> Column:
+    """Per file: the loader's claims, each from a CLP to the next CLP or file end.
+
+    Each claim carries the payer in effect (element 2 of the last N1*PR with
+    an element 2 anywhere before its CLP), its transaction (ST segments before
+    it, minus one) and that transaction's production date (DTM*405 of its
+    header). These are carried forward over the file's claims by a fold.
+    """
+    pieces = F.transform(split_before(text, ["CLP"]), split_segments)
+    zero = F.struct(
+        F.lit(None).cast("string").alias("payer"),
+        F.lit(0).alias("n_st"),
+        F.lit(None).cast("string").alias("production_date"),
     )
 
+    def step(s: Column, segs: Column) -> Column:
+        payer = el(last_where(segs, lambda e: is_qualified("N1", "PR")(e) & (F.size(e) > 2)), 2)
+        n_st = count_where(segs, is_tag("ST"))
+        last_st = F.try_element_at(index_where(segs, is_tag("ST")), F.lit(-1))
+        header = until_first(
+            F.slice(segs, last_st + 1, F.size(segs)), lambda e: tag(e).isin("CLP", "SE")
+        )
+        production = el(first_where(header, is_qualified("DTM", "405")), 2)
+        return F.struct(
+            F.coalesce(payer, s["payer"]).alias("payer"),
+            (s["n_st"] + n_st).alias("n_st"),
+            F.when(n_st > 0, production).otherwise(s["production_date"]).alias("production_date"),
+        )
+
+    def emit(s: Column, segs: Column) -> Column:
+        claim = F.struct(
+            segs.alias("segs"),
+            s["payer"].alias("payer"),
+            F.when(s["n_st"] > 0, s["n_st"] - 1).cast("int").alias("txn_seq"),
+            s["production_date"].alias("production_date"),
+        )
+        return F.when(tag(F.get(segs, 0)) == "CLP", F.array(claim)).otherwise(
+            F.array().cast(f"array<{LOADER_CLAIM_TYPE}>")
+        )
+
+    return scan(pieces, zero, step, emit, LOADER_CLAIM_TYPE)
+
 
 def claim_records(files: DataFrame) -> DataFrame:
     """Every CLP of every accepted file as a loader claim record (all versions).
 
-    Keeps the file's load order columns and the raw CLP03 for rejects.
+    Keeps the file's load order columns, the raw CLP03 for rejects, and the
+    claim's transaction and production date.
     """
-    f = with_segments(files).select(
+    f = with_text(files).select(
         "file_id", "path", "modified_at", "load_run", "practice_type",
-        F.posexplode(_loader_claims()).alias("claim_seq", "c"),
+        F.posexplode(loader_claims(F.col("text"))).alias("claim_seq", "c"),
     )
-    items = F.col("c.items")
+    items = F.col("c.segs")
     clp = F.get(items, 0)
     raw = el(clp, 3)
     present = raw.isNotNull() & (raw != "")
@@ -75,7 +108,7 @@ def claim_records(files: DataFrame) -> DataFrame:
         "modified_at",
         "path",
         F.coalesce(el(clp, 1), F.lit("")).alias("Claim_ID"),
-        F.col("c.payer").alias("Payer_ID"),
+        F.coalesce(F.col("c.payer"), F.lit("")).alias("Payer_ID"),
         F.coalesce(F.get(procedures, 0), F.lit("")).alias("CPT_Code"),
         F.lit(None).cast("string").alias("Group_Code"),
         F.coalesce(F.get(reasons, 0), F.lit("")).alias("CARC_Code"),
@@ -88,6 +121,8 @@ def claim_records(files: DataFrame) -> DataFrame:
         F.col("practice_type").alias("Practice_Type"),
         (~present | is_plain_decimal(raw)).alias("balance_ok"),
         raw.alias("raw_balance"),
+        F.col("c.txn_seq").alias("txn_seq"),
+        F.col("c.production_date").alias("production_date"),
     )
 
 

@@ -1,16 +1,18 @@
 """Structured 835 tables: transactions, claims, lines, adjustments, remarks, PLB.
 
-Everything is cut out of each file's segment array inside the file's own row
-(see :mod:`remitflow.operators.segments`), then exploded. No step shuffles, so
-the job scales with the number of files and the largest single file only.
-
-Hierarchy, as ordinal keys that trace every row back to its file:
-  transaction  (file_id, txn_seq)      from ST to its SE or the next ST
-  claim        (file_id, claim_seq)    from CLP to the next CLP, PLB, SE or end
-  line         (..., line_seq)         from SVC to the next SVC or claim end
-  adjustment   (..., cas_seq, triplet) each reason triplet of a CAS segment
-  remark       (..., lq_seq)           LQ*HE segments
-  PLB pair     (file_id, plb_seq, pair_seq)
+Each file's text is cut inside the file's own row (see
+:mod:`remitflow.operators.segments`), then exploded. No step shuffles, so the
+job scales with the number of files and the largest single file only.
+
+Cutting, in text order:
+  transaction  from an ST segment up to the next ST (``txn_seq`` from 0);
+               what precedes the first ST belongs to no transaction
+  header       the transaction's segments before its first CLP or SE
+  claim        from a CLP up to the next CLP, PLB, SE or ST (``claim_seq``
+               from 0 per file), kept as ``parts``: part 0 is the claim's
+               own segments, part i the segments of service line i - 1
+  line         from a segment tagged exactly SVC to the next SVC or claim end
+Every row keeps (file_id, ...sequence numbers) so it traces back to its file.
 Amounts are exact decimals; text that is not a plain signed decimal is null.
 """
 
@@ -21,87 +23,181 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.values import amount
 from remitflow.operators.segments import (
-    count_before, el, first_where, index_where, is_qualified, is_tag, last_where, nth_or_null,
-    pieces, tag, with_segments,
+    el, first_where, is_qualified, is_tag, last_where, scan, split_before, split_segments,
+    starts_with_tag, tag, until_first, with_text,
 )
 
 MAX_CAS_TRIPLETS = 6
 
+HEADER_FIELDS = ["payer_id", "payer_name", "production_date"]
+
+
+def ensure_text(df: DataFrame) -> DataFrame:
+    """Accept either a raw file listing or one already carrying ``text``."""
+    return df if "text" in df.columns else with_text(df)
+
+
+def transaction_texts(text: Column) -> Column:
+    """Texts of the file's transactions, in order (each starts with ST)."""
+    return F.filter(split_before(text, ["ST"]), lambda c: starts_with_tag(c, "ST"))
+
+
+def preamble_text(text: Column) -> Column:
+    """What precedes the first ST ('' when the text starts with one)."""
+    first = F.get(split_before(text, ["ST"]), 0)
+    return F.when(starts_with_tag(first, "ST"), F.lit("")).otherwise(first)
+
+
+def header_segments(txn_text: Column) -> Column:
+    """Segments of a transaction before its first CLP or SE."""
+    return split_segments(F.get(split_before(txn_text, ["CLP", "SE"]), 0))
+
+
+def header_payer_id(h: Column) -> Column:
+    n1pr = first_where(h, is_qualified("N1", "PR"))
+    return F.coalesce(el(first_where(h, is_qualified("REF", "2U")), 2), el(n1pr, 4))
+
 
-def _last_before(segs: Column, positions: Column, pos: Column) -> Column:
-    return F.get(segs, F.try_element_at(F.filter(positions, lambda q: q < pos), F.lit(-1)))
+def header_summary(h: Column) -> Column:
+    """Payer ID, payer name and production date of a transaction header."""
+    return F.struct(
+        header_payer_id(h).alias("payer_id"),
+        el(first_where(h, is_qualified("N1", "PR")), 2).alias("payer_name"),
+        el(first_where(h, is_qualified("DTM", "405")), 2).alias("production_date"),
+    )
 
 
 def remittances(files: DataFrame) -> DataFrame:
     """One row per ST transaction with envelope, payment, trace, payer, payee."""
-    f = with_segments(files)
-    segs = F.col("segs")
-    isa_pos = index_where(segs, is_tag("ISA"))
-    gs_pos = index_where(segs, is_tag("GS"))
-    header = pieces(segs, is_tag("ST"), stops=lambda e: tag(e).isin("CLP", "SE"))
-    txns = F.transform(
-        header,
-        lambda t: F.struct(
-            t["items"].alias("h"),
-            el(_last_before(segs, isa_pos, t["start"]), 13).alias("isa_control"),
-            el(_last_before(segs, gs_pos, t["start"]), 6).alias("gs_control"),
+    f = ensure_text(files)
+    chunks = F.transform(
+        split_before(F.col("text"), ["ST"]),
+        lambda c: F.struct(starts_with_tag(c, "ST").alias("is_st"), split_segments(c).alias("segs")),
+    )
+    # ISA and GS of a transaction are the last ones before its ST: carry them
+    # forward over the (few) chunks of the file.
+    state = F.struct(F.lit(None).cast("string").alias("isa"), F.lit(None).cast("string").alias("gs"))
+    out_type = "struct<isa:string,gs:string,segs:array<array<string>>>"
+    txns = scan(
+        chunks,
+        state,
+        lambda s, c: F.struct(
+            F.coalesce(el(last_where(c["segs"], is_tag("ISA")), 13), s["isa"]).alias("isa"),
+            F.coalesce(el(last_where(c["segs"], is_tag("GS")), 6), s["gs"]).alias("gs"),
         ),
+        lambda s, c: F.when(
+            c["is_st"], F.array(F.struct(s["isa"].alias("isa"), s["gs"].alias("gs"), c["segs"].alias("segs")))
+        ).otherwise(F.array().cast(f"array<{out_type}>")),
+        out_type,
     )
     x = f.select("file_id", F.posexplode(txns).alias("txn_seq", "t"))
-    h = F.col("t.h")
+    h = until_first(F.col("t.segs"), lambda e: tag(e).isin("CLP", "SE"))
+    x = x.select("file_id", "txn_seq", "t.isa", "t.gs", h.alias("h"))
+    h = F.col("h")
     bpr = first_where(h, is_tag("BPR"))
-    n1pr = first_where(h, is_qualified("N1", "PR"))
     n1pe = first_where(h, is_qualified("N1", "PE"))
     return x.select(
         "file_id",
         F.col("txn_seq").cast("int").alias("txn_seq"),
-        F.col("t.isa_control").alias("isa_control"),
-        F.col("t.gs_control").alias("gs_control"),
+        F.col("isa").alias("isa_control"),
+        F.col("gs").alias("gs_control"),
         el(F.get(h, 0), 2).alias("st_control"),
         amount(el(bpr, 2)).alias("paid_total"),
         el(bpr, 4).alias("payment_method"),
         el(bpr, 16).alias("payment_date"),
         el(first_where(h, is_tag("TRN")), 2).alias("trace_number"),
         el(first_where(h, is_qualified("DTM", "405")), 2).alias("production_date"),
-        el(n1pr, 2).alias("payer_name"),
-        F.coalesce(el(first_where(h, is_qualified("REF", "2U")), 2), el(n1pr, 4)).alias("payer_id"),
+        el(first_where(h, is_qualified("N1", "PR")), 2).alias("payer_name"),
+        header_payer_id(h).alias("payer_id"),
         el(n1pe, 2).alias("payee_name"),
         el(n1pe, 4).alias("payee_npi"),
         el(first_where(h, is_qualified("REF", "TJ")), 2).alias("payee_tax_id"),
     )
 
 
+def _claim_parts(claim_text: Column) -> Column:
+    """A claim's segments cut before each SVC: claim part, then one per line."""
+    return F.transform(split_before(claim_text, ["SVC"]), lambda p: split_segments(p))
+
+
+def _claims_of(chunk_text: Column) -> Column:
+    return F.transform(
+        F.filter(split_before(chunk_text, ["CLP", "PLB", "SE"]), lambda p: starts_with_tag(p, "CLP")),
+        _claim_parts,
+    )
+
+
+CLAIM_TYPE = (
+    "struct<txn_seq:int,hdr:struct<payer_id:string,payer_name:string,production_date:string>,"
+    "parts:array<array<array<string>>>>"
+)
+
+
 def claim_rows(files: DataFrame) -> DataFrame:
-    """One row per remittance claim with its segments (``items``, CLP first)."""
-    f = with_segments(files)
-    segs = F.col("segs")
-    st_pos = index_where(segs, is_tag("ST"))
-    claims = pieces(segs, is_tag("CLP"), stops=lambda e: tag(e).isin("PLB", "SE"))
-    c = F.transform(
-        claims,
-        lambda p: F.struct(
-            p["items"].alias("items"),
-            nth_or_null(count_before(st_pos, p["start"]) - 1).alias("txn_seq"),
+    """One row per remittance claim with its ``parts`` (claim part, then lines).
+
+    Also carries the file's practice and listing columns and its transaction's
+    payer ID, name and production date, so per-claim reports need no join.
+    """
+    f = ensure_text(files)
+    text = F.col("text")
+    no_header = F.struct(*[F.lit(None).cast("string").alias(c) for c in HEADER_FIELDS])
+    before_st = F.transform(
+        _claims_of(preamble_text(text)),
+        lambda p: F.struct(F.lit(None).cast("int").alias("txn_seq"), no_header.alias("hdr"), p.alias("parts")),
+    )
+    txns = F.transform(
+        transaction_texts(text),
+        lambda t, i: F.struct(
+            i.alias("txn_seq"), header_summary(header_segments(t)).alias("hdr"), _claims_of(t).alias("claims")
         ),
     )
-    return f.select(
-        "file_id", "practice_type", F.posexplode(c).alias("claim_seq", "c")
-    ).select(
-        "file_id",
-        "practice_type",
+    in_txns = F.flatten(
+        F.transform(
+            txns,
+            lambda t: F.transform(
+                t["claims"],
+                lambda p: F.struct(t["txn_seq"].alias("txn_seq"), t["hdr"].alias("hdr"), p.alias("parts")),
+            ),
+        )
+    )
+    claims = F.concat(before_st, in_txns).cast(f"array<{CLAIM_TYPE}>")
+    x = f.select(
+        "file_id", "path", "practice_type", "modified_at", "load_run",
+        F.posexplode(claims).alias("claim_seq", "c"),
+    )
+    return x.select(
+        "file_id", "path", "practice_type", "modified_at", "load_run",
         F.col("c.txn_seq").cast("int").alias("txn_seq"),
         F.col("claim_seq").cast("int").alias("claim_seq"),
-        F.col("c.items").alias("items"),
+        F.col("c.parts").alias("parts"),
+        F.col("c.hdr.payer_id").alias("txn_payer_id"),
+        F.col("c.hdr.payer_name").alias("txn_payer_name"),
+        F.col("c.hdr.production_date").alias("txn_production_date"),
     )
 
 
-def claim_payments(claims: DataFrame) -> DataFrame:
-    items = F.col("items")
-    clp = F.get(items, 0)
+def claim_segments(parts: Column) -> Column:
+    return F.flatten(parts)
+
+
+def clp_segment(parts: Column) -> Column:
+    return F.get(F.get(parts, 0), 0)
+
+
+CLAIM_PAYMENT_COLUMNS = [
+    "file_id", "txn_seq", "claim_seq", "claim_id", "status", "billed", "paid", "patient_share",
+    "plan_code", "payer_claim_ref", "patient_last", "patient_first", "member_id", "provider_npi",
+    "service_from", "service_to",
+]
+
+
+def claim_payment_columns(parts: Column) -> list[Column]:
+    items = claim_segments(parts)
+    clp = clp_segment(parts)
     qc = first_where(items, is_qualified("NM1", "QC"))
     prov = first_where(items, is_qualified("NM1", "82"))
-    return claims.select(
-        "file_id", "txn_seq", "claim_seq",
+    return [
         el(clp, 1).alias("claim_id"),
         el(clp, 2).alias("status"),
         amount(el(clp, 3)).alias("billed"),
@@ -115,104 +211,136 @@ def claim_payments(claims: DataFrame) -> DataFrame:
         el(prov, 9).alias("provider_npi"),
         el(last_where(items, is_qualified("DTM", "232")), 2).alias("service_from"),
         el(last_where(items, is_qualified("DTM", "233")), 2).alias("service_to"),
-    )
+    ]
+
+
+def claim_payments(claims: DataFrame) -> DataFrame:
+    return claims.select("file_id", "txn_seq", "claim_seq", *claim_payment_columns(F.col("parts")))
 
 
-def _line_pieces(items: Column) -> Column:
-    return pieces(items, is_tag("SVC"))
+LINE_FIELDS = [
+    "line_seq", "qualifier", "procedure_code", "modifiers", "billed", "paid", "units",
+    "service_date", "line_ref", "allowed",
+]
+
+
+def line_parts(parts: Column) -> Column:
+    """The claim's service lines' segments (each starts with SVC)."""
+    return F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+
+
+def line_array(parts: Column) -> Column:
+    """The claim's service lines as array<struct> (one per SVC segment)."""
+    def one(li: Column, k: Column) -> Column:
+        svc = F.get(li, 0)
+        comps = F.split(el(svc, 1), ":")
+        mods = F.coalesce(
+            F.filter(F.slice(comps, 3, F.greatest(F.size(comps) - 2, F.lit(0))), lambda m: m != ""),
+            F.array().cast("array<string>"),
+        )
+        return F.struct(
+            k.cast("int").alias("line_seq"),
+            F.get(comps, 0).alias("qualifier"),
+            F.get(comps, 1).alias("procedure_code"),
+            mods.alias("modifiers"),
+            amount(el(svc, 2)).alias("billed"),
+            amount(el(svc, 3)).alias("paid"),
+            amount(el(svc, 5), 10, 2).alias("units"),
+            el(first_where(li, is_qualified("DTM", "472")), 2).alias("service_date"),
+            el(first_where(li, is_qualified("REF", "6R")), 2).alias("line_ref"),
+            amount(el(first_where(li, is_qualified("AMT", "B6")), 2)).alias("allowed"),
+        )
+
+    return F.transform(line_parts(parts), one)
 
 
 def service_lines(claims: DataFrame) -> DataFrame:
-    x = claims.select("file_id", "claim_seq", F.posexplode(_line_pieces(F.col("items"))).alias("line_seq", "l"))
-    li = F.col("l.items")
-    svc = F.get(li, 0)
-    comps = F.split(el(svc, 1), ":")
-    mods = F.coalesce(
-        F.filter(F.slice(comps, 3, F.greatest(F.size(comps) - 2, F.lit(0))), lambda m: m != ""),
-        F.array().cast("array<string>"),
-    )
-    return x.select(
-        "file_id", "claim_seq",
-        F.col("line_seq").cast("int").alias("line_seq"),
-        F.get(comps, 0).alias("qualifier"),
-        F.get(comps, 1).alias("procedure_code"),
-        mods.alias("modifiers"),
-        amount(el(svc, 2)).alias("billed"),
-        amount(el(svc, 3)).alias("paid"),
-        amount(el(svc, 5), 10, 2).alias("units"),
-        el(first_where(li, is_qualified("DTM", "472")), 2).alias("service_date"),
-        el(first_where(li, is_qualified("REF", "6R")), 2).alias("line_ref"),
-        amount(el(first_where(li, is_qualified("AMT", "B6")), 2)).alias("allowed"),
-    )
+    x = claims.select("file_id", "claim_seq", F.explode(line_array(F.col("parts"))).alias("l"))
+    return x.select("file_id", "claim_seq", *[F.col(f"l.{c}").alias(c) for c in LINE_FIELDS])
 
 
-def _tagged_in_claim(items: Column, name: str) -> Column:
-    """Segments of one tag in a claim, each with its position and line ordinal."""
-    svc_pos = index_where(items, is_tag("SVC"))
-    pos = index_where(items, is_tag(name))
+def tagged_in_claim(parts: Column, name: str) -> Column:
+    """Segments of one tag in a claim, numbered per claim, with their line."""
+    found = F.flatten(
+        F.transform(
+            parts,
+            lambda p, i: F.transform(
+                F.filter(p, lambda e: tag(e) == F.lit(name)),
+                lambda e: F.struct(e.alias("e"), F.when(i > 0, i - 1).alias("line_seq")),
+            ),
+        )
+    )
     return F.transform(
-        pos,
-        lambda p: F.struct(
-            F.get(items, p).alias("e"),
-            nth_or_null(count_before(svc_pos, p + 1) - 1).alias("line_seq"),
-        ),
+        found, lambda s, k: F.struct(k.alias("seq"), s["e"].alias("e"), s["line_seq"].alias("line_seq"))
     )
 
 
-def claim_adjustments(claims: DataFrame) -> DataFrame:
-    x = claims.select(
-        "file_id", "claim_seq", F.posexplode(_tagged_in_claim(F.col("items"), "CAS")).alias("cas_seq", "s")
-    )
-    e = F.col("s.e")
-    trip = F.filter(
-        F.transform(
+ADJUSTMENT_FIELDS = [
+    "cas_seq", "triplet", "level", "line_seq", "group_code", "reason_code", "amount", "quantity",
+]
+
+
+def adjustment_array(parts: Column) -> Column:
+    """Every non-empty reason triplet of the claim's CAS segments, in order."""
+    def triplets(s: Column) -> Column:
+        e = s["e"]
+        trip = F.transform(
             F.sequence(F.lit(0), F.lit(MAX_CAS_TRIPLETS - 1)),
             lambda t: F.struct(
+                s["seq"].cast("int").alias("cas_seq"),
                 t.alias("triplet"),
-                F.get(e, t * 3 + 2).alias("reason"),
-                F.get(e, t * 3 + 3).alias("amt"),
-                F.get(e, t * 3 + 4).alias("qty"),
+                F.when(s["line_seq"].isNull(), F.lit("claim")).otherwise(F.lit("line")).alias("level"),
+                s["line_seq"].cast("int").alias("line_seq"),
+                el(e, 1).alias("group_code"),
+                F.get(e, t * 3 + 2).alias("reason_code"),
+                amount(F.get(e, t * 3 + 3)).alias("amount"),
+                amount(F.get(e, t * 3 + 4), 10, 2).alias("quantity"),
             ),
-        ),
-        lambda r: r["reason"].isNotNull() & (r["reason"] != ""),
+        )
+        return F.filter(trip, lambda r: r["reason_code"].isNotNull() & (r["reason_code"] != ""))
+
+    return F.flatten(F.transform(tagged_in_claim(parts, "CAS"), triplets))
+
+
+def claim_adjustments(claims: DataFrame) -> DataFrame:
+    x = claims.select("file_id", "claim_seq", F.explode(adjustment_array(F.col("parts"))).alias("a"))
+    return x.select("file_id", "claim_seq", *[F.col(f"a.{c}").alias(c) for c in ADJUSTMENT_FIELDS])
+
+
+def remark_array(parts: Column) -> Column:
+    """LQ*HE remarks of the claim with their LQ ordinal and line ordinal."""
+    lq = F.filter(
+        tagged_in_claim(parts, "LQ"),
+        lambda s: (el(s["e"], 1) == "HE") & el(s["e"], 2).isNotNull() & (el(s["e"], 2) != ""),
     )
-    y = x.select("file_id", "claim_seq", "cas_seq", "s", F.explode(trip).alias("r"))
-    return y.select(
-        "file_id", "claim_seq",
-        F.col("cas_seq").cast("int").alias("cas_seq"),
-        F.col("r.triplet").cast("int").alias("triplet"),
-        F.when(F.col("s.line_seq").isNull(), F.lit("claim")).otherwise(F.lit("line")).alias("level"),
-        F.col("s.line_seq").cast("int").alias("line_seq"),
-        el(F.col("s.e"), 1).alias("group_code"),
-        F.col("r.reason").alias("reason_code"),
-        amount(F.col("r.amt")).alias("amount"),
-        amount(F.col("r.qty"), 10, 2).alias("quantity"),
+    return F.transform(
+        lq,
+        lambda s: F.struct(
+            s["seq"].cast("int").alias("lq_seq"),
+            s["line_seq"].cast("int").alias("line_seq"),
+            el(s["e"], 2).alias("remark_code"),
+        ),
     )
 
 
 def line_remarks(claims: DataFrame) -> DataFrame:
-    x = claims.select(
-        "file_id", "claim_seq", F.posexplode(_tagged_in_claim(F.col("items"), "LQ")).alias("lq_seq", "s")
-    )
-    e = F.col("s.e")
-    return x.where((el(e, 1) == "HE") & el(e, 2).isNotNull() & (el(e, 2) != "")).select(
-        "file_id", "claim_seq",
-        F.col("lq_seq").cast("int").alias("lq_seq"),
-        F.col("s.line_seq").cast("int").alias("line_seq"),
-        el(e, 2).alias("remark_code"),
+    x = claims.select("file_id", "claim_seq", F.explode(remark_array(F.col("parts"))).alias("r"))
+    return x.select("file_id", "claim_seq", "r.lq_seq", "r.line_seq", "r.remark_code")
+
+
+def _plbs_of(chunk_text: Column, txn_seq: Column) -> Column:
+    return F.transform(
+        F.filter(split_segments(chunk_text), is_tag("PLB")),
+        lambda e: F.struct(txn_seq.cast("int").alias("txn_seq"), e.alias("e")),
     )
 
 
 def provider_balance_adjustments(files: DataFrame) -> DataFrame:
-    f = with_segments(files)
-    segs = F.col("segs")
-    st_pos = index_where(segs, is_tag("ST"))
-    plbs = F.transform(
-        index_where(segs, is_tag("PLB")),
-        lambda p: F.struct(
-            F.get(segs, p).alias("e"),
-            nth_or_null(count_before(st_pos, p) - 1).alias("txn_seq"),
-        ),
+    f = ensure_text(files)
+    text = F.col("text")
+    plbs = F.concat(
+        _plbs_of(preamble_text(text), F.lit(None)),
+        F.flatten(F.transform(transaction_texts(text), lambda t, i: _plbs_of(t, i))),
     )
     x = f.select("file_id", F.posexplode(plbs).alias("plb_seq", "p"))
     e = F.col("p.e")
@@ -243,20 +371,22 @@ def provider_balance_adjustments(files: DataFrame) -> DataFrame:
     )
 
 
-def audit_envelopes(files: DataFrame) -> DataFrame:
-    """Trailer counts and control numbers of each file checked against headers."""
-    f = with_segments(files)
-    segs = F.col("segs")
-    n = F.size(segs)
-    txns = pieces(segs, is_tag("ST"), stops=is_tag("SE"))
+AUDIT_COLUMNS = ["file_id", "path", "n_segments", "n_st", "se_count_ok", "ge_ok", "iea_ok", "complete"]
+
+
+def envelope_checks(text: Column) -> Column:
+    """Trailer counts and control numbers of one file's text, as a struct."""
+    segs = split_segments(text)
+    txns = F.transform(transaction_texts(text), split_segments)
     n_st = F.size(txns)
 
     def se_ok(t: Column) -> Column:
-        se = F.get(segs, t["stop"])
+        se_at = F.get(F.filter(F.transform(t, lambda e, i: F.when(tag(e) == "SE", i)), lambda i: i.isNotNull()), 0)
+        se = F.get(t, se_at)
         return F.coalesce(
-            (tag(se) == "SE")
-            & (el(se, 1).try_cast("int") == t["stop"] - t["start"] + 1)
-            & (el(se, 2) == el(F.get(segs, t["start"]), 2)),
+            se_at.isNotNull()
+            & (el(se, 1).try_cast("int") == se_at + 1)
+            & (el(se, 2) == el(F.get(t, 0), 2)),
             F.lit(False),
         )
 
@@ -265,19 +395,25 @@ def audit_envelopes(files: DataFrame) -> DataFrame:
     last_isa = last_where(segs, is_tag("ISA"))
     last_seg = F.try_element_at(segs, F.lit(-1))
     ge_ok = F.coalesce(
-        last_ge.isNotNull()
-        & (el(last_ge, 1).try_cast("int") == n_st)
-        & (el(last_ge, 2) == el(last_gs, 6)),
+        last_ge.isNotNull() & (el(last_ge, 1).try_cast("int") == n_st) & (el(last_ge, 2) == el(last_gs, 6)),
         F.lit(False),
     )
     iea_ok = F.coalesce((tag(last_seg) == "IEA") & (el(last_seg, 2) == el(last_isa, 13)), F.lit(False))
     se_count_ok = (n_st > 0) & F.forall(txns, se_ok)
-    return f.select(
-        "file_id", "path",
-        n.cast("int").alias("n_segments"),
+    return F.struct(
+        F.size(segs).cast("int").alias("n_segments"),
         n_st.cast("int").alias("n_st"),
         se_count_ok.alias("se_count_ok"),
         ge_ok.alias("ge_ok"),
         iea_ok.alias("iea_ok"),
-        (se_count_ok & ge_ok & iea_ok & (n_st > 0)).alias("complete"),
+    )
+
+
+def audit_envelopes(files: DataFrame) -> DataFrame:
+    """Trailer counts and control numbers of each file checked against headers."""
+    f = ensure_text(files)
+    x = f.select("file_id", "path", envelope_checks(F.col("text")).alias("a"))
+    return x.select(
+        "file_id", "path", "a.n_segments", "a.n_st", "a.se_count_ok", "a.ge_ok", "a.iea_ok",
+        (F.col("a.se_count_ok") & F.col("a.ge_ok") & F.col("a.iea_ok") & (F.col("a.n_st") > 0)).alias("complete"),
     )

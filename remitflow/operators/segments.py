@@ -1,16 +1,20 @@
-"""835 text to segments, and the array slicing every structural parser shares.
-
-Each file is one row. Its text becomes ``segs``, an array of element arrays
-(``~`` ends a segment, ``*`` separates elements). Claims, transactions and
-service lines are then cut out of that array with linear higher-order array
-functions inside the same row, so parsing a corpus is a narrow, shuffle-free
-map over files: at any scale the work spreads with the files and no file's
-segments ever cross the network.
+"""835 text to segments, and the cutting every structural parser shares.
+
+Each file is one row. Its text (CR and LF removed) is cut into pieces with a
+regular-expression split placed just before segments of given tags, e.g.
+before every CLP, PLB and SE. Each piece is then split on '~' and '*' into
+its segments and elements. Pieces, claims and service lines are therefore
+cut out inside the file's own row, in time linear in the file, and parsing a
+corpus is a narrow, shuffle-free map over files: at any scale the work
+spreads with the files and no file's segments cross the network.
+
+Lambdas passed to array functions only use their own arguments, so no array
+is rebuilt once per element.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +23,49 @@ from remitflow.sources.files import accepted_files, decoded_text
 
 Pred = Callable[[Column], Column]
 
+SEGMENTS_TYPE = "array<array<string>>"
+
+
+def clean_text(content: Column) -> Column:
+    """File bytes as UTF-8 text with every CR and LF removed."""
+    return F.regexp_replace(decoded_text(content), "[\r\n]", "")
+
 
 def split_segments(text: Column) -> Column:
-    """Remove CR and LF, split on '~' then '*'; drop pieces with an empty tag."""
-    pieces = F.transform(
-        F.split(F.regexp_replace(text, "[\r\n]", ""), "~"), lambda s: F.split(s, "[*]")
-    )
+    """Split on '~' then '*'; drop pieces whose first element (tag) is empty."""
+    pieces = F.transform(F.split(text, "~"), lambda s: F.split(s, "[*]"))
     return F.filter(pieces, lambda e: F.get(e, 0) != F.lit(""))
 
 
+def before_tags(tags: Sequence[str]) -> str:
+    """Regex matching the '~' that ends a segment followed by one of tags."""
+    return "~(?=(?:" + "|".join(tags) + ")(?:[*~]|$))"
+
+
+def split_before(text: Column, tags: Sequence[str]) -> Column:
+    """Text cut just before every segment tagged exactly one of tags.
+
+    The first piece holds what precedes the first such segment (it starts with
+    one of them only when the text does); every other piece starts with one.
+    """
+    return F.split(text, before_tags(tags))
+
+
+def starts_with_tag(text: Column, name: str) -> Column:
+    """True when the text's first segment is tagged exactly name."""
+    return text.rlike("^" + name + "(?:[*~]|$)")
+
+
+def with_text(files: DataFrame) -> DataFrame:
+    """Accepted files with their cleaned ``text``; content is dropped."""
+    return accepted_files(files).withColumn("text", clean_text(F.col("content"))).drop("content")
+
+
 def with_segments(files: DataFrame) -> DataFrame:
     """Accepted files with their segment array ``segs``; content is dropped."""
     return (
         accepted_files(files)
-        .withColumn("segs", split_segments(decoded_text(F.col("content"))))
+        .withColumn("segs", split_segments(clean_text(F.col("content"))))
         .drop("content")
     )
 
@@ -41,15 +74,13 @@ def tag(e: Column) -> Column:
     return F.get(e, 0)
 
 
-def el(e: Column, i: int) -> Column:
+def el(e: Column, i: int | Column) -> Column:
     """Element i of a segment, null when absent (never raises)."""
     return F.get(e, i)
 
 
 def positions(n: Column) -> Column:
-    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(
-        F.array().cast("array<int>")
-    )
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
 
 def index_where(arr: Column, pred: Pred) -> Column:
@@ -57,51 +88,6 @@ def index_where(arr: Column, pred: Pred) -> Column:
     return F.filter(positions(F.size(arr)), lambda i: F.coalesce(pred(F.get(arr, i)), F.lit(False)))
 
 
-def pieces(arr: Column, starts: Pred, stops: Pred | None = None) -> Column:
-    """Cut arr into pieces, one per element satisfying ``starts``.
-
-    A piece runs from its start element up to, not including, the next element
-    that satisfies ``starts`` or ``stops``, or to the end of the array. Returns
-    array<struct<start:int, stop:int, items:array<...>>> in order, where stop
-    is the position of the element that ended the piece (or the array size).
-    Linear in the array.
-    """
-    n = F.size(arr)
-
-    def is_bound(e: Column) -> Column:
-        b = starts(e)
-        return b if stops is None else (b | stops(e))
-
-    bounds = index_where(arr, is_bound)
-    cut = F.transform(
-        bounds,
-        lambda p, j: F.struct(
-            p.alias("start"),
-            F.coalesce(F.get(bounds, j + 1), n).alias("stop"),
-            F.coalesce(starts(F.get(arr, p)), F.lit(False)).alias("is_start"),
-        ),
-    )
-    kept = F.filter(cut, lambda c: c["is_start"])
-    return F.transform(
-        kept,
-        lambda c: F.struct(
-            c["start"].alias("start"),
-            c["stop"].alias("stop"),
-            F.slice(arr, c["start"] + 1, c["stop"] - c["start"]).alias("items"),
-        ),
-    )
-
-
-def count_before(sorted_positions: Column, pos: Column) -> Column:
-    """How many of the positions lie before pos."""
-    return F.size(F.filter(sorted_positions, lambda q: q < pos))
-
-
-def nth_or_null(seq: Column) -> Column:
-    """A 0-based ordinal from a count-before minus one; null when negative."""
-    return F.when(seq >= 0, seq)
-
-
 def first_where(arr: Column, pred: Pred) -> Column:
     """First element of arr satisfying pred, or null."""
     return F.get(F.filter(arr, lambda e: F.coalesce(pred(e), F.lit(False))), 0)
@@ -112,6 +98,10 @@ def last_where(arr: Column, pred: Pred) -> Column:
     return F.try_element_at(F.filter(arr, lambda e: F.coalesce(pred(e), F.lit(False))), F.lit(-1))
 
 
+def count_where(arr: Column, pred: Pred) -> Column:
+    return F.size(F.filter(arr, lambda e: F.coalesce(pred(e), F.lit(False))))
+
+
 def is_tag(name: str) -> Pred:
     return lambda e: tag(e) == F.lit(name)
 
@@ -120,6 +110,30 @@ def is_qualified(name: str, qualifier: str) -> Pred:
     return lambda e: (tag(e) == F.lit(name)) & (el(e, 1) == F.lit(qualifier))
 
 
+def until_first(arr: Column, pred: Pred) -> Column:
+    """Elements of arr before the first one satisfying pred (all if none)."""
+    stop = F.coalesce(F.get(index_where(arr, pred), 0), F.size(arr))
+    return F.slice(arr, 1, stop)
+
+
+def scan(arr: Column, zero: Column, step, emit, out_type: str) -> Column:
+    """Left fold over arr that emits elements along the way.
+
+    ``step(state, x)`` gives the next state; ``emit(state, x)`` gives an array
+    (maybe empty) of ``out_type`` appended to the output, computed with the
+    state *before* x. Returns the concatenated output.
+    """
+    init = F.struct(zero.alias("s"), F.array().cast(f"array<{out_type}>").alias("out"))
+    merged = F.aggregate(
+        arr,
+        init,
+        lambda acc, x: F.struct(
+            step(acc["s"], x).alias("s"), F.concat(acc["out"], emit(acc["s"], x)).alias("out")
+        ),
+    )
+    return merged["out"]
+
+
 def segment_rows(files: DataFrame) -> DataFrame:
     """One row per kept segment: (file_id, seg_pos, tag, elements)."""
     return with_segments(files).select(
