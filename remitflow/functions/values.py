@@ -102,3 +102,26 @@ def whole_days_between(start: Column | str, end: Column) -> Column:
 
 def as_of_literal(as_of: str) -> Column:
     return F.lit(as_of).cast("timestamp_ntz")
+
+
+_SUM_ZERO = Decimal("0")
+
+
+def array_sum(arr: Column, value) -> Column:
+    """Exact sum of value(x) over an array, nulls counting as 0; 0 when empty."""
+    zero = F.lit(_SUM_ZERO).cast("decimal(24,2)")
+    return F.aggregate(
+        arr, zero, lambda acc, x: (acc + F.coalesce(value(x), F.lit(_SUM_ZERO))).cast("decimal(24,2)")
+    )
+
+
+def array_sum_or_null(arr: Column, value) -> Column:
+    """Like SQL SUM over an array: nulls skipped, null when no value is present."""
+    zero = F.lit(None).cast("decimal(24,2)")
+    return F.aggregate(
+        arr,
+        zero,
+        lambda acc, x: F.when(value(x).isNull(), acc)
+        .otherwise(F.coalesce(acc, F.lit(_SUM_ZERO)) + value(x))
+        .cast("decimal(24,2)"),
+    )

@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.functions.values import amount, money
+from remitflow.functions.values import amount, array_sum, money
 from remitflow.operators.lookups import bounded_broadcast
 from remitflow.operators.remit_tables import (
     ADJUSTMENT_FIELDS, adjustment_array, clp_segment, line_array, remark_array,
@@ -28,14 +28,7 @@ from remitflow.operators.segments import el
 # Patient responsibility and ordinary contractual write-downs: not recoverable.
 EXCLUDED_ADJUSTMENTS = [("PR", "1"), ("PR", "2"), ("PR", "3"), ("CO", "45")]
 
-_ZERO = F.lit(Decimal("0")).cast("decimal(24,2)")
-
-
-def dsum(arr: Column, value) -> Column:
-    """Exact sum of value(x) over an array (nulls count as 0); 0 when empty."""
-    return F.aggregate(
-        arr, _ZERO, lambda acc, x: (acc + F.coalesce(value(x), F.lit(Decimal("0")))).cast("decimal(24,2)")
-    )
+dsum = array_sum
 
 
 def is_excluded(a: Column) -> Column:

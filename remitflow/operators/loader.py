@@ -184,3 +184,31 @@ def merge_into_store(store: DataFrame, winners: DataFrame) -> DataFrame:
         *CLAIM_COLUMNS, F.lit(False).alias("from_files")
     )
     return kept.unionByName(from_files)
+
+
+def resubmission_changes(records: DataFrame) -> DataFrame:
+    """First and winning version of every claim ID loaded more than once.
+
+    ``min_by`` / ``max_by`` over the load order combine map-side, so a claim
+    ID repeated in many files is reduced inside each task before the shuffle.
+    """
+    good = records.where(F.col("balance_ok"))
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    version = F.struct("Balance_Amount", "Status", "CARC_Code")
+    agg = good.groupBy("Claim_ID").agg(
+        F.count(F.lit(1)).cast("int").alias("n_versions"),
+        F.min_by(version, order).alias("f"),
+        F.max_by(version, order).alias("l"),
+    )
+    return agg.where(F.col("n_versions") >= 2).select(
+        "Claim_ID", "n_versions",
+        F.col("f.Balance_Amount").alias("first_balance"),
+        F.col("l.Balance_Amount").alias("last_balance"),
+        (F.col("l.Balance_Amount") - F.col("f.Balance_Amount")).cast("decimal(14,2)").alias("balance_change"),
+        F.col("f.Status").alias("first_status"),
+        F.col("l.Status").alias("last_status"),
+        F.col("f.CARC_Code").alias("first_carc"),
+        F.col("l.CARC_Code").alias("last_carc"),
+        F.coalesce(F.col("f.Status") != F.col("l.Status"), F.lit(False)).alias("status_changed"),
+        F.coalesce(F.col("f.CARC_Code") != F.col("l.CARC_Code"), F.lit(False)).alias("reason_changed"),
+    )

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow import AS_OF
-from remitflow.operators import scoring, targets, worklist
-from remitflow.sources.tables import Lookups, read_claim_store
+from remitflow.operators import catalogs, scoring, stored_claims, targets, worklist
+from remitflow.sources.tables import Lookups, read_claim_store, read_table
 
 
 def scored_store(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
@@ -71,3 +71,72 @@ def global_priority_at_scale(spark: SparkSession, folder: str) -> DataFrame:
 def top_denials_with_ties(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     lk = Lookups(spark, folder)
     return scoring.top_with_ties(read_claim_store(spark, folder), lk.rules, k)
+
+
+def normalize_denial_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.normalize_denial_dates(read_claim_store(spark, folder))
+
+
+def denial_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.denial_trend_by_month(read_claim_store(spark, folder))
+
+
+def classify_preventability(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.classify_preventability(read_claim_store(spark, folder))
+
+
+def preventable_share_by_practice(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.preventable_share_by_practice(read_claim_store(spark, folder))
+
+
+def normalize_reason_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.normalize_reason_codes(read_claim_store(spark, folder), Lookups(spark, folder).aliases)
+
+
+def payer_denial_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.payer_denial_patterns(read_claim_store(spark, folder))
+
+
+def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return stored_claims.unmatched_codes(
+        read_claim_store(spark, folder), lk.carc_raw, lk.cpt_raw, read_table(spark, folder, "payer_rules")
+    )
+
+
+def usual_reason_check(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.usual_reason_check(read_claim_store(spark, folder), Lookups(spark, folder).cpt_raw)
+
+
+def claim_store_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.claim_store_quality(read_claim_store(spark, folder), Lookups(spark, folder).aliases)
+
+
+def distinct_payers(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.distinct_payers(read_claim_store(spark, folder))
+
+
+def seed_payer_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.seed_payer_rules(read_claim_store(spark, folder))
+
+
+def approx_balance_quantiles_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return stored_claims.approx_balance_quantiles_by_payer(read_claim_store(spark, folder))
+
+
+def lookup_tables(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, folder, n) for n in names}
+
+
+def validate_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.validate_lookups(lookup_tables(spark, folder, catalogs.REQUIRED_COLUMNS))
+
+
+def lookup_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.lookup_row_counts(
+        lookup_tables(spark, folder, ["carc_codes", "rarc_codes", "cpt_profiles", "payer_rules"])
+    )
+
+
+def prebill_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.prebill_risk(read_table(spark, folder, "fee_schedule"), read_table(spark, folder, "cpt_profiles"))

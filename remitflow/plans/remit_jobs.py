@@ -9,16 +9,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import loader, remit_tables
+from remitflow.operators import accounting, catalogs, loader, remit_reports, remit_tables
 from remitflow.operators.segments import segment_rows
-from remitflow.sources.files import file_inventory
-from remitflow.sources.tables import read_table
+from remitflow.sources.files import accepted_files, file_inventory
+from remitflow.sources.tables import Lookups, read_claim_store, read_table
 
 
 def remit_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "remit_files")
 
 
+def remit_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Remittance claim rows (claim part and line parts) of all accepted files."""
+    return remit_tables.claim_rows(remit_files(spark, folder))
+
+
+def claim_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.claim_accounts(remit_claims(spark, folder))
+
+
 def remittance_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Files the loader accepts as 835 remittances, with their practice."""
     return file_inventory(remit_files(spark, folder))
@@ -45,24 +54,33 @@ def claim_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return loader.version_history(loader.claim_records(remit_files(spark, folder)))
 
 
+def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return loader.resubmission_changes(loader.claim_records(remit_files(spark, folder)))
+
+
+def merge_claim_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored claims with the files' winning versions upserted."""
+    return loader.merge_into_store(read_claim_store(spark, folder), load_claims(spark, folder))
+
+
 def remittances(spark: SparkSession, folder: str) -> DataFrame:
     return remit_tables.remittances(remit_files(spark, folder))
 
 
 def claim_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return remit_tables.claim_payments(remit_tables.claim_rows(remit_files(spark, folder)))
+    return remit_tables.claim_payments(remit_claims(spark, folder))
 
 
 def service_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return remit_tables.service_lines(remit_tables.claim_rows(remit_files(spark, folder)))
+    return remit_tables.service_lines(remit_claims(spark, folder))
 
 
 def claim_adjustments(spark: SparkSession, folder: str) -> DataFrame:
-    return remit_tables.claim_adjustments(remit_tables.claim_rows(remit_files(spark, folder)))
+    return remit_tables.claim_adjustments(remit_claims(spark, folder))
 
 
 def line_remarks(spark: SparkSession, folder: str) -> DataFrame:
-    return remit_tables.line_remarks(remit_tables.claim_rows(remit_files(spark, folder)))
+    return remit_tables.line_remarks(remit_claims(spark, folder))
 
 
 def provider_balance_adjustments(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +89,98 @@ def provider_balance_adjustments(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     return remit_tables.audit_envelopes(remit_files(spark, folder))
+
+
+def reconcile_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.reconcile_claims(claim_accounts(spark, folder))
+
+
+def payment_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.payment_waterfall(claim_accounts(spark, folder))
+
+
+def recoverable_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.recoverable_adjustments(claim_accounts(spark, folder))
+
+
+def route_denials(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return accounting.route_denials(claim_accounts(spark, folder), lk.carc).select(*accounting.ROUTE_COLUMNS)
+
+
+def department_workload(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return accounting.department_workload(accounting.route_denials(claim_accounts(spark, folder), lk.carc))
+
+
+def denied_line_detail(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return accounting.denied_line_detail(accounting.denied_lines(claim_accounts(spark, folder)), lk.carc, lk.cpt)
+
+
+def modifier_denial_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return accounting.modifier_denial_rates(accounting.denied_lines(claim_accounts(spark, folder)))
+
+
+def enrich_remarks(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return accounting.enrich_remarks(claim_accounts(spark, folder), lk.rarc_raw)
+
+
+def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.reconcile_payments(remit_reports.transaction_summaries(remit_files(spark, folder)))
+
+
+def payer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.payer_scorecard(remit_reports.transaction_summaries(remit_files(spark, folder)))
+
+
+def practice_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.practice_scorecard(remit_reports.file_summaries(remit_files(spark, folder)))
+
+
+def provider_adjustment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.provider_adjustment_summary(provider_balance_adjustments(spark, folder))
+
+
+def payer_identity_check(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.payer_identity_check(
+        remittances(spark, folder), read_table(spark, folder, "payer_directory")
+    )
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.duplicate_deliveries(accepted_files(remit_files(spark, folder)))
+
+
+def late_remittances(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.late_remittances(remit_files(spark, folder))
+
+
+def approx_distinct_patients_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.approx_distinct_patients_by_payer(remit_claims(spark, folder))
+
+
+def reason_code_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.reason_code_frequency(
+        claim_adjustments(spark, folder),
+        read_table(spark, folder, "carc_codes"),
+        read_table(spark, folder, "reason_aliases"),
+    )
+
+
+def enriched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.line_catalog_enrichment(
+        catalogs.lines_with_context(remit_claims(spark, folder)),
+        read_table(spark, folder, "practices"),
+        read_table(spark, folder, "payer_directory"),
+        read_table(spark, folder, "fee_schedule"),
+    )
+
+
+def line_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    return enriched_lines(spark, folder).select(*catalogs.ENRICHMENT_COLUMNS)
+
+
+def charge_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogs.charge_vs_list_price(enriched_lines(spark, folder))
