@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # A plain signed decimal: optional sign, digits, optional fraction.
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-ONE_HUNDREDTH = F.lit(Decimal("0.01"))
+# One percent as an exact decimal factor.
+HUNDREDTH = Decimal("0.01")
 
 
 def col_of(c: Column | str) -> Column:

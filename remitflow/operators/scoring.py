@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from remitflow import AS_OF
 from remitflow.functions.values import (
-    ONE_HUNDREDTH, as_of_literal, iso_text, money, parse_loose_date, whole_days_between,
+    HUNDREDTH, as_of_literal, iso_text, money, parse_loose_date, whole_days_between,
 )
 from remitflow.operators.lookups import bounded_broadcast
 from remitflow.operators.ranking import rank_rows
@@ -70,7 +70,7 @@ def score(claims: DataFrame, carc: DataFrame, cpt: DataFrame, rules: DataFrame,
         e.withColumn("Payer_Appeal_Days", days.cast("int"))
         .withColumn("Expected_Raw", expected)
         .withColumn("Rate_Used", rate.cast("decimal(5,2)"))
-        .withColumn("Recovery_Raw", F.col("Expected_Raw") * F.col("Rate_Used") * ONE_HUNDREDTH)
+        .withColumn("Recovery_Raw", F.col("Expected_Raw") * F.col("Rate_Used") * F.lit(HUNDREDTH))
         .withColumn(
             "Net_Raw",
             F.col("Recovery_Raw") - F.coalesce(F.col("Rework_Cost_USD"), F.lit(DEFAULT_REWORK)),
@@ -141,21 +141,24 @@ def unknown_if_blank(c: str) -> Column:
     return F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit("<unknown>")).alias(c)
 
 
-def procedure_rollup(scored: DataFrame) -> DataFrame:
-    """Recoverable money per procedure code, largest expected recovery first."""
+def procedure_rollup(scored: DataFrame, keep_order_key: bool = False) -> DataFrame:
+    """Recoverable money per procedure code, largest expected recovery first.
+
+    ``keep_order_key`` keeps the unrounded expected recovery (``__expected_raw``)
+    that orders the rows, for writers that sort on their own.
+    """
     agg = scored.groupBy(unknown_if_blank("CPT_Code")).agg(*recovery_measures())
-    return (
-        agg.orderBy(F.col("__expected_raw").desc(), F.col("CPT_Code").asc())
-        .select(
-            "CPT_Code",
-            F.col("Count").cast("bigint").alias("Count"),
-            "Total_Balance",
-            money("__expected_raw").alias("Expected_Recovery"),
-            "Net_Recovery",
-            "Avg_Denial_Rate",
-            F.col("High_Risk_Count").cast("bigint").alias("High_Risk_Count"),
-        )
+    out = agg.orderBy(F.col("__expected_raw").desc(), F.col("CPT_Code").asc()).select(
+        "CPT_Code",
+        F.col("Count").cast("bigint").alias("Count"),
+        "Total_Balance",
+        money("__expected_raw").alias("Expected_Recovery"),
+        "Net_Recovery",
+        "Avg_Denial_Rate",
+        F.col("High_Risk_Count").cast("bigint").alias("High_Risk_Count"),
+        *(["__expected_raw"] if keep_order_key else []),
     )
+    return out
 
 
 def practice_payer_reason_rollup(scored: DataFrame) -> DataFrame:

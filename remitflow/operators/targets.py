@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitflow.functions.values import ONE_HUNDREDTH
+from remitflow.functions.values import HUNDREDTH
 from remitflow.operators.lookups import bounded_broadcast
 
 MATRIX_COLUMNS = [
@@ -40,5 +40,5 @@ def high_value_targets(cpt: DataFrame, carc: DataFrame) -> DataFrame:
         & (F.col("Denial_Type") == "SOFT")
         & (F.col("Priority_Tier") <= 2)
     )
-    score = F.round(F.col("Denial_Rate_Pct") * F.col("Avg_Recovery_Rate") * ONE_HUNDREDTH, 2).cast("decimal(5,2)")
+    score = F.round(F.col("Denial_Rate_Pct") * F.col("Avg_Recovery_Rate") * F.lit(HUNDREDTH), 2).cast("decimal(5,2)")
     return m.withColumn("Recovery_ROI_Score", score).select(*TARGET_COLUMNS)

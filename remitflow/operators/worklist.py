@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import AS_OF
-from remitflow.functions.values import ONE_HUNDREDTH, as_of_literal, iso_text, parse_loose_date, whole_days_between
+from remitflow.functions.values import HUNDREDTH, as_of_literal, iso_text, parse_loose_date, whole_days_between
 from remitflow.operators.lookups import bounded_broadcast
 from remitflow.operators.ranking import rank_rows
 from remitflow.operators.scoring import action_class
@@ -111,7 +111,7 @@ def work_queue(
     )
     expected = (F.col("Balance_Amount") * F.col("Payer_Yield_Rate")).cast("decimal(20,6)")
     net = (
-        F.col("Expected_Recovery_Value") * F.coalesce(F.col("Avg_Recovery_Rate"), F.lit(Decimal("50"))) * ONE_HUNDREDTH
+        F.col("Expected_Recovery_Value") * F.coalesce(F.col("Avg_Recovery_Rate"), F.lit(Decimal("50"))) * F.lit(HUNDREDTH)
         - F.coalesce(F.col("Rework_Cost_USD"), F.lit(Decimal("30")))
     )
     facts = (
