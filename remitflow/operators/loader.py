@@ -26,6 +26,9 @@ VERSION_ORDER = ["load_run", "modified_at", "path", "claim_seq", "file_id"]
 
 PARSED_COLUMNS = ["file_id", "claim_seq", *CLAIM_COLUMNS, "balance_ok"]
 
+# What a stored claim version keeps: the claim and its place in load order.
+CLAIM_COLUMNS_FOR_VERSIONS = ["file_id", "claim_seq", "load_run", "modified_at", "path", *CLAIM_COLUMNS]
+
 
 LOADER_CLAIM_TYPE = "struct<segs:array<array<string>>,payer:string,txn_seq:int,production_date:string>"
 
