@@ -81,7 +81,7 @@ def parse_loose_date(c: Column | str) -> Column:
         .when(s.rlike(iso_day), day(iso_day))
         .when(s.rlike(slashed), day(slashed))
         .when(
-            s.rlike(iso_time),
+            s.rlike(iso_time) & (part(iso_time, 6) < 60),
             F.try_make_timestamp_ntz(
                 part(iso_time, 1), part(iso_time, 2), part(iso_time, 3),
                 part(iso_time, 4), part(iso_time, 5), part(iso_time, 6),

@@ -154,3 +154,20 @@ def lookup_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
         )
         out = c if out is None else out.unionByName(c)
     return out
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+PREBILL_RISK_SQL = """
+SELECT f.practice, f.code, f.price, p.cpt_code IS NOT NULL AS profiled, p.denial_risk_level, p.denial_rate_pct,
+       p.top_carc_codes, p.prevention_strategy,
+       CAST(round(f.price * p.denial_rate_pct * 0.01, 2) AS DECIMAL(14,2)) AS expected_denied
+FROM fee_schedule f LEFT JOIN cpt_profiles p ON f.code = p.cpt_code
+"""
+
+LOOKUP_ROW_COUNTS_SQL = """
+SELECT 'carc_codes' AS table_name, count(*) AS row_count FROM carc_codes
+UNION ALL SELECT 'rarc_codes', count(*) FROM rarc_codes
+UNION ALL SELECT 'cpt_profiles', count(*) FROM cpt_profiles
+UNION ALL SELECT 'payer_rules', count(*) FROM payer_rules
+"""

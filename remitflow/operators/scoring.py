@@ -125,6 +125,18 @@ def _detail_col(name: str) -> Column:
     return F.col(name)
 
 
+def mean_to_cents(rate: Column) -> Column:
+    """Mean of a 2-decimal column rounded half up to cents, in exact integer steps.
+
+    avg() on decimals rounds its own result first; summing whole cents and
+    rounding the quotient once keeps the mean exact.
+    """
+    cents = F.sum((rate * F.lit(100)).cast("long"))
+    n = F.count(rate)
+    half_up = F.signum(cents).cast("long") * ((F.abs(cents) * F.lit(2) + n).cast("long") / (n * F.lit(2))).cast("long")
+    return F.when(n > 0, (half_up.cast("decimal(20,0)") * F.lit(HUNDREDTH)).cast("decimal(5,2)"))
+
+
 def recovery_measures() -> list[Column]:
     """The rollup measures shared by every grouping of scored claims."""
     return [
@@ -132,7 +144,7 @@ def recovery_measures() -> list[Column]:
         money(F.sum("Balance_Amount")).alias("Total_Balance"),
         F.sum("Recovery_Raw").alias("__expected_raw"),
         money(F.sum("Net_Raw")).alias("Net_Recovery"),
-        F.round(F.avg("Rate_Used"), 2).cast("decimal(5,2)").alias("Avg_Denial_Rate"),
+        mean_to_cents(F.col("Rate_Used")).alias("Avg_Denial_Rate"),
         F.count_if(F.col("Denial_Risk_Level") == "HIGH").alias("High_Risk_Count"),
     ]
 
@@ -241,3 +253,111 @@ def top_with_ties(claims: DataFrame, rules: DataFrame, k: int = 100) -> DataFram
         .where(F.col("rank_no") <= F.lit(k))
         .select("Claim_ID", money("Expected_Raw").alias("Expected_By_Payer"), "rank_no")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+SCORED_CLAIMS_SQL = r"""
+claims AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(d, '[0-9]{8}') THEN try_strptime(d, '%Y%m%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(d, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(d, '%Y/%m/%d')
+    END AS ts
+  FROM (SELECT *, regexp_replace(denial_date, '^\s+|\s+$', '', 'g') AS d FROM claim_store)
+),
+scored AS (
+  SELECT c.*, k.carc_description, k.denial_type, k.denial_category, k.avg_recovery_rate, k.rework_cost_usd,
+         k.priority_tier, p.denial_risk_level, p.denial_rate_pct, p.recovery_potential, p.top_carc_codes,
+         p.top_rarc_codes,
+         coalesce(nullif(r.appeal_deadline_days, 0), 120) AS appeal_days,
+         coalesce(c.balance_amount, 0) * coalesce(nullif(r.payer_yield_rate, 0), CAST(0.5 AS DECIMAL(5,4))) AS expected,
+         CAST(coalesce(k.avg_recovery_rate, p.denial_rate_pct, 50) AS DECIMAL(5,2)) AS rate,
+         CAST(floor(date_diff('second', ts, TIMESTAMP '2025-07-01 12:00:00') / 86400) AS INTEGER) AS days
+  FROM claims c
+  LEFT JOIN carc_codes k ON c.carc_code = k.carc_code
+  LEFT JOIN cpt_profiles p ON c.cpt_code = p.cpt_code
+  LEFT JOIN payer_rules r ON c.payer_id = r.payer_id
+),
+valued AS (
+  SELECT *, expected * rate * 0.01 AS recovery,
+         expected * rate * 0.01 - coalesce(rework_cost_usd, 30) AS net
+  FROM scored
+)"""
+
+DENIAL_DETAIL_SQL = f"""
+WITH {SCORED_CLAIMS_SQL}
+SELECT claim_id AS Claim_ID, payer_id AS Payer_ID, cpt_code AS CPT_Code, group_code AS Group_Code,
+       carc_code AS CARC_Code, rarc_code AS RARC_Code, balance_amount AS Balance_Amount, status AS Status,
+       denial_date AS Denial_Date, coalesce(strftime(ts, '%Y-%m-%dT%H:%M:%S'), '') AS Denial_Date_ISO,
+       practice_type AS Practice_Type, denial_type AS Denial_Type, denial_category AS Denial_Category,
+       avg_recovery_rate AS Avg_Recovery_Rate, rework_cost_usd AS Rework_Cost_USD, priority_tier AS Priority_Tier,
+       denial_risk_level AS Denial_Risk_Level, denial_rate_pct AS Denial_Rate_Pct,
+       recovery_potential AS Recovery_Potential, top_carc_codes AS Top_CARC_Codes, top_rarc_codes AS Top_RARC_Codes,
+       carc_description AS CARC_Description,
+       CAST(round(expected, 2) AS DECIMAL(14,2)) AS Expected_By_Payer,
+       CAST(round(recovery, 2) AS DECIMAL(14,2)) AS Recovery_Value,
+       CAST(round(net, 2) AS DECIMAL(14,2)) AS Net_Recovery_Value,
+       days AS Days_Since_Denial, appeal_days AS Payer_Appeal_Days,
+       CASE WHEN days IS NOT NULL AND appeal_days - days <= 10 THEN 'CRITICAL' ELSE 'STANDARD' END AS Time_Sensitivity,
+       CASE WHEN denial_type = 'SOFT' THEN 'ACTIONABLE'
+            WHEN denial_type = 'HARD' AND avg_recovery_rate > 25 THEN 'CONDITIONAL'
+            WHEN denial_type = 'HARD' THEN 'WRITE-OFF CANDIDATE' ELSE 'REVIEW' END AS Action_Classification,
+       row_number() OVER (ORDER BY expected DESC, claim_id) AS Financial_Priority,
+       row_number() OVER (PARTITION BY payer_id ORDER BY expected DESC, claim_id) AS Rank_In_Payer,
+       count(*) OVER (PARTITION BY payer_id) AS Payer_Count,
+       CASE WHEN count(*) OVER (PARTITION BY payer_id) > 1
+            THEN (row_number() OVER (PARTITION BY payer_id ORDER BY expected DESC, claim_id) - 1)::DOUBLE
+                 / (count(*) OVER (PARTITION BY payer_id) - 1) ELSE 0.0 END AS Payer_Percentile
+FROM valued
+"""
+
+ROLLUP_MEASURES_SQL = """
+count(*) AS Count,
+CAST(round(sum(balance_amount), 2) AS DECIMAL(14,2)) AS Total_Balance,
+CAST(round(sum(recovery), 2) AS DECIMAL(14,2)) AS Expected_Recovery,
+CAST(round(sum(net), 2) AS DECIMAL(14,2)) AS Net_Recovery,
+CAST(CAST((2 * sum(CAST(rate * 100 AS BIGINT)) + count(rate)) // (2 * count(rate)) AS DECIMAL(18,0)) * 0.01
+     AS DECIMAL(5,2)) AS Avg_Denial_Rate,
+count(*) FILTER (WHERE denial_risk_level = 'HIGH') AS High_Risk_Count"""
+
+PROCEDURE_ROLLUP_SQL = f"""
+WITH {SCORED_CLAIMS_SQL}
+SELECT coalesce(nullif(cpt_code, ''), '<unknown>') AS CPT_Code, {ROLLUP_MEASURES_SQL}
+FROM valued GROUP BY 1 ORDER BY sum(recovery) DESC, 1
+"""
+
+PRACTICE_PAYER_REASON_ROLLUP_SQL = f"""
+WITH {SCORED_CLAIMS_SQL}
+SELECT coalesce(nullif(practice_type, ''), '<unknown>') AS Practice_Type,
+       coalesce(nullif(payer_id, ''), '<unknown>') AS Payer_ID,
+       coalesce(nullif(carc_code, ''), '<unknown>') AS CARC_Code, {ROLLUP_MEASURES_SQL}
+FROM valued GROUP BY 1, 2, 3
+"""
+
+DENIAL_AGING_BY_PAYER_SQL = f"""
+WITH {SCORED_CLAIMS_SQL}
+SELECT payer_id AS Payer_ID,
+       CASE WHEN days IS NULL THEN 'no date' WHEN days < 0 THEN '<0' WHEN days <= 30 THEN '0-30'
+            WHEN days <= 60 THEN '31-60' WHEN days <= 90 THEN '61-90' WHEN days <= 180 THEN '91-180'
+            ELSE '181+' END AS band,
+       count(*) AS n_claims, CAST(round(sum(balance_amount), 2) AS DECIMAL(14,2)) AS balance,
+       CAST(round(sum(expected), 2) AS DECIMAL(14,2)) AS expected
+FROM valued WHERE status = '4' GROUP BY 1, 2
+"""
+
+GLOBAL_PRIORITY_SQL = f"""
+WITH {SCORED_CLAIMS_SQL}
+SELECT claim_id AS Claim_ID, CAST(round(expected, 2) AS DECIMAL(14,2)) AS Expected_By_Payer,
+       row_number() OVER (ORDER BY expected DESC, claim_id) AS row_no,
+       rank() OVER (ORDER BY expected DESC) AS rank_no,
+       dense_rank() OVER (ORDER BY expected DESC) AS dense_no
+FROM valued
+"""
+
+TOP_DENIALS_WITH_TIES_SQL = f"""
+SELECT Claim_ID, Expected_By_Payer, rank_no FROM ({GLOBAL_PRIORITY_SQL}) WHERE rank_no <= 100
+"""

@@ -238,3 +238,140 @@ def approx_balance_quantiles_by_payer(claims: DataFrame, accuracy: int = QUANTIL
             F.get("__q", 0).alias("p50"), F.get("__q", 1).alias("p90"), F.get("__q", 2).alias("p99"),
         )
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+# Stored claims with the denial date parsed the way parse_loose_date does.
+CLAIMS_WITH_DATES_SQL = r"""
+claims AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(d, '[0-9]{8}') THEN try_strptime(d, '%Y%m%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(d, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(d, '%Y/%m/%d')
+    END AS ts
+  FROM (SELECT *, regexp_replace(denial_date, '^\s+|\s+$', '', 'g') AS d FROM claim_store)
+)"""
+
+NORMALIZE_DENIAL_DATES_SQL = f"""
+WITH {CLAIMS_WITH_DATES_SQL}
+SELECT claim_id AS Claim_ID, denial_date, ts AS denial_ts, ts IS NOT NULL AS date_ok FROM claims
+"""
+
+DENIAL_TREND_BY_MONTH_SQL = f"""
+WITH {CLAIMS_WITH_DATES_SQL}
+SELECT payer_id AS Payer_ID, strftime(ts, '%Y-%m') AS month, count(*) AS n_denied,
+       CAST(sum(balance_amount) AS DECIMAL(14,2)) AS amount
+FROM claims WHERE status = '4' AND ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+PREVENTABILITY_CASE_SQL = """
+CASE WHEN carc_code IN ('31','27','22','4','11','97','167','197','50') THEN 'preventable'
+     WHEN carc_code IN ('96','222','109') THEN 'not_preventable' ELSE 'unclassified' END"""
+
+DENIAL_GROUP_CASE_SQL = """
+CASE WHEN carc_code IN ('31','27','22') THEN 'registration'
+     WHEN carc_code IN ('4','11','97','167') THEN 'coding'
+     WHEN carc_code IN ('197','50') THEN 'authorization' END"""
+
+CLASSIFY_PREVENTABILITY_SQL = f"""
+SELECT claim_id AS Claim_ID, carc_code AS CARC_Code, {PREVENTABILITY_CASE_SQL} AS preventability,
+       {DENIAL_GROUP_CASE_SQL} AS denial_group
+FROM claim_store
+"""
+
+PREVENTABLE_SHARE_BY_PRACTICE_SQL = f"""
+WITH l AS (
+  SELECT practice_type, {PREVENTABILITY_CASE_SQL} AS p, {DENIAL_GROUP_CASE_SQL} AS g
+  FROM claim_store WHERE status = '4'
+)
+SELECT practice_type AS Practice_Type, count(*) AS n_denied,
+       count(*) FILTER (WHERE g = 'registration') AS n_registration,
+       count(*) FILTER (WHERE g = 'coding') AS n_coding,
+       count(*) FILTER (WHERE g = 'authorization') AS n_authorization,
+       count(*) FILTER (WHERE p = 'not_preventable') AS n_not_preventable,
+       count(*) FILTER (WHERE p = 'unclassified') AS n_unclassified,
+       (count(*) FILTER (WHERE g IS NOT NULL))::DOUBLE / count(*) AS preventable_share
+FROM l GROUP BY 1
+"""
+
+NORMALIZE_REASON_CODES_SQL = """
+SELECT c.claim_id AS Claim_ID,
+       CASE WHEN a.code IS NOT NULL THEN a.maps_to ELSE c.carc_code END AS CARC_Code,
+       CASE WHEN b.code IS NOT NULL THEN b.maps_to ELSE c.rarc_code END AS RARC_Code,
+       a.code IS NOT NULL AS carc_was_alias, b.code IS NOT NULL AS rarc_was_alias
+FROM claim_store c
+LEFT JOIN reason_aliases a ON c.carc_code = a.code
+LEFT JOIN reason_aliases b ON c.rarc_code = b.code
+"""
+
+PAYER_DENIAL_PATTERNS_SQL = """
+WITH g AS (
+  SELECT payer_id, carc_code, count(*) AS n, sum(balance_amount) AS amount
+  FROM claim_store WHERE status = '4' GROUP BY 1, 2
+)
+SELECT payer_id AS Payer_ID, carc_code AS CARC_Code, n AS n_claims, CAST(amount AS DECIMAL(14,2)) AS amount,
+       n::DOUBLE / sum(n) OVER (PARTITION BY payer_id) AS claim_share,
+       CASE WHEN sum(amount) OVER (PARTITION BY payer_id) <> 0
+            THEN amount::DOUBLE / (sum(amount) OVER (PARTITION BY payer_id))::DOUBLE END AS amount_share
+FROM g
+"""
+
+UNMATCHED_CODES_SQL = """
+SELECT 'carc' AS kind, carc_code AS code, count(*) AS n_claims FROM claim_store
+WHERE carc_code <> '' AND carc_code NOT IN (SELECT carc_code FROM carc_codes) GROUP BY 2
+UNION ALL
+SELECT 'cpt', cpt_code, count(*) FROM claim_store
+WHERE cpt_code <> '' AND cpt_code NOT IN (SELECT cpt_code FROM cpt_profiles) GROUP BY 2
+UNION ALL
+SELECT 'payer', payer_id, count(*) FROM claim_store
+WHERE payer_id <> '' AND payer_id NOT IN (SELECT payer_id FROM payer_rules) GROUP BY 2
+"""
+
+USUAL_REASON_CHECK_SQL = """
+SELECT c.claim_id AS Claim_ID, c.cpt_code AS CPT_Code, c.carc_code AS CARC_Code, p.top_carc_codes AS Top_CARC_Codes,
+       coalesce(c.carc_code <> '' AND list_contains(list_transform(string_split(p.top_carc_codes, ','), x -> trim(x)),
+                                                    c.carc_code), false) AS is_usual_reason
+FROM claim_store c JOIN cpt_profiles p ON c.cpt_code = p.cpt_code
+WHERE c.status = '4'
+"""
+
+CLAIM_STORE_QUALITY_SQL = f"""
+WITH {CLAIMS_WITH_DATES_SQL},
+flags AS (
+  SELECT claim_id = '' AS empty_claim_id,
+         payer_id IS NULL OR payer_id = '' AS empty_payer,
+         denial_date IS NOT NULL AND denial_date <> '' AND ts IS NULL AS unreadable_date,
+         denial_date IS NULL OR denial_date = '' AS missing_date,
+         ts > TIMESTAMP '2025-07-01 12:00:00' AS future_date,
+         status IS NULL OR status NOT IN ('1','2','3','4','22') AS unknown_status,
+         balance_amount IS NULL OR balance_amount <= 0 AS nonpositive_balance,
+         carc_code IN (SELECT code FROM reason_aliases) AS alias_reason
+  FROM claims
+)
+UNPIVOT (
+  SELECT count(*) FILTER (WHERE empty_claim_id) AS empty_claim_id,
+         count(*) FILTER (WHERE empty_payer) AS empty_payer,
+         count(*) FILTER (WHERE unreadable_date) AS unreadable_date,
+         count(*) FILTER (WHERE missing_date) AS missing_date,
+         count(*) FILTER (WHERE future_date) AS future_date,
+         count(*) FILTER (WHERE unknown_status) AS unknown_status,
+         count(*) FILTER (WHERE nonpositive_balance) AS nonpositive_balance,
+         count(*) FILTER (WHERE alias_reason) AS alias_reason
+  FROM flags
+) ON COLUMNS(*) INTO NAME check_name VALUE n_rows
+"""
+
+DISTINCT_PAYERS_SQL = """
+SELECT payer_id AS Payer_ID, count(*) AS n_claims FROM claim_store
+WHERE payer_id IS NOT NULL AND payer_id <> '' GROUP BY 1 ORDER BY 1
+"""
+
+SEED_PAYER_RULES_SQL = """
+SELECT DISTINCT payer_id AS Payer_ID, 120 AS Appeal_Deadline_Days, CAST(0.5 AS DECIMAL(5,4)) AS Payer_Yield_Rate
+FROM claim_store WHERE payer_id IS NOT NULL AND payer_id <> ''
+"""

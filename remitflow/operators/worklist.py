@@ -141,3 +141,42 @@ def work_queue(
         )
         .select(*QUEUE_COLUMNS)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+DENIED_WITH_RULES_SQL = r"""
+claims AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(d, '[0-9]{8}') THEN try_strptime(d, '%Y%m%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(d, '%Y-%m-%d')
+      WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(d, '%Y-%m-%dT%H:%M:%S')
+      WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') THEN try_strptime(d, '%Y/%m/%d')
+    END AS ts
+  FROM (SELECT *, regexp_replace(denial_date, '^\s+|\s+$', '', 'g') AS d FROM claim_store
+        WHERE status IN ('Denied', '4'))
+),
+ruled AS (
+  SELECT c.*, r.appeal_deadline_days, r.payer_yield_rate,
+         CAST(floor(date_diff('second', c.ts, TIMESTAMP '2025-07-01 12:00:00') / 86400) AS INTEGER) AS days
+  FROM claims c JOIN payer_rules r ON c.payer_id = r.payer_id
+  WHERE c.ts IS NOT NULL AND r.appeal_deadline_days IS NOT NULL
+)"""
+
+APPEALABLE_DENIALS_SQL = f"""
+WITH {DENIED_WITH_RULES_SQL}
+SELECT claim_id AS Claim_ID, payer_id AS Payer_ID, balance_amount AS Balance_Amount,
+       strftime(ts, '%Y-%m-%dT%H:%M:%S') AS Denial_Date_ISO, appeal_deadline_days AS Appeal_Deadline_Days,
+       appeal_deadline_days - days AS days_left
+FROM ruled WHERE ts >= TIMESTAMP '2025-07-01 12:00:00' - to_days(appeal_deadline_days)
+"""
+
+EXPIRED_APPEALS_SQL = f"""
+WITH {DENIED_WITH_RULES_SQL}
+SELECT claim_id AS Claim_ID, payer_id AS Payer_ID, balance_amount AS Balance_Amount,
+       appeal_deadline_days AS Appeal_Deadline_Days, days - appeal_deadline_days AS days_over,
+       CAST(balance_amount * payer_yield_rate AS DECIMAL(20,6)) AS lost_value
+FROM ruled WHERE ts < TIMESTAMP '2025-07-01 12:00:00' - to_days(appeal_deadline_days)
+"""
