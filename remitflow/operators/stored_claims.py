@@ -334,7 +334,7 @@ WHERE payer_id <> '' AND payer_id NOT IN (SELECT payer_id FROM payer_rules) GROU
 
 USUAL_REASON_CHECK_SQL = """
 SELECT c.claim_id AS Claim_ID, c.cpt_code AS CPT_Code, c.carc_code AS CARC_Code, p.top_carc_codes AS Top_CARC_Codes,
-       coalesce(c.carc_code <> '' AND list_contains(list_transform(string_split(p.top_carc_codes, ','), x -> trim(x)),
+       coalesce(c.carc_code <> '' AND list_contains(list_transform(string_split(p.top_carc_codes, ','), lambda x: trim(x)),
                                                     c.carc_code), false) AS is_usual_reason
 FROM claim_store c JOIN cpt_profiles p ON c.cpt_code = p.cpt_code
 WHERE c.status = '4'
