@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators import accounting, catalogs, loader, remit_reports, remit_tables
 from remitflow.operators.segments import segment_rows
-from remitflow.sources.files import accepted_files, file_inventory
+from remitflow.sources.files import accepted_files, file_inventory, read_listing
 from remitflow.sources.tables import Lookups, read_claim_store, read_table
 
 
 def remit_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "remit_files")
+    return read_listing(spark, folder)
 
 
 def remit_claims(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ the file, exactly as written.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitflow.sources.tables import read_table
+
 
 def file_name(path: Column) -> Column:
     return F.element_at(F.split(path, "/"), -1)
@@ -43,3 +45,19 @@ def file_inventory(listing: DataFrame) -> DataFrame:
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.is_valid_utf8(F.col("content").cast("string")).alias("valid_utf8"),
     )
+
+
+def read_listing(spark: SparkSession, folder: str, name: str = "remit_files") -> DataFrame:
+    """The file listing table, spread over the cluster's cores when its scan is not.
+
+    Parsing is a narrow map over files, so its parallelism is the number of
+    scan splits. A large listing already splits into many more tasks than
+    there are cores and is left as it is (no shuffle of file bytes). A listing
+    stored as a few unsplittable row groups would parse in a few tasks, so it
+    is hash-spread by file_id over the default parallelism first.
+    """
+    listing = read_table(spark, folder, name)
+    cores = spark.sparkContext.defaultParallelism
+    if listing.rdd.getNumPartitions() < cores:
+        listing = listing.repartition(cores, "file_id")
+    return listing
