@@ -131,7 +131,7 @@ def payer_denial_patterns(claims: DataFrame) -> DataFrame:
         "Payer_ID", "CARC_Code", "n_claims",
         money("__amount").alias("amount"),
         (F.col("n_claims") / total_n).cast("double").alias("claim_share"),
-        F.when(total_amount != 0, (F.col("__amount") / total_amount).cast("double")).alias("amount_share"),
+        F.when(total_amount != 0, F.col("__amount").cast("double") / total_amount.cast("double")).alias("amount_share"),
     )
 
 
