@@ -180,3 +180,46 @@ SELECT claim_id AS Claim_ID, payer_id AS Payer_ID, balance_amount AS Balance_Amo
        CAST(balance_amount * payer_yield_rate AS DECIMAL(20,6)) AS lost_value
 FROM ruled WHERE ts < TIMESTAMP '2025-07-01 12:00:00' - to_days(appeal_deadline_days)
 """
+
+WORK_QUEUE_SQL = f"""
+WITH {DENIED_WITH_RULES_SQL},
+facts AS (
+  SELECT c.claim_id AS Claim_ID, c.payer_id AS Payer_ID, c.cpt_code AS CPT_Code, c.carc_code AS CARC_Code,
+         c.rarc_code AS RARC_Code, c.group_code AS Group_Code, c.balance_amount AS Balance_Amount,
+         CAST(c.balance_amount * c.payer_yield_rate AS DECIMAL(20,6)) AS Expected_Recovery_Value,
+         CAST(round(CAST(c.balance_amount * c.payer_yield_rate AS DECIMAL(20,6))
+                    * coalesce(k.avg_recovery_rate, 50) * 0.01 - coalesce(k.rework_cost_usd, 30), 2) AS DECIMAL(12,2))
+           AS Net_Recovery_Value,
+         coalesce(k.denial_category, CASE
+             WHEN c.carc_code IN ('16', 'B15') THEN 'Billing Error'
+             WHEN c.carc_code IN ('22', '109') THEN 'Provider Enrollment'
+             WHEN c.carc_code IN ('1', '2', '3') THEN 'Patient Responsibility'
+             WHEN c.carc_code IN ('50', '96') THEN 'Non-Covered'
+             WHEN c.carc_code IN ('4', '11') THEN 'Coding'
+             ELSE 'Credentialing' END) AS Denial_Category,
+         k.denial_type AS Denial_Type,
+         CASE WHEN k.denial_type = 'SOFT' THEN 'ACTIONABLE'
+              WHEN k.denial_type = 'HARD' AND k.avg_recovery_rate > 25 THEN 'CONDITIONAL'
+              WHEN k.denial_type = 'HARD' THEN 'WRITE-OFF CANDIDATE'
+              ELSE 'REVIEW' END AS Action_Classification,
+         k.route_to_department AS Route_To_Department, k.recovery_action AS Recovery_Action,
+         p.denial_risk_level AS CPT_Denial_Risk, p.common_root_cause AS CPT_Root_Cause,
+         p.prevention_strategy AS CPT_Prevention,
+         CASE WHEN c.appeal_deadline_days < 10 THEN 'CRITICAL' ELSE 'STANDARD' END AS Time_Sensitivity,
+         k.priority_tier AS Priority_Tier, k.avg_recovery_rate AS Avg_Recovery_Rate,
+         k.rework_cost_usd AS Rework_Cost_USD
+  FROM ruled c
+  LEFT JOIN carc_codes k ON k.carc_code = c.carc_code
+  LEFT JOIN cpt_profiles p ON p.cpt_code = c.cpt_code
+  WHERE c.ts >= TIMESTAMP '2025-07-01 12:00:00' - to_days(c.appeal_deadline_days)
+),
+ranked AS (SELECT *, rank() OVER (ORDER BY Expected_Recovery_Value DESC NULLS LAST) AS Financial_Priority FROM facts)
+SELECT Claim_ID, Payer_ID, CPT_Code, CARC_Code, RARC_Code, Group_Code, Balance_Amount, Expected_Recovery_Value,
+       Net_Recovery_Value, Denial_Category, Denial_Type, Action_Classification, Route_To_Department, Recovery_Action,
+       CPT_Denial_Risk, CPT_Root_Cause, CPT_Prevention, Financial_Priority, Time_Sensitivity, Priority_Tier,
+       Avg_Recovery_Rate, Rework_Cost_USD
+FROM ranked
+WHERE (Financial_Priority <= 100 OR Time_Sensitivity = 'CRITICAL')
+  AND Action_Classification IN ('ACTIONABLE', 'CONDITIONAL', 'REVIEW')
+ORDER BY Time_Sensitivity DESC, Action_Classification ASC, Net_Recovery_Value DESC NULLS LAST, Claim_ID ASC
+"""

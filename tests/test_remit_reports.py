@@ -279,6 +279,13 @@ SELECT file_id, claim_seq, line_seq, procedure_code, billed, units, list_price,
             ELSE 'off_schedule' END AS charge_basis,
        CAST(abs(billed) - list_price * units AS DECIMAL(24,4)) AS difference
 FROM e""",
+    "reason_code_frequency": """
+WITH a AS (SELECT a.*, coalesce(r.maps_to, a.reason_code) AS standard_code
+           FROM claim_adjustments a LEFT JOIN reason_aliases r ON r.code = a.reason_code)
+SELECT group_code, reason_code, any_value(standard_code) AS standard_code, count(*) AS n_adjustments,
+       count(DISTINCT (file_id, claim_seq)) AS n_claims, CAST(coalesce(sum(amount), 0) AS DECIMAL(14,2)) AS amount,
+       any_value(standard_code) IN (SELECT carc_code FROM carc_codes) AS in_master
+FROM a GROUP BY group_code, reason_code""",
 }
 
 
