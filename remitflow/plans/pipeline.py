@@ -160,9 +160,10 @@ def run_denial_analysis_job(
     2. Payer rules are read from rules_path (default: the folder's payer_rules);
        when no table exists there, default rules for every payer on the
        stored claims are written there first, and an existing one is left as is.
-    3. The winning file versions are merged into the stored claims, written to
-       a new folder (never over the store being read); the claim versions and
-       rejects of this run are written beside it.
+    3. The claim versions of this run are added to the version log (one
+       partition per load_run, replaced if the run is repeated), the rejects
+       are written beside it, and the winning file versions are merged into the
+       stored claims, written to a new folder (never over the store being read).
     4. The detail report (sorted by Financial_Priority) and the procedure
        rollup are written as CSV report folders named with the run's stamp.
     Returns the written paths by name.
@@ -184,8 +185,8 @@ def run_denial_analysis_job(
 
     records = loader.claim_records(remit_jobs.remit_files(spark, folder))
     records = materialize(records, "claim-records")
-    versions_path = f"{out}/claim_versions_{stamp}"
-    loader.version_history(records).write.mode("errorifexists").parquet(versions_path)
+    versions_path = f"{out}/claim_version_log"
+    append_version_log(records, versions_path)
     rejects_path = f"{out}/rejected_claims_{stamp}"
     loader.rejected_claims(records).write.mode("errorifexists").parquet(rejects_path)
     store_path = f"{out}/claims_{stamp}"
@@ -216,3 +217,53 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jvm_path)
+
+
+def refresh_lookups(spark: SparkSession, source: str, store: str) -> dict[str, str]:
+    """Copy the lookup tables of source into the lookup store a run reads.
+
+    The procedure profiles are replaced on every refresh. The reason and
+    remark masters are written only when the store has no reason master yet,
+    so local edits to them survive later refreshes. Nothing is written when
+    the source lookups break their key or required-value rules. Returns what
+    happened to each table: 'replaced', 'loaded' or 'kept'.
+    """
+    if source.rstrip("/") == store.rstrip("/"):
+        raise ValueError("the lookup store must differ from the source folder")
+    tables = {n: read_table(spark, source, n) for n in catalogs.REQUIRED_COLUMNS}
+    if catalogs.validate_lookups(tables).limit(1).count() > 0:
+        raise LookupViolation(f"lookup tables of {source} break their rules")
+    done = {}
+    tables["cpt_profiles"].write.mode("overwrite").parquet(table_path(store, "cpt_profiles"))
+    done["cpt_profiles"] = "replaced"
+    load_masters = not _table_exists(spark, table_path(store, "carc_codes"))
+    for name in ("carc_codes", "rarc_codes"):
+        if load_masters:
+            tables[name].write.mode("overwrite").parquet(table_path(store, name))
+        done[name] = "loaded" if load_masters else "kept"
+    return done
+
+
+def append_version_log(records: DataFrame, log_path: str) -> None:
+    """Add the good claim versions of some loader runs to the version log.
+
+    The log holds whole claim rows with their load order, as Parquet
+    partitioned by load_run. Each write overwrites only the load_run
+    partitions present in records, so a retried or repeated run replaces its
+    own versions and never duplicates them.
+    """
+    cols = [c for c in loader.CLAIM_COLUMNS_FOR_VERSIONS if c != "load_run"]
+    (
+        records.where(F.col("balance_ok"))
+        .select(*cols, "load_run")
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("load_run")
+        .parquet(log_path)
+    )
+
+
+def claims_from_log(spark: SparkSession, store: DataFrame, log_path: str) -> DataFrame:
+    """The stored claims with the log's winning versions merged in (last write wins)."""
+    log = spark.read.parquet(log_path)
+    return loader.merge_into_store(store, loader.latest_versions(log.withColumn("balance_ok", F.lit(True))))

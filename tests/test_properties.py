@@ -103,3 +103,28 @@ def test_analysis_run_writes_both_reports(spark, small, tmp_path):
     assert lines[-1] == b"" and not any(b"\n" in line for line in lines)
     merged = pipeline.run_denial_analysis(spark, small)
     assert len(lines) - 2 == merged.count()
+
+
+def test_version_log_by_run_equals_one_load(spark, small, tmp_path):
+    records = loader.claim_records(remit_jobs.remit_files(spark, small))
+    log = str(tmp_path / "versions")
+    runs = sorted(r.load_run for r in records.select("load_run").distinct().collect())
+    for run in runs:
+        pipeline.append_version_log(records.where(F.col("load_run") == run), log)
+    pipeline.append_version_log(records.where(F.col("load_run") == runs[0]), log)  # a repeated run
+    store = read_claim_store(spark, small)
+    got = pipeline.claims_from_log(spark, store, log)
+    want = remit_jobs.merge_claim_store(spark, small)
+    assert sorted(got.collect()) == sorted(want.select(got.columns).collect())
+
+
+def test_lookup_refresh_replaces_procedures_and_keeps_masters(spark, small, tmp_path):
+    store = str(tmp_path / "lookups")
+    first = pipeline.refresh_lookups(spark, small, store)
+    assert first == {"cpt_profiles": "replaced", "carc_codes": "loaded", "rarc_codes": "loaded"}
+    second = pipeline.refresh_lookups(spark, small, store)
+    assert second == {"cpt_profiles": "replaced", "carc_codes": "kept", "rarc_codes": "kept"}
+    for name in ("cpt_profiles", "carc_codes", "rarc_codes"):
+        assert spark.read.parquet(f"{store}/{name}.parquet").count() == spark.read.parquet(
+            os.path.join(small, f"{name}.parquet")
+        ).count()
