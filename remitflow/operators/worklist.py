@@ -223,3 +223,41 @@ WHERE (Financial_Priority <= 100 OR Time_Sensitivity = 'CRITICAL')
   AND Action_Classification IN ('ACTIONABLE', 'CONDITIONAL', 'REVIEW')
 ORDER BY Time_Sensitivity DESC, Action_Classification ASC, Net_Recovery_Value DESC NULLS LAST, Claim_ID ASC
 """
+
+
+def appeal_deadline_calendar(claims: DataFrame, rules: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Open appeals per payer by the week their window closes.
+
+    For the appealable denials (window still open on as_of), the deadline is
+    the denial date plus the payer's appeal days; claims are counted per payer
+    and the Monday of the deadline's week, with their balance and expected
+    payer value (balance x yield, null yield left out of the sum), so a team
+    can work the deadlines before they pass.
+    """
+    a = appealable(claims, rules, as_of)
+    deadline = F.col("Denial_TS") + F.make_dt_interval(F.col("Appeal_Deadline_Days"))
+    return (
+        a.select(
+            "Payer_ID",
+            F.to_date(F.date_trunc("week", deadline)).alias("week_start"),
+            "Balance_Amount",
+            (F.col("Balance_Amount") * F.col("Payer_Yield_Rate")).alias("__expected"),
+        )
+        .groupBy("Payer_ID", "week_start")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_claims"),
+            F.sum("Balance_Amount").cast("decimal(14,2)").alias("balance"),
+            F.sum("__expected").cast("decimal(20,6)").alias("expected_value"),
+        )
+    )
+
+
+APPEAL_DEADLINE_CALENDAR_SQL = f"""
+WITH {DENIED_WITH_RULES_SQL}
+SELECT payer_id AS Payer_ID,
+       CAST(date_trunc('week', ts + to_days(appeal_deadline_days)) AS DATE) AS week_start,
+       count(*) AS n_claims, CAST(sum(balance_amount) AS DECIMAL(14,2)) AS balance,
+       CAST(sum(balance_amount * payer_yield_rate) AS DECIMAL(20,6)) AS expected_value
+FROM ruled WHERE ts >= TIMESTAMP '2025-07-01 12:00:00' - to_days(appeal_deadline_days)
+GROUP BY ALL
+"""

@@ -140,3 +140,9 @@ def lookup_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def prebill_risk(spark: SparkSession, folder: str) -> DataFrame:
     return catalogs.prebill_risk(read_table(spark, folder, "fee_schedule"), read_table(spark, folder, "cpt_profiles"))
+
+
+def appeal_deadline_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Open appeals per payer and deadline week, with the value at stake."""
+    lk = Lookups(spark, folder)
+    return worklist.appeal_deadline_calendar(read_claim_store(spark, folder), lk.rules)

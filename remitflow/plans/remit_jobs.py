@@ -184,3 +184,7 @@ def line_catalog_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
     return catalogs.charge_vs_list_price(enriched_lines(spark, folder))
+
+
+def claim_status_mix_by_payer(spark: SparkSession, folder: str) -> DataFrame:
+    return remit_reports.claim_status_mix_by_payer(remit_claims(spark, folder))

@@ -286,6 +286,13 @@ SELECT group_code, reason_code, any_value(standard_code) AS standard_code, count
        count(DISTINCT (file_id, claim_seq)) AS n_claims, CAST(coalesce(sum(amount), 0) AS DECIMAL(14,2)) AS amount,
        any_value(standard_code) IN (SELECT carc_code FROM carc_codes) AS in_master
 FROM a GROUP BY group_code, reason_code""",
+    "claim_status_mix_by_payer": """
+SELECT r.payer_id, CASE WHEN regexp_full_match(r.production_date, '[0-9]{8}')
+                        THEN substr(r.production_date, 1, 4) || '-' || substr(r.production_date, 5, 2)
+                        ELSE 'unknown' END AS month,
+       c.status, count(*) AS n_claims, CAST(coalesce(sum(c.billed), 0) AS DECIMAL(14,2)) AS billed,
+       CAST(coalesce(sum(c.paid), 0) AS DECIMAL(14,2)) AS paid
+FROM claim_payments c JOIN remittances r USING (file_id, txn_seq) GROUP BY ALL""",
 }
 
 
