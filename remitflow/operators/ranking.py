@@ -148,3 +148,59 @@ def rank_rows(
 def top_k_with_ties(df: DataFrame, order: OrderSpec, k: int, rank: str = "rank_no") -> DataFrame:
     """Rows whose rank (ties share, next skips) is at most k."""
     return rank_rows(df, order, row_number=None, rank=rank).where(F.col(rank) <= F.lit(k))
+
+
+def row_numbers_with_key(
+    df: DataFrame,
+    order: OrderSpec,
+    key: str,
+    row_number: str,
+    key_row_number: str,
+    key_count: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Global row number and row number within ``key`` from one range pass.
+
+    ``order`` must be total (no two rows equal on all of it), as row numbers
+    then need no tie repair. The rows are range-partitioned on the order alone,
+    so partition p holds one contiguous slice of the global order, and the
+    rows of any one key inside p come after all its rows in earlier
+    partitions. Each row's global number is its local number plus the sizes
+    of earlier partitions; its number within the key is its local number
+    within (partition, key) plus the key's rows in earlier partitions. A hot
+    key is therefore spread over as many tasks as its slice of the order.
+    """
+    spark = df.sparkSession
+    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    full_sort = [_sort(v, d) for v, d in order]
+    numbered = (
+        df.repartitionByRange(n_parts, *full_sort)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn("__lrow", F.row_number().over(Window.partitionBy(_PID).orderBy(*full_sort)))
+        .withColumn("__lkrow", F.row_number().over(Window.partitionBy(_PID, key).orderBy(*full_sort)))
+    )
+    numbered = materialize(numbered, "ranking")
+
+    # One row per range partition: bounded by the partition count.
+    per_part = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    per_part = per_part.select(
+        _PID,
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("__row_off"),
+    )
+    by_key = Window.partitionBy(key).orderBy(_PID)
+    per_key = numbered.groupBy(_PID, key).agg(F.count(F.lit(1)).alias("__kn"))
+    per_key = per_key.select(
+        _PID, key,
+        F.coalesce(F.sum("__kn").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
+            "__key_off"
+        ),
+        F.sum("__kn").over(Window.partitionBy(key)).alias("__key_n"),
+    )
+    out = _null_safe_join(numbered.join(F.broadcast(per_part), _PID), per_key, [_PID, key])
+    return out.withColumns({
+        row_number: (F.col("__row_off") + F.col("__lrow")).cast("bigint"),
+        key_row_number: (F.col("__key_off") + F.col("__lkrow")).cast("bigint"),
+        key_count: F.col("__key_n").cast("bigint"),
+    }).drop(_PID, "__lrow", "__lkrow", "__row_off", "__key_off", "__key_n")

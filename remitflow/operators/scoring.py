@@ -18,7 +18,7 @@ from remitflow.functions.values import (
     HUNDREDTH, as_of_literal, iso_text, money, parse_loose_date, whole_days_between,
 )
 from remitflow.operators.lookups import bounded_broadcast
-from remitflow.operators.ranking import rank_rows
+from remitflow.operators.ranking import rank_rows, row_numbers_with_key
 
 DEFAULT_APPEAL_DAYS = 120
 DEFAULT_YIELD = Decimal("0.5")
@@ -92,19 +92,15 @@ def score(claims: DataFrame, carc: DataFrame, cpt: DataFrame, rules: DataFrame,
 
 def denial_detail(scored: DataFrame) -> DataFrame:
     """Every claim scored and ranked globally and within its payer."""
-    ranked = rank_rows(
+    # Claim_ID is unique, so (Expected desc, Claim_ID) is a total order and
+    # both row numbers come from one range pass over the claims.
+    ranked = row_numbers_with_key(
         scored,
-        order=[("Expected_Raw", True)],
-        tiebreak=[("Claim_ID", False)],
+        order=[("Expected_Raw", True), ("Claim_ID", False)],
+        key="Payer_ID",
         row_number="Financial_Priority",
-    )
-    ranked = rank_rows(
-        ranked,
-        order=[("Expected_Raw", True)],
-        tiebreak=[("Claim_ID", False)],
-        keys=["Payer_ID"],
-        row_number="Rank_In_Payer",
-        count="Payer_Count",
+        key_row_number="Rank_In_Payer",
+        key_count="Payer_Count",
     )
     return ranked.withColumn(
         "Payer_Percentile",

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from remitflow.operators import loader
-from remitflow.operators.ranking import rank_rows, top_k_with_ties
+from remitflow.operators.ranking import rank_rows, row_numbers_with_key, top_k_with_ties
 from remitflow.plans import claims_reports, pipeline, remit_jobs
 from remitflow.sources.tables import read_claim_store
 
@@ -128,3 +128,17 @@ def test_lookup_refresh_replaces_procedures_and_keeps_masters(spark, small, tmp_
         assert spark.read.parquet(f"{store}/{name}.parquet").count() == spark.read.parquet(
             os.path.join(small, f"{name}.parquet")
         ).count()
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8, 17])
+def test_one_pass_global_and_key_row_numbers(spark, skewed, parts):
+    got = row_numbers_with_key(
+        skewed, [("value", True), ("id", False)], "key", "rn", "krn", "kn", num_partitions=parts
+    )
+    order = [F.col("value").desc_nulls_last(), "id"]
+    want = skewed.select(
+        "id", F.row_number().over(Window.orderBy(*order)).alias("rn"),
+        F.row_number().over(Window.partitionBy("key").orderBy(*order)).alias("krn"),
+        F.count(F.lit(1)).over(Window.partitionBy("key")).alias("kn"),
+    )
+    assert sorted(got.select("id", "rn", "krn", "kn").collect()) == sorted(want.collect())
