@@ -145,9 +145,40 @@ def rank_rows(
     )
 
 
-def top_k_with_ties(df: DataFrame, order: OrderSpec, k: int, rank: str = "rank_no") -> DataFrame:
-    """Rows whose rank (ties share, next skips) is at most k."""
-    return rank_rows(df, order, row_number=None, rank=rank).where(F.col(rank) <= F.lit(k))
+def top_k_with_ties(df: DataFrame, value: str, k: int, rank: str = "rank_no", descending: bool = True) -> DataFrame:
+    """Rows whose rank by ``value`` (ties share, next rank skips) is at most k.
+
+    No task ever holds more than k candidate rows, however the values tie:
+
+    1. Each partition keeps its k first rows by value (a per-partition limit
+       before the final window), so at most partitions x k rows meet to fix
+       the k-th value of the whole order.
+    2. Every row at or before that value is kept by a parallel filter; a
+       value tied by a third of all rows stays spread over its partitions.
+    3. A row's rank is one plus the number of rows strictly before its value.
+       Fewer than k rows are strictly before the k-th value, so the kept rows
+       hold at most k + 1 distinct values; their counts are ranked in one
+       small window and broadcast back.
+    Nulls sort last in either direction; when the cut falls among them, every
+    row is kept.
+    """
+    sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    first_k = (
+        df.select(value)
+        .withColumn("__rn", F.row_number().over(Window.orderBy(sort)))
+        .where(F.col("__rn") <= F.lit(k))
+    )
+    cut = first_k.where(F.col("__rn") == F.lit(k)).select(value).collect()
+    if not cut or cut[0][0] is None:
+        kept = df
+    elif descending:
+        kept = df.where(F.col(value) >= F.lit(cut[0][0]))
+    else:
+        kept = df.where(F.col(value) <= F.lit(cut[0][0]))
+    counts = kept.groupBy(value).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(sort).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(value, (F.coalesce(F.sum("__n").over(before), F.lit(0)) + 1).cast("bigint").alias(rank))
+    return _null_safe_join(kept, F.broadcast(ranks), [value])
 
 
 def row_numbers_with_key(

@@ -18,7 +18,7 @@ from remitflow.functions.values import (
     HUNDREDTH, as_of_literal, iso_text, money, parse_loose_date, whole_days_between,
 )
 from remitflow.operators.lookups import bounded_broadcast
-from remitflow.operators.ranking import rank_rows, row_numbers_with_key
+from remitflow.operators.ranking import rank_rows, row_numbers_with_key, top_k_with_ties
 
 DEFAULT_APPEAL_DAYS = 120
 DEFAULT_YIELD = Decimal("0.5")
@@ -237,17 +237,12 @@ def global_priority(claims: DataFrame, rules: DataFrame) -> DataFrame:
 def top_with_ties(claims: DataFrame, rules: DataFrame, k: int = 100) -> DataFrame:
     """The k highest expected payer values, keeping every claim tied at the cut.
 
-    A rank threshold, not a row limit: ties at the k-th value are all kept.
-    ``rank() <= k`` over a global window plans as a WindowGroupLimit, so each
-    partition first keeps only its own top k (with ties) and just those
-    candidates meet in the final ranking step.
+    A rank threshold, not a row limit: ties at the k-th value are all kept,
+    and many claims tied at the top never gather in one task.
     """
     e = expected_by_payer(claims, rules).select("Claim_ID", "Expected_Raw")
-    w = Window.orderBy(F.col("Expected_Raw").desc_nulls_last())
-    return (
-        e.withColumn("rank_no", F.rank().over(w).cast("bigint"))
-        .where(F.col("rank_no") <= F.lit(k))
-        .select("Claim_ID", money("Expected_Raw").alias("Expected_By_Payer"), "rank_no")
+    return top_k_with_ties(e, "Expected_Raw", k, rank="rank_no").select(
+        "Claim_ID", money("Expected_Raw").alias("Expected_By_Payer"), "rank_no"
     )
 
 

@@ -43,14 +43,17 @@ def test_balanced_ranking_equals_plain_window(spark, skewed, parts, keys):
     assert sorted(got.select("id", "rn", "rk", "dr", "n").collect()) == sorted(want.collect())
 
 
-def test_top_k_keeps_ties_at_the_cut(spark, skewed):
-    got = top_k_with_ties(skewed, [("value", True)], 40)
-    cut = skewed.select(F.rank().over(Window.orderBy(F.col("value").desc_nulls_last())).alias("r"), "id")
-    assert got.count() == cut.where("r <= 40").count() > 40
+@pytest.mark.parametrize("k", [1, 40, 2900, 5000])
+@pytest.mark.parametrize("descending", [True, False])
+def test_top_k_keeps_ties_at_the_cut(spark, skewed, k, descending):
+    got = top_k_with_ties(skewed.repartition(7), "value", k, rank="r", descending=descending)
+    order = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_last()
+    want = skewed.select("id", F.rank().over(Window.orderBy(order)).alias("r")).where(F.col("r") <= k)
+    assert sorted(got.select("id", "r").collect()) == sorted(want.collect())
 
 
 def test_top_k_of_nothing_is_empty(spark, skewed):
-    assert top_k_with_ties(skewed.where("false"), [("value", True)], 10).count() == 0
+    assert top_k_with_ties(skewed.where("false"), "value", 10).count() == 0
 
 
 def test_loading_in_runs_equals_one_run(spark, small):
