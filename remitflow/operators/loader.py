@@ -189,6 +189,35 @@ def merge_into_store(store: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(from_files)
 
 
+def merge_versions_into_store(store: DataFrame, records: DataFrame) -> DataFrame:
+    """Upsert the last good file version of every claim into stored claims.
+
+    The same result as ``merge_into_store(store, latest_versions(records))``
+    in one aggregation: stored rows join the good file versions as the oldest
+    version of their claim ID, and one ``max_by`` over (source, load order)
+    keeps each ID's last version. The records are read once, both inputs
+    shuffle once on Claim_ID, and the aggregate combines map-side, so a claim
+    ID repeated in many files or a hot payer never piles up in one task.
+    Stored claims are never deleted; rejected records never win.
+    """
+    types = dict(records.dtypes)
+    oldest = F.struct(
+        F.lit(0).alias("source"),
+        *[F.lit(None).cast(types[c]).alias(c) for c in VERSION_ORDER],
+    )
+    in_load_order = F.struct(F.lit(1).alias("source"), *[F.col(c) for c in VERSION_ORDER])
+    rows = store.select(*CLAIM_COLUMNS, oldest.alias("__o")).unionByName(
+        records.where(F.col("balance_ok")).select(*CLAIM_COLUMNS, in_load_order.alias("__o"))
+    )
+    payload = F.struct(*[F.col(c) for c in CLAIM_COLUMNS if c != "Claim_ID"], F.col("__o.source").alias("source"))
+    merged = rows.groupBy("Claim_ID").agg(F.max_by(payload, "__o").alias("w"))
+    return merged.select(
+        "Claim_ID",
+        *[F.col(f"w.{c}").alias(c) for c in CLAIM_COLUMNS if c != "Claim_ID"],
+        (F.col("w.source") == 1).alias("from_files"),
+    )
+
+
 def resubmission_changes(records: DataFrame) -> DataFrame:
     """First and winning version of every claim ID loaded more than once.
 

@@ -190,9 +190,7 @@ def run_denial_analysis_job(
     rejects_path = f"{out}/rejected_claims_{stamp}"
     loader.rejected_claims(records).write.mode("errorifexists").parquet(rejects_path)
     store_path = f"{out}/claims_{stamp}"
-    merged = loader.merge_into_store(
-        canonical_claims(read_table(spark, folder, "claim_store")), loader.latest_versions(records)
-    )
+    merged = loader.merge_versions_into_store(canonical_claims(read_table(spark, folder, "claim_store")), records)
     merged.write.mode("errorifexists").parquet(store_path)
 
     lk = Lookups(spark, folder)
@@ -266,4 +264,4 @@ def append_version_log(records: DataFrame, log_path: str) -> None:
 def claims_from_log(spark: SparkSession, store: DataFrame, log_path: str) -> DataFrame:
     """The stored claims with the log's winning versions merged in (last write wins)."""
     log = spark.read.parquet(log_path)
-    return loader.merge_into_store(store, loader.latest_versions(log.withColumn("balance_ok", F.lit(True))))
+    return loader.merge_versions_into_store(store, log.withColumn("balance_ok", F.lit(True)))

@@ -60,7 +60,9 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_claim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stored claims with the files' winning versions upserted."""
-    return loader.merge_into_store(read_claim_store(spark, folder), load_claims(spark, folder))
+    return loader.merge_versions_into_store(
+        read_claim_store(spark, folder), loader.claim_records(remit_files(spark, folder))
+    )
 
 
 def remittances(spark: SparkSession, folder: str) -> DataFrame:
