@@ -265,8 +265,8 @@ def modifier_denial_rates(lines: DataFrame) -> DataFrame:
     )
 
 
-def enrich_remarks(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
-    """Each sent remark with its lookup meaning and whether it pairs with the reasons."""
+def _remarks_with_pairing(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
+    """Each sent remark with its lookup meaning, pairing verdict and paying payer ID."""
     per_remark = F.transform(
         "remarks",
         lambda r: F.struct(
@@ -277,8 +277,8 @@ def enrich_remarks(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
             ).alias("reasons"),
         ),
     )
-    x = accounts.select("file_id", "claim_seq", F.explode(per_remark).alias("x")).select(
-        "file_id", "claim_seq",
+    x = accounts.select("file_id", "claim_seq", "txn_seq", "txn_payer_id", F.explode(per_remark).alias("x")).select(
+        "file_id", "claim_seq", "txn_seq", "txn_payer_id",
         F.col("x.r.lq_seq").alias("lq_seq"),
         F.col("x.r.remark_code").alias("remark_code"),
         F.col("x.reasons").alias("__reasons"),
@@ -296,8 +296,34 @@ def enrich_remarks(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
         F.exists("__reasons", lambda c: F.coalesce(F.array_contains("__pairs", c), F.lit(False))),
     )
     return y.select(
-        "file_id", "claim_seq", "lq_seq", "remark_code",
+        "file_id", "claim_seq", "txn_seq", "txn_payer_id", "lq_seq", "remark_code",
         F.coalesce(F.col("in_lookup"), F.lit(False)).alias("in_lookup"),
         "rarc_type", "action_required",
         usual.alias("usual_pairing"),
     )
+
+
+def enrich_remarks(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
+    """Each sent remark with its lookup meaning and whether it pairs with the reasons."""
+    return _remarks_with_pairing(accounts, rarc).select(
+        "file_id", "claim_seq", "lq_seq", "remark_code", "in_lookup", "rarc_type", "action_required",
+        "usual_pairing",
+    )
+
+
+def remark_pairing_gaps(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
+    """Per paying payer ID and remark: how often the remark comes without a reason it usually pairs with.
+
+    Only remarks the lookup knows and gives a pairing for are judged (at the
+    claim or line they were sent on). A payer whose remarks often arrive with
+    unrelated reasons sends inconsistent codes worth raising with it. Claims
+    outside any transaction are left out.
+    """
+    judged = _remarks_with_pairing(accounts, rarc).where(
+        F.col("txn_seq").isNotNull() & F.col("usual_pairing").isNotNull()
+    )
+    agg = judged.groupBy(F.col("txn_payer_id").alias("payer_id"), "remark_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_remarks"),
+        F.count_if(~F.col("usual_pairing")).cast("bigint").alias("n_unpaired"),
+    )
+    return agg.withColumn("unpaired_share", F.col("n_unpaired").cast("double") / F.col("n_remarks").cast("double"))

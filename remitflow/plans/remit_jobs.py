@@ -129,6 +129,11 @@ def enrich_remarks(spark: SparkSession, folder: str) -> DataFrame:
     return accounting.enrich_remarks(claim_accounts(spark, folder), lk.rarc_raw)
 
 
+def remark_pairing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    lk = Lookups(spark, folder)
+    return accounting.remark_pairing_gaps(claim_accounts(spark, folder), lk.rarc_raw)
+
+
 def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     return remit_reports.reconcile_payments(remit_reports.transaction_summaries(remit_files(spark, folder)))
 

@@ -206,6 +206,19 @@ SELECT r.file_id, r.claim_seq, r.lq_seq, r.remark_code, k.rarc_code IS NOT NULL
                            WHERE a.file_id = r.file_id AND a.claim_seq = r.claim_seq
                              AND a.line_seq IS NOT DISTINCT FROM r.line_seq), false) END AS usual_pairing
 FROM line_remarks r LEFT JOIN rarc_codes k ON k.rarc_code = r.remark_code""",
+    "remark_pairing_gaps": """
+WITH judged AS (
+  SELECT r.remark_code, t.payer_id,
+         (SELECT coalesce(bool_or(list_contains(list_transform(string_split(k.common_carc_pairing, ','), lambda x: trim(x)),
+                                                a.reason_code)), false)
+          FROM claim_adjustments a
+          WHERE a.file_id = r.file_id AND a.claim_seq = r.claim_seq AND a.line_seq IS NOT DISTINCT FROM r.line_seq) AS paired
+  FROM line_remarks r JOIN rarc_codes k ON k.rarc_code = r.remark_code
+  JOIN claim_payments c USING (file_id, claim_seq) JOIN remittances t ON t.file_id = c.file_id AND t.txn_seq = c.txn_seq
+  WHERE k.common_carc_pairing IS NOT NULL)
+SELECT payer_id, remark_code, count(*) AS n_remarks, count(*) FILTER (WHERE NOT paired) AS n_unpaired,
+       count(*) FILTER (WHERE NOT paired) / count(*) AS unpaired_share
+FROM judged GROUP BY ALL""",
     "reconcile_payments": """
 WITH cp AS (SELECT file_id, txn_seq, sum(coalesce(paid, 0)) AS claim_paid FROM claim_payments GROUP BY ALL),
 pl AS (SELECT file_id, txn_seq, sum(coalesce(amount, 0)) AS plb_total FROM plb GROUP BY ALL),
