@@ -244,3 +244,39 @@ def resubmission_changes(records: DataFrame) -> DataFrame:
         F.coalesce(F.col("f.Status") != F.col("l.Status"), F.lit(False)).alias("status_changed"),
         F.coalesce(F.col("f.CARC_Code") != F.col("l.CARC_Code"), F.lit(False)).alias("reason_changed"),
     )
+
+
+PAID_STATUSES = ("1", "2", "3")
+
+
+def appeal_outcomes(records: DataFrame) -> DataFrame:
+    """How often claims first seen denied came back paid, per payer and reason.
+
+    A claim counts when its first good version (in load order) has status '4'
+    (denied); it is recovered when its winning version has a paid status
+    (1, 2 or 3, processed as primary, secondary or tertiary). Claims are
+    grouped by the first version's payer and reason; recovered_balance sums
+    the winning versions' billed amounts. First and last versions come from
+    ``min_by`` / ``max_by``, which combine map-side per claim ID.
+    """
+    good = records.where(F.col("balance_ok"))
+    order = F.struct(*[F.col(c) for c in VERSION_ORDER])
+    version = F.struct("Payer_ID", "CARC_Code", "Status", "Balance_Amount")
+    per_claim = good.groupBy("Claim_ID").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min_by(version, order).alias("f"),
+        F.max_by(version, order).alias("l"),
+    )
+    recovered = F.col("l.Status").isin(*PAID_STATUSES)
+    agg = (
+        per_claim.where(F.col("f.Status") == "4")
+        .groupBy(F.col("f.Payer_ID").alias("Payer_ID"), F.col("f.CARC_Code").alias("CARC_Code"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("n_denied"),
+            F.count_if(F.col("__n") > 1).cast("bigint").alias("n_resubmitted"),
+            F.count_if(recovered).cast("bigint").alias("n_recovered"),
+            F.coalesce(F.sum(F.when(recovered, F.col("l.Balance_Amount"))), F.lit(0))
+            .cast("decimal(14,2)").alias("recovered_balance"),
+        )
+    )
+    return agg.withColumn("recovery_rate", F.col("n_recovered").cast("double") / F.col("n_denied").cast("double"))

@@ -58,6 +58,11 @@ def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     return loader.resubmission_changes(loader.claim_records(remit_files(spark, folder)))
 
 
+def appeal_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Denied claims that came back paid in later versions, per payer and reason."""
+    return loader.appeal_outcomes(loader.claim_records(remit_files(spark, folder)))
+
+
 def merge_claim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stored claims with the files' winning versions upserted."""
     return loader.merge_versions_into_store(

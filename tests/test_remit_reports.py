@@ -94,6 +94,7 @@ def con_for(folder):
         "path": pa.array([r["path"] for r in recs], S),
         "Balance_Amount": pa.array([r["Balance_Amount"] for r in recs], D),
         "Status": pa.array([r["Status"] for r in recs], S), "CARC_Code": pa.array([r["CARC_Code"] for r in recs], S),
+        "Payer_ID": pa.array([r["Payer_ID"] for r in recs], S),
     }))
     con.execute("CREATE TABLE versions AS SELECT * FROM ver_arrow")
     _CONS[folder] = con
@@ -206,6 +207,16 @@ SELECT r.file_id, r.claim_seq, r.lq_seq, r.remark_code, k.rarc_code IS NOT NULL
                            WHERE a.file_id = r.file_id AND a.claim_seq = r.claim_seq
                              AND a.line_seq IS NOT DISTINCT FROM r.line_seq), false) END AS usual_pairing
 FROM line_remarks r LEFT JOIN rarc_codes k ON k.rarc_code = r.remark_code""",
+    "appeal_outcomes": """
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY Claim_ID ORDER BY load_run, modified_at, path, claim_seq) AS k,
+                  count(*) OVER (PARTITION BY Claim_ID) AS n FROM versions),
+fl AS (SELECT f.Payer_ID, f.CARC_Code, f.n, l.Status AS last_status, l.Balance_Amount AS last_balance
+       FROM v f JOIN v l ON f.Claim_ID = l.Claim_ID AND f.k = 1 AND l.k = l.n WHERE f.Status = '4')
+SELECT Payer_ID, CARC_Code, count(*) AS n_denied, count(*) FILTER (WHERE n > 1) AS n_resubmitted,
+       count(*) FILTER (WHERE last_status IN ('1', '2', '3')) AS n_recovered,
+       CAST(coalesce(sum(last_balance) FILTER (WHERE last_status IN ('1', '2', '3')), 0) AS DECIMAL(14,2)) AS recovered_balance,
+       count(*) FILTER (WHERE last_status IN ('1', '2', '3')) / count(*) AS recovery_rate
+FROM fl GROUP BY ALL""",
     "remark_pairing_gaps": """
 WITH judged AS (
   SELECT r.remark_code, t.payer_id,
