@@ -145,3 +145,16 @@ def test_one_pass_global_and_key_row_numbers(spark, skewed, parts):
         F.count(F.lit(1)).over(Window.partitionBy("key")).alias("kn"),
     )
     assert sorted(got.select("id", "rn", "krn", "kn").collect()) == sorted(want.collect())
+
+
+def test_written_remittance_tables_equal_the_queries_and_repeat(spark, small, tmp_path):
+    written = pipeline.write_remittance_tables(spark, small, str(tmp_path / "a"))
+    first = {r.table_name: r.row_count for r in written.collect()}
+    assert set(first) == set(pipeline.REMITTANCE_TABLES)
+    for name in pipeline.REMITTANCE_TABLES:
+        assert first[name] == getattr(remit_jobs, name)(spark, small).count(), name
+    pipeline.write_remittance_tables(spark, small, str(tmp_path / "b")).collect()
+    for name in ("claim_payments", "claim_adjustments"):
+        a = spark.read.parquet(str(tmp_path / "a" / name))
+        b = spark.read.parquet(str(tmp_path / "b" / name))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
