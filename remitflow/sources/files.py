@@ -61,3 +61,37 @@ def read_listing(spark: SparkSession, folder: str, name: str = "remit_files") ->
     if listing.rdd.getNumPartitions() < cores:
         listing = listing.repartition(cores, "file_id")
     return listing
+
+
+def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> DataFrame:
+    """A file listing read straight from landing folders of 835 files.
+
+    Each root is scanned recursively with Spark's binaryFile source; only
+    names ending in '.edi' in any letter case are read (the glob is applied
+    while listing, so other files are never opened). The rows have the
+    listing columns every job takes: file_id (a 64-bit hash of the path),
+    root, path, modified_at, load_run, length and content. Roots are
+    combined in the order given; a later root's copy of a claim wins only
+    through the load order (load_run, modified_at, path). Spark skips names
+    starting with '_' or '.', which it treats as hidden.
+    """
+    listing = None
+    for root in roots:
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.[eE][dD][iI]")
+            .load(root)
+        )
+        path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+        rows = files.select(
+            F.xxhash64(path).alias("file_id"),
+            F.lit(root).alias("root"),
+            path.alias("path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+            F.lit(load_run).cast("int").alias("load_run"),
+            F.col("length"),
+            F.col("content"),
+        )
+        listing = rows if listing is None else listing.unionByName(rows)
+    return listing

@@ -158,3 +158,27 @@ def test_written_remittance_tables_equal_the_queries_and_repeat(spark, small, tm
         a = spark.read.parquet(str(tmp_path / "a" / name))
         b = spark.read.parquet(str(tmp_path / "b" / name))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_folder_scan_loads_like_the_listing(spark, small, tmp_path):
+    """Files written to folders and scanned give the claims of the same listing rows."""
+    from remitflow.sources.files import scan_folders
+
+    rows = [
+        r for r in spark.read.parquet(os.path.join(small, "remit_files.parquet")).select("path", "content").collect()
+        if r.path.lower().endswith(".edi") and not r.path.rsplit("/", 1)[-1].startswith((".", "_"))
+    ][:40]
+    for i, r in enumerate(rows):
+        folder = tmp_path / "landing" / r.path.split("/")[-2]
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"f{i:03d}_{r.path.rsplit('/', 1)[-1]}").write_bytes(bytes(r.content))
+    (tmp_path / "landing" / "notes.txt").write_text("not a remittance")
+    listing = scan_folders(spark, [str(tmp_path / "landing")])
+    assert listing.count() == len(rows)
+    got = loader.claim_records(listing).select("Claim_ID", "Status", "Balance_Amount", "Practice_Type")
+    want_files = spark.createDataFrame(
+        [(i, "r", f"/x/{r.path.split('/')[-2]}/n{i}.edi", 1, bytes(r.content)) for i, r in enumerate(rows)],
+        "file_id bigint, root string, path string, load_run int, content binary",
+    ).withColumn("modified_at", F.current_timestamp().cast("timestamp_ntz"))
+    want = loader.claim_records(want_files).select("Claim_ID", "Status", "Balance_Amount", "Practice_Type")
+    assert sorted(got.collect()) == sorted(want.collect())
