@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 
 from remitflow.sources.scratch import materialize
 
+# Largest k answered from per-partition candidates and a broadcast rank table.
+TOP_K_CANDIDATE_LIMIT = 100_000
+
 _PID = "__rank_pid"
 _VAL = "__rank_val"
 
@@ -160,8 +163,14 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank: str = "rank_no", de
        hold at most k + 1 distinct values; their counts are ranked in one
        small window and broadcast back.
     Nulls sort last in either direction; when the cut falls among them, every
-    row is kept.
+    row is kept. Past ``TOP_K_CANDIDATE_LIMIT`` the candidates and the rank
+    table would no longer be small, so a larger k takes the balanced ranking
+    of all rows instead.
     """
+    if k > TOP_K_CANDIDATE_LIMIT:
+        # (is null, value) orders nulls last in both directions; nulls still tie.
+        order = [(F.col(value).isNull(), False), (value, descending)]
+        return rank_rows(df, order, row_number=None, rank=rank).where(F.col(rank) <= F.lit(k))
     sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     first_k = (
         df.select(value)

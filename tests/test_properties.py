@@ -52,6 +52,17 @@ def test_top_k_keeps_ties_at_the_cut(spark, skewed, k, descending):
     assert sorted(got.select("id", "r").collect()) == sorted(want.collect())
 
 
+@pytest.mark.parametrize("descending", [True, False])
+def test_large_k_takes_the_balanced_ranking(spark, skewed, monkeypatch, descending):
+    from remitflow.operators import ranking
+
+    monkeypatch.setattr(ranking, "TOP_K_CANDIDATE_LIMIT", 10)
+    got = top_k_with_ties(skewed, "value", 40, rank="r", descending=descending)
+    order = F.col("value").desc_nulls_last() if descending else F.col("value").asc_nulls_last()
+    want = skewed.select("id", F.rank().over(Window.orderBy(order)).alias("r")).where(F.col("r") <= 40)
+    assert sorted(got.select("id", "r").collect()) == sorted(want.collect())
+
+
 def test_top_k_of_nothing_is_empty(spark, skewed):
     assert top_k_with_ties(skewed.where("false"), "value", 10).count() == 0
 
