@@ -153,9 +153,13 @@ def run_denial_analysis_job(
     out_dir: str,
     rules_path: str | None = None,
     stamp: str | None = None,
+    files: DataFrame | None = None,
 ) -> dict[str, str]:
     """The full run: validate lookups, merge files into the store, write reports.
 
+    ``files`` is the listing of remittance files to load (for example from
+    ``sources.files.scan_folders``); by default the folder's remit_files.
+
     1. Lookups are validated; any violation stops the run before anything is written.
     2. Payer rules are read from rules_path (default: the folder's payer_rules);
        when no table exists there, default rules for every payer on the
@@ -183,8 +187,8 @@ def run_denial_analysis_job(
         ).write.mode("errorifexists").parquet(rules_path)
     rules = payer_rules_lookup(spark.read.parquet(rules_path))
 
-    records = loader.claim_records(remit_jobs.remit_files(spark, folder))
-    records = materialize(records, "claim-records")
+    listing = files if files is not None else remit_jobs.remit_files(spark, folder)
+    records = materialize(loader.claim_records(listing), "claim-records")
     versions_path = f"{out}/claim_version_log"
     append_version_log(records, versions_path)
     rejects_path = f"{out}/rejected_claims_{stamp}"

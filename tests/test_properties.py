@@ -193,3 +193,23 @@ def test_folder_scan_loads_like_the_listing(spark, small, tmp_path):
     ).withColumn("modified_at", F.current_timestamp().cast("timestamp_ntz"))
     want = loader.claim_records(want_files).select("Claim_ID", "Status", "Balance_Amount", "Practice_Type")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_command_line_run_over_folders(spark, small, tmp_path):
+    """The command line loads scanned folders and writes both reports."""
+    from remitflow.__main__ import main
+
+    listing = spark.read.parquet(os.path.join(small, "remit_files.parquet"))
+    rows = listing.select("path", "content").limit(20).collect()
+    for i, r in enumerate(rows):
+        folder = tmp_path / "landing" / "practice_a"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"f{i:03d}.edi").write_bytes(bytes(r.content))
+    out = tmp_path / "out"
+    paths = main([
+        "--tables", small, "--out", str(out), "--dirs", str(tmp_path / "landing"), "--stamp", "20250701_000000",
+    ])
+    merged = spark.read.parquet(paths["claims"])
+    assert merged.count() >= spark.read.parquet(os.path.join(small, "claim_store.parquet")).count()
+    assert merged.where("from_files AND Practice_Type = 'practice_a'").count() > 0
+    assert os.path.isdir(paths["detail"]) and os.path.isdir(paths["rollup"])
