@@ -325,3 +325,26 @@ FROM claim_payments c JOIN remittances r USING (file_id, txn_seq) GROUP BY ALL""
 def test_report_matches_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     assert_same(getattr(remit_jobs, name)(spark, folder), con_for(folder), SQL[name])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_analysis_run_is_the_detail_report_over_merged_claims(spark, request, which):
+    """The end-to-end run's report equals the detail SQL over the plainly merged store."""
+    from remitflow.operators.scoring import DENIAL_DETAIL_SQL
+    from remitflow.plans import pipeline
+
+    folder = request.getfixturevalue(which)
+    merged = {}
+    for r in pq.read_table(os.path.join(folder, "claim_store.parquet")).to_pylist():
+        merged[r["claim_id"]] = [r[k.lower()] for k in bf.CLAIM_KEYS]
+    files = pq.read_table(os.path.join(folder, "remit_files.parquet")).to_pylist()
+    for cid, v in bf.load_claims(files).items():
+        merged[cid] = [v[k] for k in bf.CLAIM_KEYS]
+    schema = [(k.lower(), D if k == "Balance_Amount" else S) for k in bf.CLAIM_KEYS]
+    con = duckdb.connect()
+    for t in LOOKUPS:
+        if t != "claim_store":
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    con.register("merged_arrow", arrow([tuple(v) for v in merged.values()], schema))
+    con.execute("CREATE TABLE claim_store AS SELECT * FROM merged_arrow")
+    assert_same(pipeline.run_denial_analysis(spark, folder), con, DENIAL_DETAIL_SQL)
