@@ -42,3 +42,16 @@ def test_stored_claim_scan_reads_only_needed_columns(spark, small, capsys):
     text = plan_text(claims_reports.top_denials_with_ties(spark, small), capsys)
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "balance_amount" in line]
     assert scans and all("denial_date" not in line and "cpt_code" not in line for line in scans)
+
+
+def test_listing_is_spread_only_when_its_scan_has_few_splits(spark, small, capsys, tmp_path):
+    from remitflow.sources.files import read_listing
+
+    one_split = plan_text(read_listing(spark, small), capsys)
+    assert "REPARTITION_BY_NUM" in one_split
+    many = tmp_path / "many"
+    many.mkdir()
+    listing = spark.read.parquet(f"{small}/remit_files.parquet")
+    listing.repartition(4 * spark.sparkContext.defaultParallelism).write.parquet(str(many / "remit_files.parquet"))
+    split = plan_text(read_listing(spark, str(many)), capsys)
+    assert "REPARTITION_BY_NUM" not in split
