@@ -70,13 +70,13 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
     names ending in '.edi' in any letter case are read (the glob is applied
     while listing, so other files are never opened). The rows have the
     listing columns every job takes: file_id (a 64-bit hash of the path),
-    root, path, modified_at, load_run, length and content. Roots are
-    combined in the order given; a later root's copy of a claim wins only
-    through the load order (load_run, modified_at, path). Spark skips names
+    root, path, modified_at, load_run, length and content. Roots are loaded
+    in the order given: root i gets load run ``load_run + i``, so a later
+    root's copy of a claim wins over an earlier one. Spark skips names
     starting with '_' or '.', which it treats as hidden.
     """
     listing = None
-    for root in roots:
+    for i, root in enumerate(roots):
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
@@ -89,7 +89,7 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
             F.lit(root).alias("root"),
             path.alias("path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-            F.lit(load_run).cast("int").alias("load_run"),
+            F.lit(load_run + i).cast("int").alias("load_run"),
             F.col("length"),
             F.col("content"),
         )

@@ -213,3 +213,15 @@ def test_command_line_run_over_folders(spark, small, tmp_path):
     assert merged.count() >= spark.read.parquet(os.path.join(small, "claim_store.parquet")).count()
     assert merged.where("from_files AND Practice_Type = 'practice_a'").count() > 0
     assert os.path.isdir(paths["detail"]) and os.path.isdir(paths["rollup"])
+
+
+def test_later_folder_roots_load_later(spark, small, tmp_path):
+    from remitflow.sources.files import scan_folders
+
+    content = spark.read.parquet(os.path.join(small, "remit_files.parquet")).select("content").first().content
+    for root in ("first", "second"):
+        (tmp_path / root / "practice_a").mkdir(parents=True)
+        (tmp_path / root / "practice_a" / "same.edi").write_bytes(bytes(content))
+    listing = scan_folders(spark, [str(tmp_path / "first"), str(tmp_path / "second")], load_run=5)
+    runs = {r.root.rsplit("/", 1)[-1]: r.load_run for r in listing.select("root", "load_run").collect()}
+    assert runs == {"first": 5, "second": 6}
