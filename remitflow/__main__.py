@@ -26,7 +26,9 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     parser.add_argument("--tables", required=True, help="folder of claim_store and lookup tables")
     parser.add_argument("--out", required=True, help="folder the run writes under")
     parser.add_argument("--dirs", nargs="*", default=None, help="landing folders of .edi files, in load order")
-    parser.add_argument("--load-run", type=int, default=1, help="load run of the first folder; each later folder adds one")
+    parser.add_argument(
+        "--load-run", type=int, default=1, help="load run of the first folder; each later folder adds one"
+    )
     parser.add_argument("--rules", default=None, help="payer rules table (seeded when absent)")
     parser.add_argument("--stamp", default=None, help="report stamp, YYYYMMDD_HHMMSS")
     args = parser.parse_args(argv)
