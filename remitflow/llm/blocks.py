@@ -10,11 +10,11 @@ packed rows instead of one row per word.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitflow.llm.words import U64
@@ -27,14 +27,15 @@ _REPLY_TYPES = pa.schema([("block", pa.int32()), ("shard", pa.int32()), ("part",
 _REQUEST_TYPES = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("notes", pa.binary())])
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, *more: Column, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """The documents' id and text with the number of the block each belongs to, and how many blocks there are.
 
     Rows with the same id share a block; a null id counts as an id of its own.
+    There are several blocks for each core even where all are small.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = total // block_bytes + 1
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block")), n
+    n = max(total // (block_bytes or BLOCK_BYTES), 4 * docs.sparkSession.sparkContext.defaultParallelism) + 1
+    return docs.select("doc_id", "text", *more, F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block")), n
 
 
 def ordered(table: pa.Table) -> pa.Table:
@@ -50,8 +51,11 @@ def ordered(table: pa.Table) -> pa.Table:
 
 
 def shard_cuts(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Where each shard's keys begin in a sorted array; shards are equal ranges of the key space."""
-    width = (1 << 64) // shards + 1
+    """Where each shard's keys begin in a sorted array; shards are equal ranges of the key space.
+
+    Keys that differ only in the last eight bits share a shard.
+    """
+    width = ((1 << 64) // shards // 256 + 1) * 256
     bounds = np.array([i * width for i in range(1, shards)], U64)
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
@@ -68,29 +72,34 @@ def requests(block: int, asked: Iterable[tuple[int, np.ndarray, np.ndarray]], sh
     return pa.Table.from_arrays([pa.array(c, t.type) for c, t in zip(list(zip(*rows, strict=True)) or [[]] * 5, _REQUEST_TYPES, strict=True)], schema=_REQUEST_TYPES)
 
 
+def gathered(table: pa.Table, note_type: np.dtype | str) -> Iterator[tuple[int, dict[str, list], np.ndarray, np.ndarray, np.ndarray]]:
+    """For each part of one shard: its rows, distinct keys, and each entry's key number and note."""
+    rows = table.to_pydict()
+    for part in sorted(set(rows["part"])):
+        own = {c: [v for v, p in zip(values, rows["part"], strict=True) if p == part] for c, values in rows.items()}
+        keys = np.frombuffer(b"".join(own["keys"]), U64)
+        order = np.argsort(keys)
+        fresh = np.ones(len(keys), bool)
+        fresh[1:] = np.diff(keys[order]) != 0
+        inverse = np.empty(len(keys), np.int64)
+        inverse[order] = np.cumsum(fresh) - 1
+        yield part, own, keys[order[fresh]], inverse, np.frombuffer(b"".join(own["notes"]), note_type)
+
+
 def answered(asked: DataFrame, answer: Callable[[int, np.ndarray, np.ndarray, np.ndarray], np.ndarray], note_type: np.dtype | str) -> DataFrame:
     """Answers to the blocks' requests.
 
-    ``answer(part, inverse, notes, blocks)`` gets what all blocks sent for one
-    shard: for each entry the number of its key, its note and its block. It
-    returns one value per entry.
+    ``answer(part, keys, inverse, notes)`` gets what all blocks sent for one
+    shard: the distinct keys in order, and for each entry the number of its key
+    and its note. It returns one value per entry.
     """
     def shard(table: pa.Table) -> pa.Table:
-        rows = table.to_pydict()
         out: list[tuple] = []
-        for part in sorted(set(rows["part"])):
-            at = [i for i, p in enumerate(rows["part"]) if p == part]
-            sizes = [len(rows["keys"][i]) // 8 for i in at]
-            keys = np.frombuffer(b"".join(rows["keys"][i] for i in at), U64)
-            notes = np.frombuffer(b"".join(rows["notes"][i] for i in at), note_type)
-            order = np.argsort(keys)
-            fresh = np.ones(len(keys), bool)
-            fresh[1:] = np.diff(keys[order]) != 0
-            inverse = np.empty(len(keys), np.int64)
-            inverse[order] = np.cumsum(fresh) - 1
-            values = answer(part, inverse, notes, np.repeat([rows["block"][i] for i in at], sizes))
+        for part, rows, keys, inverse, notes in gathered(table, note_type):
+            sizes = [len(k) // 8 for k in rows["keys"]]
+            values = answer(part, keys, inverse, notes)
             ends = np.cumsum(sizes)
-            out += [(rows["block"][i], rows["shard"][i], part, values[e - n : e].tobytes()) for i, n, e in zip(at, sizes, ends, strict=True)]
+            out += [(b, s, part, values[e - n : e].tobytes()) for b, s, n, e in zip(rows["block"], rows["shard"], sizes, ends, strict=True)]
         return pa.Table.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*out, strict=True), _REPLY_TYPES, strict=True)], schema=_REPLY_TYPES)
 
     return asked.groupBy("shard").applyInArrow(shard, REPLY)

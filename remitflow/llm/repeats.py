@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm import blocks
-from remitflow.llm.words import U64, Words, runs_of, word_slices
+from remitflow.llm.words import U64, Words, is_space, join_spans, runs_of, word_slices
 from remitflow.sources.tables import read_table
 
 SEEDS, WINDOWS = 0, 1
@@ -81,7 +81,7 @@ def _firsts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order[fresh]], order[fresh]
 
 
-def _word_documents(table: pa.Table) -> tuple[list[int], np.ndarray]:
+def _word_documents(table: pa.Table) -> np.ndarray:
     """Place of each document's first word among the block's words, and one past the last."""
     first = [np.zeros(1, np.int64)]
     for _, words in word_slices(table["text"]):
@@ -91,20 +91,8 @@ def _word_documents(table: pa.Table) -> tuple[list[int], np.ndarray]:
 
 def _rebuilt(words: Words, removed: np.ndarray) -> pa.Array:
     """The kept words of each text, joined by one space."""
-    kept = ~removed
-    before = np.concatenate([[0], np.cumsum(kept)])
-    leading = np.zeros(len(kept) + 1, bool)  # each text's first kept word
-    texts = np.flatnonzero(np.diff(before[words.first]))
-    leading[np.searchsorted(before, before[words.first[texts]] + 1) - 1] = True
-    starts, ends = words.starts[kept] - ~leading[:-1][kept], words.ends[kept]
-    change = np.zeros(len(words.data) + 1, np.int8)
-    change[starts] += 1
-    np.subtract.at(change, ends, 1)
-    mask = np.cumsum(change[:-1], dtype=np.int8) > 0
-    data = np.where((words.data - np.uint8(9)) < 5, np.uint8(0x20), words.data)[mask]
-    sizes = np.concatenate([[0], np.cumsum(ends - starts)])
-    offsets = sizes[before[words.first]].astype(np.int32)
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data.tobytes()))
+    spaced = np.where(is_space(words.data), np.uint8(0x20), words.data)
+    return join_spans(spaced, words.first, words.starts, words.ends, ~removed)
 
 
 def remove_repeats(docs: DataFrame, parameters: Parameters = Parameters()) -> DataFrame:
@@ -127,7 +115,7 @@ def remove_repeats(docs: DataFrame, parameters: Parameters = Parameters()) -> Da
         keys, counts = _counted([_windows(words, p)[2] for _, words in word_slices(blocks.ordered(table)["text"])])
         return blocks.requests(key[0].as_py(), [(SEEDS, keys, counts)], shards)
 
-    def twice(part: int, inverse: np.ndarray, counts: np.ndarray, _: np.ndarray) -> np.ndarray:
+    def twice(part: int, keys: np.ndarray, inverse: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.bincount(inverse, counts)[inverse] > 1
 
     def found(table: pa.Table, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +130,8 @@ def remove_repeats(docs: DataFrame, parameters: Parameters = Parameters()) -> Da
         ids = table["doc_id"].cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy()
         return blocks.requests(key[0].as_py(), [(WINDOWS, keys, ids[documents])], shards)
 
-    def earliest(part: int, inverse: np.ndarray, ids: np.ndarray, _: np.ndarray) -> np.ndarray:
-        least = np.full(inverse.max() + 1, np.iinfo(np.int64).max)
+    def earliest(part: int, keys: np.ndarray, inverse: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        least = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(least, inverse, ids)
         return least[inverse] == ids
 

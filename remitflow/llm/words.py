@@ -131,9 +131,7 @@ def word_slices(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
 
 def runs_of(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every k neighbours, whatever text they belong to."""
-    powers, inverses = _power_tables(len(hashes))
-    sums = np.zeros(len(hashes) + 1, U64)
-    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    sums, inverses = polynomial(hashes)
     n = max(0, len(hashes) - k + 1)
     return mix((sums[k : k + n] - sums[:n]) * inverses[:n])
 
@@ -148,7 +146,32 @@ def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     first = np.concatenate([[0], np.cumsum(runs)])
     starts = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], runs)
     ends = np.minimum(starts + k, np.repeat(words.first[1:], runs))
-    powers, inverses = _power_tables(len(words.hashes))
-    sums = np.zeros(len(words.hashes) + 1, U64)
-    np.cumsum(words.hashes * powers[: len(words.hashes)], out=sums[1:])
+    sums, inverses = polynomial(words.hashes)
     return mix((sums[ends] - sums[starts]) * inverses[starts]), first
+
+
+def join_spans(data: np.ndarray, first: np.ndarray, starts: np.ndarray, ends: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """Each text's kept spans, with the byte that stands before each but the text's first kept one.
+
+    ``first`` numbers each text's first span, and one past the last. Spans of
+    one text must have a separator of one byte or more between them.
+    """
+    before = np.concatenate([[0], np.cumsum(kept)])[first]
+    leads = np.ones(before[-1] + 1, np.int64)
+    leads[before[:-1]] = 0
+    begins, closes = starts[kept] - leads[:-1], ends[kept]
+    change = np.zeros(len(data) + 1, np.int8)
+    np.add.at(change, begins, 1)
+    np.subtract.at(change, closes, 1)
+    sizes = np.concatenate([[0], np.cumsum(closes - begins)])
+    offsets = sizes[before].astype(np.int32)
+    out = data[np.cumsum(change[:-1], dtype=np.int8) > 0]
+    return pa.StringArray.from_buffers(len(first) - 1, pa.py_buffer(offsets), pa.py_buffer(out.tobytes()))
+
+
+def polynomial(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums over a row of hashes and the factors that make spans at any place comparable."""
+    powers, inverses = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, U64)
+    np.cumsum(hashes * powers[: len(hashes)], out=sums[1:])
+    return sums, inverses

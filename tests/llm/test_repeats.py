@@ -49,7 +49,7 @@ def rows():
 
 @pytest.mark.parametrize("k,seed", [(20, 10), (8, 3)])
 def test_equals_a_plain_scan(spark, rows, k, seed, monkeypatch):
-    monkeypatch.setattr("remitflow.llm.blocks.in_blocks.__defaults__", (4096,))
+    monkeypatch.setattr("remitflow.llm.blocks.BLOCK_BYTES", 4096)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("block", F.lit("clash"))
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeats(docs, Parameters(k, seed)).collect()}
     assert got == plain(rows, k)
