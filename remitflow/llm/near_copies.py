@@ -122,8 +122,9 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     of links. class_id is the class's smallest doc_id, and that document is kept.
 
     Members of a band are compared with two leaders of the band. Where a band
-    still holds several classes, other leaders are drawn, until a turn finds no
-    new link; so a band of n documents costs about n comparisons, not n squared.
+    still holds several classes, four times as many other leaders are drawn,
+    until a turn finds no new link; so a band of n documents costs some n
+    comparisons, not n squared.
 
     A text of fewer than five words is one shingle. Null counts as empty; texts
     without words are alike only if equal. Rows with a null doc_id are a class
@@ -147,10 +148,12 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
             placed = members.join(classes, members["doc_id"] == classes["node"], "left").select(
                 "doc_id", "band", F.coalesce("group", "doc_id").alias("class")
             )
-        drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class")
-        leaders = placed.groupBy("band").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low.doc_id != high.doc_id")
+        if turn:
+            placed = placed.join(placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most"), "band")
+        orders = [F.struct(F.xxhash64("doc_id", F.lit(turn), F.lit(i)), "doc_id", "class") for i in range(4**turn)]
+        leaders = placed.groupBy("band").agg(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)]).alias("leaders"))
         pairs = placed.join(leaders, "band").select(
-            "doc_id", "class", F.explode(F.array("low", "high")).alias("leader")
+            "doc_id", "class", F.explode("leaders").alias("leader")
         ).where("class != leader.class").select(
             F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")
         ).distinct()
