@@ -70,18 +70,20 @@ class Index:
         for row, (_, words) in zip(self.words, passages, strict=True):
             row[: len(words)] = words
         self.sizes = (self.words != 0).sum(1)
-        self.vocabulary = np.unique(self.words[self.words != 0])
-        known = np.array([counts.get(int(w), 0) for w in self.vocabulary.view(np.int64)])
+        words = np.unique(self.words[self.words != 0])
+        known = np.array([counts.get(int(w), 0) for w in words.view(np.int64)])
+        # Only telling words take part in the search; common ones line up in any two texts.
+        telling = known <= max(RARE_SHARE * n_docs, 2)
+        self.vocabulary, known = words[telling], known[telling]
         self.idf = np.log((n_docs + 1) / (known + 1)) + 0.01
-        telling = np.append(known < RARE_SHARE * n_docs, False)
-        self.telling = np.where(telling[np.searchsorted(self.vocabulary, self.words)], self.words, U64(0))
+        self.telling = np.where(np.isin(self.words, self.vocabulary), self.words, U64(0))
         # A bitmap of hash beginnings rules out most words of the corpus at once.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.vocabulary >> U64(44)).astype(np.int64)] = True
 
     def matrix(self, rows: slice) -> np.ndarray:
         """TF-IDF rows of some passages."""
-        words = self.words[rows]
+        words = self.telling[rows]
         out = np.zeros((len(words), len(self.vocabulary)), np.float32)
         row, column = np.nonzero(words)
         np.add.at(out, (row, np.searchsorted(self.vocabulary, words[row, column])), 1)
@@ -102,14 +104,17 @@ class Index:
 
         parts = spark.range(0, len(self.items), 250).mapInArrow(step, "sum binary")
         total = sum(np.frombuffer(r["sum"], np.float32).astype(float) for r in parts.toLocalIterator()).reshape(draw.shape)
-        self.basis = np.linalg.qr(total)[0].astype(np.float32)
-        places = self.matrix(slice(None)) @ self.basis
+        basis = np.linalg.qr(total)[0].astype(np.float32)
+        places = self.matrix(slice(None)) @ basis
+        self.weighted = basis * self.idf[:, None].astype(np.float32)
         self.norms = np.linalg.norm(places, axis=1)
         self.places = places / np.maximum(self.norms[:, None], 1e-9)
 
     def search(self, words: Words) -> list[tuple[np.ndarray, ...]]:
         """Text, passage, cosine, share of common words and answer check of each leak in some texts."""
         hashes = words.hashes
+        if not len(self.vocabulary):
+            return []
         near = np.flatnonzero(self.maybe[(hashes >> U64(44)).astype(np.int64)])
         at = np.minimum(np.searchsorted(self.vocabulary, hashes[near]), len(self.vocabulary) - 1)
         hit = self.vocabulary[at] == hashes[near]
@@ -123,13 +128,15 @@ class Index:
         start = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
         end = np.minimum(start + WINDOW, words.first[text + 1])
         # A window that lacks even half of the lightest passage's weight holds none of them.
-        heavy = mass[end] - mass[start] >= 0.25 * self.norms.min() ** 2
+        heavy = mass[end] - mass[start] >= max(0.25 * self.norms[self.norms > 0].min() ** 2, 1e-6)
         text, start, end = text[heavy], start[heavy], end[heavy]
         out = []
         for a in range(0, len(text), 512):
             t, s, e = text[a : a + 512], start[a : a + 512], end[a : a + 512]
             low, high = np.searchsorted(near, s), np.searchsorted(near, e)
-            vectors = np.stack([(self.basis[at[i:j]] * self.idf[at[i:j], None]).sum(0) for i, j in zip(low, high, strict=True)])
+            counts, begins = high - low, np.cumsum(high - low) - (high - low)
+            inner = np.arange(counts.sum()) + np.repeat(low - begins, counts)
+            vectors = np.add.reduceat(self.weighted.take(at[inner], 0), begins)
             cosine = vectors @ self.places.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
             row, passage = np.nonzero(cosine >= self.limits.cosine)
             if len(row):
@@ -148,7 +155,6 @@ class Index:
         answer = np.zeros(len(text), bool)
         for a in range(0, around.shape[1] - ANSWER_WORDS, 4):
             answer |= _common(tail, around[:, a : a + ANSWER_WORDS + 4]) >= ends - 1
-        # Common words line up in any two texts, so the telling ones have to be there as well.
         telling = self.telling[passage]
         share = _common(telling, around) / np.maximum((telling != 0).sum(1), 1)
         return np.minimum(_common(wanted, around) / sizes, np.where((telling != 0).any(1), share, 1.0)), answer
@@ -170,8 +176,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     in order) and answer_found, one row per document and item, with the best
     passage. Words are compared in lower case without punctuation.
 
-    Null and empty texts hold and leak nothing; neither do items with a null
-    id. Repeated documents or items are reported once. Other columns are
+    A word held by more than RARE_SHARE of the documents tells nothing; a
+    passage of such words alone is not searched. Null and empty texts hold and
+    leak nothing; neither do items with a null id. Repeated documents or items are reported once. Other columns are
     ignored. An empty table on either side gives an empty result.
     """
     spark = docs.sparkSession
@@ -195,6 +202,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
 
         sums = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n"))
         index = Index(part, n_docs, dict(tuple(r) for r in sums.collect()), limits)
+        if not len(index.vocabulary):
+            continue
         index.reduce(spark)
         shared = spark.sparkContext.broadcast(index)
 
