@@ -137,8 +137,10 @@ class Index:
             counts, begins = high - low, np.cumsum(high - low) - (high - low)
             inner = np.arange(counts.sum()) + np.repeat(low - begins, counts)
             vectors = np.add.reduceat(self.weighted.take(at[inner], 0), begins)
-            cosine = vectors @ self.places.T / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-            row, passage = np.nonzero(cosine >= self.limits.cosine)
+            shared = vectors @ self.places.T
+            cosine = shared / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+            # A leak also has a good part of the passage's own weight, which one shared word has not.
+            row, passage = np.nonzero((cosine >= self.limits.cosine) & (shared >= self.limits.cosine * self.norms))
             if len(row):
                 out.append((t[row], passage, cosine[row, passage], *self._verified(hashes, words.first, t[row], s[row], passage)))
         return out
