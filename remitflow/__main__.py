@@ -17,7 +17,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from remitflow.plans.pipeline import run_denial_analysis_job
+from remitflow.plans.pipeline import next_load_run, run_denial_analysis_job
 from remitflow.sources.files import scan_folders
 
 
@@ -27,13 +27,14 @@ def main(argv: list[str] | None = None) -> dict[str, str]:
     parser.add_argument("--out", required=True, help="folder the run writes under")
     parser.add_argument("--dirs", nargs="*", default=None, help="landing folders of .edi files, in load order")
     parser.add_argument(
-        "--load-run", type=int, default=1, help="load run of the first folder; each later folder adds one"
+        "--load-run", type=int, default=None, help="load run of the first folder, by default the next one after earlier runs"
     )
     parser.add_argument("--rules", default=None, help="payer rules table (seeded when absent)")
     parser.add_argument("--stamp", default=None, help="report stamp, YYYYMMDD_HHMMSS")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("remitflow").getOrCreate()
-    files = scan_folders(spark, args.dirs, args.load_run) if args.dirs else None
+    run = args.load_run or next_load_run(spark, f"{args.out.rstrip('/')}/claim_version_log")
+    files = scan_folders(spark, args.dirs, run) if args.dirs else None
     paths = run_denial_analysis_job(spark, args.tables, args.out, args.rules, args.stamp, files)
     print(json.dumps(paths, indent=2))
     return paths

@@ -166,7 +166,7 @@ def route_denials(accounts: DataFrame, carc: DataFrame) -> DataFrame:
             F.exists(rec, lambda a: a["reason_code"].isin("16", "97"))
             & F.exists("remarks", lambda r: r["remark_code"].startswith("M"))
         ).alias("__coding"),
-        F.exists(rec, lambda a: (a["group_code"] == "OA") & (a["reason_code"] == "18")).alias("__dup"),
+        F.exists("chosen", lambda a: (a["group_code"] == "OA") & (a["reason_code"] == "18")).alias("__dup"),
         dsum(rec, lambda a: a["amount"]).cast("decimal(14,2)").alias("recoverable_amount"),
     )
     master = carc.select(F.col("CARC_Code").alias("primary_reason"), F.col("Route_To_Department").alias("__dept"))

@@ -399,7 +399,7 @@ def envelope_checks(text: Column) -> Column:
         F.lit(False),
     )
     iea_ok = F.coalesce((tag(last_seg) == "IEA") & (el(last_seg, 2) == el(last_isa, 13)), F.lit(False))
-    se_count_ok = (n_st > 0) & F.forall(txns, se_ok)
+    se_count_ok = (F.size(segs) > 0) & F.forall(txns, se_ok)  # also true without any ST
     return F.struct(
         F.size(segs).cast("int").alias("n_segments"),
         n_st.cast("int").alias("n_st"),

@@ -128,7 +128,7 @@ def work_queue(
         .withColumn("CPT_Prevention", F.col("Prevention_Strategy"))
     )
     ranked = rank_rows(
-        facts, order=[("Expected_Recovery_Value", True)], row_number=None, rank="Financial_Priority"
+        facts, order=[("Expected_Recovery_Value", True)], tiebreak=[("Claim_ID", False)], row_number=None, rank="Financial_Priority"
     )
     return (
         ranked.where((F.col("Financial_Priority") <= F.lit(top_n)) | (F.col("Time_Sensitivity") == "CRITICAL"))

@@ -12,13 +12,22 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import catalogs, loader, remit_tables, scoring
+from remitflow.operators import catalogs, loader, remit_tables, scoring, stored_claims
 from remitflow.operators.export import export_transactions
 from remitflow.operators.remit_tables import ensure_text
 from remitflow.plans import claims_reports, remit_jobs
+from remitflow.sources.files import path_exists
 from remitflow.sources.reports import write_csv_report
 from remitflow.sources.scratch import materialize, scratch_path
-from remitflow.sources.tables import Lookups, canonical_claims, payer_rules_lookup, read_table, table_path
+from remitflow.sources.tables import (
+    Lookups,
+    canonical_claims,
+    carc_lookup,
+    cpt_lookup,
+    payer_rules_lookup,
+    read_table,
+    table_path,
+)
 
 REMITTANCE_TABLES = [
     "remittances", "claim_payments", "service_lines", "claim_adjustments", "line_remarks",
@@ -161,13 +170,14 @@ def run_denial_analysis_job(
     ``sources.files.scan_folders``); by default the folder's remit_files.
 
     1. Lookups are validated; any violation stops the run before anything is written.
-    2. Payer rules are read from rules_path (default: the folder's payer_rules);
-       when no table exists there, default rules for every payer on the
-       stored claims are written there first, and an existing one is left as is.
-    3. The claim versions of this run are added to the version log (one
+    2. The claim versions of this run are added to the version log (one
        partition per load_run, replaced if the run is repeated), the rejects
-       are written beside it, and the winning file versions are merged into the
-       stored claims, written to a new folder (never over the store being read).
+       are written beside it, and the winners of the whole log, earlier runs
+       included, are merged into the stored claims. Those are written to a new
+       folder, never over the store being read.
+    3. Payer rules are read from rules_path (default: the folder's payer_rules);
+       when no table exists there, default rules for every payer on the merged
+       claims are written there first, and an existing one is left as is.
     4. The detail report (sorted by Financial_Priority) and the procedure
        rollup are written as CSV report folders named with the run's stamp.
     Returns the written paths by name.
@@ -178,15 +188,6 @@ def run_denial_analysis_job(
     if violations.limit(1).count() > 0:
         raise LookupViolation(f"lookup tables of {folder} break their rules")
 
-    rules_path = rules_path or table_path(folder, "payer_rules")
-    if not _table_exists(spark, rules_path):
-        claims_reports.seed_payer_rules(spark, folder).select(
-            F.col("Payer_ID").alias("payer_id"),
-            F.col("Appeal_Deadline_Days").alias("appeal_deadline_days"),
-            F.col("Payer_Yield_Rate").alias("payer_yield_rate"),
-        ).write.mode("errorifexists").parquet(rules_path)
-    rules = payer_rules_lookup(spark.read.parquet(rules_path))
-
     listing = files if files is not None else remit_jobs.remit_files(spark, folder)
     records = materialize(loader.claim_records(listing), "claim-records")
     versions_path = f"{out}/claim_version_log"
@@ -194,12 +195,21 @@ def run_denial_analysis_job(
     rejects_path = f"{out}/rejected_claims_{stamp}"
     loader.rejected_claims(records).write.mode("errorifexists").parquet(rejects_path)
     store_path = f"{out}/claims_{stamp}"
-    merged = loader.merge_versions_into_store(canonical_claims(read_table(spark, folder, "claim_store")), records)
+    merged = claims_from_log(spark, canonical_claims(read_table(spark, folder, "claim_store")), versions_path)
     merged.write.mode("errorifexists").parquet(store_path)
-
-    lk = Lookups(spark, folder)
     claims = spark.read.parquet(store_path).drop("from_files")
-    scored = materialize(scoring.score(claims, lk.carc, lk.cpt, rules), "scored")
+
+    rules_path = rules_path or table_path(folder, "payer_rules")
+    if not path_exists(spark, rules_path):
+        stored_claims.seed_payer_rules(claims).select(
+            F.col("Payer_ID").alias("payer_id"),
+            F.col("Appeal_Deadline_Days").alias("appeal_deadline_days"),
+            F.col("Payer_Yield_Rate").alias("payer_yield_rate"),
+        ).write.mode("errorifexists").parquet(rules_path)
+    rules = payer_rules_lookup(spark.read.parquet(rules_path))
+
+    carc, cpt = carc_lookup(read_table(spark, folder, "carc_codes")), cpt_lookup(read_table(spark, folder, "cpt_profiles"))
+    scored = materialize(scoring.score(claims, carc, cpt, rules), "scored")
     detail = scoring.denial_detail(scored)
     detail_path = write_csv_report(detail, f"{out}/detailed_denials_{stamp}.csv", [("Financial_Priority", False)])
     rollup = scoring.procedure_rollup(scored, keep_order_key=True)
@@ -215,12 +225,6 @@ def run_denial_analysis_job(
     }
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def refresh_lookups(spark: SparkSession, source: str, store: str) -> dict[str, str]:
     """Copy the lookup tables of source into the lookup store a run reads.
 
@@ -238,7 +242,7 @@ def refresh_lookups(spark: SparkSession, source: str, store: str) -> dict[str, s
     done = {}
     tables["cpt_profiles"].write.mode("overwrite").parquet(table_path(store, "cpt_profiles"))
     done["cpt_profiles"] = "replaced"
-    load_masters = not _table_exists(spark, table_path(store, "carc_codes"))
+    load_masters = not path_exists(spark, table_path(store, "carc_codes"))
     for name in ("carc_codes", "rarc_codes"):
         if load_masters:
             tables[name].write.mode("overwrite").parquet(table_path(store, name))
@@ -265,6 +269,13 @@ def append_version_log(records: DataFrame, log_path: str) -> None:
     )
 
 
+def next_load_run(spark: SparkSession, log_path: str) -> int:
+    """The first load run number after those in the version log; 1 without a log."""
+    if not path_exists(spark, log_path):
+        return 1
+    return (spark.read.parquet(log_path).agg(F.max("load_run")).first()[0] or 0) + 1
+
+
 def claims_from_log(spark: SparkSession, store: DataFrame, log_path: str) -> DataFrame:
     """The stored claims with the log's winning versions merged in (last write wins)."""
     log = spark.read.parquet(log_path)

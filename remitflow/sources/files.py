@@ -8,6 +8,8 @@ the file, exactly as written.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,15 @@ def read_listing(spark: SparkSession, folder: str, name: str = "remit_files") ->
     return listing
 
 
+LISTING = "file_id long, root string, path string, modified_at timestamp_ntz, load_run int, length long, content binary"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> DataFrame:
     """A file listing read straight from landing folders of 835 files.
 
@@ -72,11 +83,15 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
     listing columns every job takes: file_id (a 64-bit hash of the path),
     root, path, modified_at, load_run, length and content. Roots are loaded
     in the order given: root i gets load run ``load_run + i``, so a later
-    root's copy of a claim wins over an earlier one. Spark skips names
-    starting with '_' or '.', which it treats as hidden.
+    root's copy of a claim wins over an earlier one. A root that does not exist
+    is left out with a warning; without any root the listing is empty. Spark
+    skips names starting with '_' or '.', which it treats as hidden.
     """
-    listing = None
+    listing = spark.createDataFrame([], LISTING)
     for i, root in enumerate(roots):
+        if not path_exists(spark, root):
+            warnings.warn(f"no such landing folder: {root}", stacklevel=2)
+            continue
         files = (
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
@@ -93,5 +108,5 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
             F.col("length"),
             F.col("content"),
         )
-        listing = rows if listing is None else listing.unionByName(rows)
+        listing = listing.unionByName(rows)
     return listing

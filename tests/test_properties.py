@@ -119,6 +119,30 @@ def test_analysis_run_writes_both_reports(spark, small, tmp_path):
     assert len(lines) - 2 == merged.count()
 
 
+def test_later_run_keeps_the_claims_of_earlier_runs(spark, small, tmp_path):
+    """Two runs, one after the other and one of them repeated, store what one run over both stores."""
+    files = remit_jobs.remit_files(spark, small)
+    latest = files.agg(F.max("load_run")).first()[0]
+    out, rules = str(tmp_path / "runs"), str(tmp_path / "rules")
+    parts = [files.where(F.col("load_run") < latest), files.where(F.col("load_run") == latest)]
+    for i, part in enumerate([*parts, parts[1]]):
+        last = pipeline.run_denial_analysis_job(spark, small, out, rules, f"run{i}", part)
+    once = pipeline.run_denial_analysis_job(spark, small, str(tmp_path / "once"), str(tmp_path / "seeded"), "once", files)
+    stored, want = (sorted(map(str, spark.read.parquet(p["claims"]).collect())) for p in (last, once))
+    assert stored == want
+    assert pipeline.next_load_run(spark, last["versions"]) == latest + 1
+    assert pipeline.next_load_run(spark, str(tmp_path / "none")) == 1
+    payers = spark.read.parquet(once["claims"]).where("Payer_ID != ''").select("Payer_ID").distinct().count()
+    assert spark.read.parquet(once["rules"]).count() == payers
+
+
+def test_missing_landing_folder_is_left_out(spark, tmp_path):
+    from remitflow.sources.files import scan_folders
+
+    with pytest.warns(UserWarning, match="no such landing folder"):
+        assert scan_folders(spark, [str(tmp_path / "gone")]).count() == 0
+
+
 def test_version_log_by_run_equals_one_load(spark, small, tmp_path):
     records = loader.claim_records(remit_jobs.remit_files(spark, small))
     log = str(tmp_path / "versions")
