@@ -291,7 +291,7 @@ def audit_envelopes(files: list[dict]) -> list[tuple]:
             continue
         segs = segments_of(f["content"])
         sts = [i for i, e in enumerate(segs) if e[0] == "ST"]
-        se_ok = bool(sts)
+        se_ok = bool(segs)  # of every ST; so also where there is none
         for k, s in enumerate(sts):
             nxt = sts[k + 1] if k + 1 < len(sts) else len(segs)
             se = next((i for i in range(s + 1, nxt) if segs[i][0] == "SE"), None)
