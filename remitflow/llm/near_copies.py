@@ -24,6 +24,9 @@ from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
 
+DRAWN_AT_ONCE = 1 << 15
+
+
 class Parameters(NamedTuple):
     shingle_words: int = 5
     similarity: float = 0.8
@@ -54,21 +57,25 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     owner, top = text[at], weight[at]
     total = np.bincount(text, weight, texts)
     out = np.full(texts * places, np.inf)
-    # All places are taken by this time but once in thousands of texts; those take another turn, from the start.
-    until = places / np.maximum(total, 1) * (np.log(places) + 8)
+    # By this time 95 % of texts have a point at every place; the others start again with twice the time.
+    until = places / np.maximum(total, 1) * (np.log(places) + 3)
     while len(owner):
         time, turn, left = np.zeros(len(owner)), 0, np.arange(len(owner))
         while len(left):
-            turn += 1
-            draw = mix(seed[left] + U64(turn * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-            time[left] -= np.log(((draw >> U64(11)).astype(float) + 0.5) / 2.0**53) / length[left]
-            alive = time[left] <= until[owner[left]]
-            left, draw = left[alive], mix(draw[alive])
-            below = low[left] + length[left] * ((draw >> U64(32)) / 2.0**32) < top[left]
+            # The fewer processes still run (those of short texts), the more points each draws at once.
+            steps = min(max(DRAWN_AT_ONCE // len(left), 1), 512)
+            draw = mix(seed[left, None] + np.arange(turn + 1, turn + steps + 1, dtype=U64) * U64(0x9E3779B97F4A7C15))
+            when = np.log(((draw >> U64(11)).astype(float) + 0.5) / 2.0**53) / -length[left, None]
+            when[:, 0] += time[left]
+            np.cumsum(when, axis=1, out=when)
+            alive = when <= until[owner[left], None]
+            point, draw = left[np.nonzero(alive)[0]], mix(draw[alive])
+            below = low[point] + length[point] * ((draw >> U64(32)) / 2.0**32) < top[point]
             place = ((draw & U64(0xFFFFFFFF)) * U64(places) >> U64(32)).astype(np.int64)
-            np.minimum.at(out, (owner[left] * places + place)[below], time[left][below])
-        open_ = np.isinf(out.reshape(texts, places)).any(1)
-        again = open_[owner]
+            np.minimum.at(out, (owner[point] * places + place)[below], when[alive][below])
+            time[left] = when[:, -1]
+            left, turn = left[alive[:, -1]], turn + steps
+        again = np.isinf(out.reshape(texts, places)).any(1)[owner]
         owner, seed, low, length, top = owner[again], seed[again], low[again], length[again], top[again]
         until = until * 2
     return out.reshape(texts, places)
