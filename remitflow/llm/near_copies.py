@@ -81,22 +81,52 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return out.reshape(texts, places)
 
 
-def _bands(docs: DataFrame, p: Parameters) -> DataFrame:
-    """doc_id and the hash of each of its bands; none for a text without words."""
+def _signed(docs: DataFrame, p: Parameters) -> DataFrame:
+    """doc_id, the hashes of its bands, and a sketch: one byte for each place. No row for a text without words."""
+    places = p.bands * p.band_places
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in word_slices(batch["text"]):
                 texts = len(words.first) - 1
-                found = signatures(*_bags(words, p.shingle_words), texts, p.bands * p.band_places)
+                found = signatures(*_bags(words, p.shingle_words), texts, places)
                 full = np.flatnonzero(np.isfinite(found[:, 0]))
-                bits = found[full].view(U64).reshape(len(full), p.bands, p.band_places)
+                # Single precision, as the last bits of a logarithm may differ between processors.
+                bits = found[full].astype(np.float32).view(np.uint32).astype(U64)
                 band = mix(np.tile(np.arange(p.bands, dtype=U64), (len(full), 1)))
                 for j in range(p.band_places):
-                    band = mix(band * U64(31) + bits[:, :, j])
-                ids = batch["doc_id"].slice(at, texts).take(pa.array(np.repeat(full, p.bands)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(band.ravel().view(np.int64))], ["doc_id", "band"])
+                    band = mix(band * U64(31) + bits.reshape(len(full), p.bands, p.band_places)[:, :, j])
+                sketch = mix(bits).astype(np.uint8)
+                ends = [pa.array(np.arange(len(full) + 1, dtype=np.int32) * n) for n in (p.bands, places)]
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"].slice(at, texts).take(pa.array(full)),
+                    pa.ListArray.from_arrays(ends[0], pa.array(band.ravel().view(np.int64))),
+                    pa.Array.from_buffers(pa.binary(), len(full), [None, ends[1].buffers()[1], pa.py_buffer(sketch.tobytes())]),
+                ], ["doc_id", "bands", "sketch"])
+
+    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, bands array<long>, sketch binary")
+
+
+def _promising(pairs: DataFrame, p: Parameters) -> DataFrame:
+    """The pairs (a, b, sketch_a, sketch_b) whose signatures do not rule out that they are similar enough, and the share of equal places.
+
+    The share of equal places scatters around the similarity. With 160 places, a
+    pair at 0.8 falls short by 0.2 in less than one of ten million cases.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, p.bands * p.band_places) for c in ("sketch_a", "sketch_b"))
+            agreed = (a == b).mean(1)
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(agreed)], ["a", "b", "agreed"]).filter(pa.array(agreed >= p.similarity - 0.2))
+
+    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compared, "a long, b long, agreed double")
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, band long")
+
+def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with ``column`` of both documents."""
+    for side in "ab":
+        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
 
 
 def _alike(pairs: DataFrame, p: Parameters) -> DataFrame:
@@ -121,6 +151,14 @@ def _alike(pairs: DataFrame, p: Parameters) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
 
 
+def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose documents are in different classes."""
+    pairs = pairs.select("a", "b")
+    for side in "ab":
+        pairs = pairs.join(classes.toDF(side, f"class_{side}"), side, "left")
+    return pairs.where("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b")
+
+
 def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataFrame:
     """The class of every document: doc_id, class_id, class_size and kept.
 
@@ -129,9 +167,12 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     of links. class_id is the class's smallest doc_id, and that document is kept.
 
     Members of a band are compared with two leaders of the band. Where a band
-    still holds several classes, four times as many other leaders are drawn,
-    until a turn finds no new link; so a band of n documents costs some n
-    comparisons, not n squared.
+    then still holds several classes, up to four of them are drawn, small ones
+    as likely as large ones, and a member of each is compared with all others.
+    That goes on with new draws until a turn finds no new link; so a band of n
+    documents costs some n comparisons a turn, not n squared. Signatures are
+    compared first. Of the pairs that they leave, each document's likeliest is
+    decided by the texts, then all those that still lie in different classes.
 
     A text of fewer than five words is one shingle. Null counts as empty; texts
     without words are alike only if equal. Rows with a null doc_id are a class
@@ -143,33 +184,38 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     identified = rows.where("doc_id IS NOT NULL")
     first = materialize(identified.groupBy("h", "digest").agg(F.min("doc_id").alias("first_id")), "distinct-texts")
     same = identified.join(first, ["h", "digest"]).select("doc_id", "first_id")
-    banded = _bands(docs.where("doc_id IS NOT NULL"), p).join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    banded = materialize(banded.distinct(), "bands")
+    signed = _signed(docs.where("doc_id IS NOT NULL"), p).join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    signed = materialize(signed, "signatures")
+    banded = signed.select("doc_id", F.explode("bands").alias("band")).distinct()
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     members = materialize(banded.join(shared, "band"), "shared-bands")
-    texts = materialize(docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidate-texts")
-    links, classes, turn, found = None, None, 0, 1
-    while found:
-        placed = members.withColumn("class", F.col("doc_id"))
-        if classes is not None:
-            placed = members.join(classes, members["doc_id"] == classes["node"], "left").select(
-                "doc_id", "band", F.coalesce("group", "doc_id").alias("class")
-            )
+    candidates = members.select("doc_id").distinct()
+    texts = materialize(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), "candidate-texts")
+    classes = groups(same.where("doc_id != first_id"))
+    turn, found = 0, 1
+    while found or turn < 2:
+        placed = members.join(classes, members["doc_id"] == classes["node"], "left").select(
+            "doc_id", "band", F.coalesce("group", "doc_id").alias("class")
+        )
         if turn:
-            placed = placed.join(placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most"), "band")
-        orders = [F.struct(F.xxhash64("doc_id", F.lit(turn), F.lit(i)), "doc_id", "class") for i in range(4**turn)]
-        leaders = placed.groupBy("band").agg(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)]).alias("leaders"))
+            mixed = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
+            placed = materialize(placed.join(mixed.select("band"), "band"), "mixed-bands")
+        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(2 if turn else 1)]
+        leaders = placed.groupBy("band").agg(F.array_distinct(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)])).alias("leaders"))
         pairs = placed.join(leaders, "band").select(
             "doc_id", "class", F.explode("leaders").alias("leader")
         ).where("class != leader.class").select(
             F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")
         ).distinct()
-        sides = [texts.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-        new = materialize(_alike(pairs.join(sides[0], "a").join(sides[1], "b"), p), "links")
-        found = new.count()
-        if found or links is None:
-            links = new if links is None else links.unionAll(new)
-            classes = groups(links.unionAll(same.where("doc_id != first_id").toDF("a", "b")))
+        near = materialize(_promising(_with_both(pairs, signed, "sketch"), p), "promising-pairs")
+        likeliest = near.groupBy("a").agg(F.max_by("b", F.struct("agreed", "b")).alias("b"))
+        found = 0
+        for chosen in (likeliest, near):
+            links = materialize(_alike(_with_both(_apart(chosen, classes).distinct(), texts, "text"), p), "links")
+            new = links.count()
+            if new:
+                classes = groups(classes.toDF("a", "b").unionAll(links))
+            found += new
         turn += 1
     classed = rows.select("doc_id").join(classes, rows["doc_id"] == classes["node"], "left")
     classed = classed.select("doc_id", F.coalesce("group", "doc_id").alias("class_id"))
