@@ -15,16 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm.graph import groups
-from remitflow.llm.words import U64, mix, shingles, word_slices
+from remitflow.llm.words import U64, mix, shingles, slices, word_slices
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
 
 DRAWN_AT_ONCE = 1 << 15
+MARK = U64((1 << 48) - 1)
 
 
 class Parameters(NamedTuple):
@@ -39,7 +41,7 @@ def _bags(words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hashes, first = shingles(words, k)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     keys, counts = np.unique(text.astype(U64) << U64(48) | hashes >> U64(16), return_counts=True)
-    return (keys >> U64(48)).astype(np.int64), keys & U64((1 << 48) - 1), counts
+    return (keys >> U64(48)).astype(np.int64), keys & MARK, counts
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, places: int) -> np.ndarray:
@@ -129,26 +131,41 @@ def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _marked(docs: DataFrame, p: Parameters) -> DataFrame:
+    """doc_id and its multiset as a set: a sorted 48-bit mark for each shingle's first, second, ... occurrence."""
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, words in word_slices(batch["text"]):
+                text, shingle, count = _bags(words, p.shingle_words)
+                turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                text = np.repeat(text, count)
+                marks = np.sort(text.astype(U64) << U64(48) | mix(np.repeat(shingle, count) + mix(turn.astype(U64))) >> U64(16))
+                texts = len(words.first) - 1
+                ends = np.searchsorted(text, np.arange(texts + 1)) * 8
+                found = pa.Array.from_buffers(pa.large_binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(marks & MARK)])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, texts), found.cast(pa.binary())], ["doc_id", "marks"])
+
+    return docs.select("doc_id", "text").mapInArrow(marked, "doc_id long, marks binary")
+
+
 def _alike(pairs: DataFrame, p: Parameters) -> DataFrame:
-    """The pairs (a, b, text_a, text_b) whose multisets of shingles are similar enough."""
+    """The pairs (a, b, marks_a, marks_b) whose multisets of shingles are similar enough."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                rows = batch.slice(start, 64)
-                bags = [[x for _, w in word_slices(rows[c]) for x in [_bags(w, p.shingle_words)]] for c in ("text_a", "text_b")]
-                starts = [[at for at, _ in word_slices(rows[c])] for c in ("text_a", "text_b")]
-                keys, counts = zip(*[
-                    (np.concatenate([(t + at).astype(U64) << U64(48) | s for at, (t, s, _) in zip(a, side, strict=True)]),
-                     np.concatenate([w for _, _, w in side]))
-                    for a, side in zip(starts, bags, strict=True)
-                ], strict=True)
-                _, in_a, in_b = np.intersect1d(*keys, assume_unique=True, return_indices=True)
-                pair = (keys[0][in_a] >> U64(48)).astype(np.int64)
-                shared = np.bincount(pair, np.minimum(counts[0][in_a], counts[1][in_b]), rows.num_rows)
-                total = sum(np.bincount((k >> U64(48)).astype(np.int64), c, rows.num_rows) for k, c in zip(keys, counts, strict=True))
-                yield rows.select(["a", "b"]).filter(pa.array(shared >= p.similarity * (total - shared)))
-
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compared, "a long, b long")
+            sides = [batch[c].cast(pa.large_binary()) for c in ("marks_a", "marks_b")]
+            sizes = sum(pa.compute.binary_length(side).to_numpy() for side in sides)
+            for start, end in slices(np.concatenate([[0], np.cumsum(sizes)])):
+                marks = []
+                for side in sides:
+                    part = side.slice(start, end - start)
+                    lengths = pa.compute.binary_length(part).to_numpy() // 8
+                    marks.append(np.frombuffer(b"".join(part.to_pylist()), U64) | np.repeat(np.arange(end - start, dtype=U64) << U64(48), lengths))
+                both = np.sort(np.concatenate(marks), kind="stable")
+                shared = np.bincount((both[1:][both[1:] == both[:-1]] >> U64(48)).astype(np.int64), minlength=end - start)
+                alike = shared >= p.similarity * (sizes[start:end] // 8 - shared)
+                yield batch.select(["a", "b"]).slice(start, end - start).filter(pa.array(alike))
+
+    return pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(compared, "a long, b long")
 
 
 def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -169,10 +186,11 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     Members of a band are compared with two leaders of the band. Where a band
     then still holds several classes, up to four of them are drawn, small ones
     as likely as large ones, and a member of each is compared with all others.
-    That goes on with new draws until a turn finds no new link; so a band of n
-    documents costs some n comparisons a turn, not n squared. Signatures are
-    compared first. Of the pairs that they leave, each document's likeliest is
-    decided by the texts, then all those that still lie in different classes.
+    That goes on with new draws, four more each turn, until a turn finds no new
+    link; so a band of n documents costs some n comparisons for each draw, not n
+    squared, and no pair is compared twice. Signatures are compared first, then the shingles of the pairs that
+    they leave. In the first turn, each document's likeliest pair goes first, as
+    it often puts the documents of the others into one class.
 
     A text of fewer than five words is one shingle. Null counts as empty; texts
     without words are alike only if equal. Rows with a null doc_id are a class
@@ -190,9 +208,9 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     shared = banded.groupBy("band").count().where("count > 1").select("band")
     members = materialize(banded.join(shared, "band"), "shared-bands")
     candidates = members.select("doc_id").distinct()
-    texts = materialize(docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi"), "candidate-texts")
+    marks = materialize(_marked(docs.join(candidates, "doc_id", "left_semi"), p), "shingle-marks")
     classes = groups(same.where("doc_id != first_id"))
-    turn, found = 0, 1
+    turn, found, tried = 0, 1, None
     while found or turn < 2:
         placed = members.join(classes, members["doc_id"] == classes["node"], "left").select(
             "doc_id", "band", F.coalesce("group", "doc_id").alias("class")
@@ -200,18 +218,20 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
         if turn:
             mixed = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
             placed = materialize(placed.join(mixed.select("band"), "band"), "mixed-bands")
-        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(2 if turn else 1)]
+        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(max(2 * turn, 1))]
         leaders = placed.groupBy("band").agg(F.array_distinct(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)])).alias("leaders"))
         pairs = placed.join(leaders, "band").select(
             "doc_id", "class", F.explode("leaders").alias("leader")
         ).where("class != leader.class").select(
             F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")
         ).distinct()
+        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs")
+        tried = tried.unionAll(pairs) if tried is not None else pairs
         near = materialize(_promising(_with_both(pairs, signed, "sketch"), p), "promising-pairs")
         likeliest = near.groupBy("a").agg(F.max_by("b", F.struct("agreed", "b")).alias("b"))
         found = 0
-        for chosen in (likeliest, near):
-            links = materialize(_alike(_with_both(_apart(chosen, classes).distinct(), texts, "text"), p), "links")
+        for chosen in (near,) if turn else (likeliest, near):
+            links = materialize(_alike(_with_both(_apart(chosen, classes).distinct(), marks, "marks"), p), "links")
             new = links.count()
             if new:
                 classes = groups(classes.toDF("a", "b").unionAll(links))
