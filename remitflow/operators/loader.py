@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from remitflow.functions.values import amount, is_plain_decimal
 from remitflow.operators.ranking import rank_rows
 from remitflow.operators.segments import (
-    count_where, el, first_where, index_where, is_qualified, is_tag, last_where, scan, split_before,
+    count_where, el, first_where, index_where, is_qualified, is_tag, last_where, once, scan, split_before,
     split_segments, tag, until_first, with_text,
 )
 from remitflow.sources.tables import CLAIM_COLUMNS
@@ -30,7 +30,7 @@ PARSED_COLUMNS = ["file_id", "claim_seq", *CLAIM_COLUMNS, "balance_ok"]
 CLAIM_COLUMNS_FOR_VERSIONS = ["file_id", "claim_seq", "load_run", "modified_at", "path", *CLAIM_COLUMNS]
 
 
-LOADER_CLAIM_TYPE = "struct<segs:array<array<string>>,payer:string,txn_seq:int,production_date:string>"
+SPAN_TYPE = "struct<start:int,payer:string,n_st:int,production_date:string>"
 
 
 def loader_claims(text: Column) -> Column:
@@ -39,41 +39,50 @@ def loader_claims(text: Column) -> Column:
     Each claim carries the payer in effect (element 2 of the last N1*PR with
     an element 2 anywhere before its CLP), its transaction (ST segments before
     it, minus one) and that transaction's production date (DTM*405 of its
-    header). These are carried forward over the file's claims by a fold.
+    header). Only the few places where one of these changes are folded; the
+    claims between two such places are cut out as one span, so the time grows
+    with the file and not with the square of its claims.
     """
-    pieces = F.transform(split_before(text, ["CLP"]), split_segments)
-    zero = F.struct(
-        F.lit(None).cast("string").alias("payer"),
-        F.lit(0).alias("n_st"),
-        F.lit(None).cast("string").alias("production_date"),
-    )
-
-    def step(s: Column, segs: Column) -> Column:
+    def change(segs: Column, i: Column) -> Column:
         payer = el(last_where(segs, lambda e: is_qualified("N1", "PR")(e) & (F.size(e) > 2)), 2)
-        n_st = count_where(segs, is_tag("ST"))
         last_st = F.try_element_at(index_where(segs, is_tag("ST")), F.lit(-1))
         header = until_first(
             F.slice(segs, last_st + 1, F.size(segs)), lambda e: tag(e).isin("CLP", "SE")
         )
-        production = el(first_where(header, is_qualified("DTM", "405")), 2)
         return F.struct(
-            F.coalesce(payer, s["payer"]).alias("payer"),
-            (s["n_st"] + n_st).alias("n_st"),
-            F.when(n_st > 0, production).otherwise(s["production_date"]).alias("production_date"),
+            (i + 1).alias("start"),
+            payer.alias("payer"),
+            count_where(segs, is_tag("ST")).alias("n_st"),
+            el(first_where(header, is_qualified("DTM", "405")), 2).alias("production_date"),
         )
 
-    def emit(s: Column, segs: Column) -> Column:
-        claim = F.struct(
-            segs.alias("segs"),
-            s["payer"].alias("payer"),
-            F.when(s["n_st"] > 0, s["n_st"] - 1).cast("int").alias("txn_seq"),
-            s["production_date"].alias("production_date"),
-        )
-        return F.when(tag(F.get(segs, 0)) == "CLP", F.array(claim)).otherwise(
-            F.array().cast(f"array<{LOADER_CLAIM_TYPE}>")
+    def after(s: Column, x: Column) -> Column:
+        return F.struct(
+            x["start"].alias("start"),
+            F.coalesce(x["payer"], s["payer"]).alias("payer"),
+            (s["n_st"] + x["n_st"]).alias("n_st"),
+            F.when(x["n_st"] > 0, x["production_date"]).otherwise(s["production_date"]).alias("production_date"),
         )
 
-    return scan(pieces, zero, step, emit, LOADER_CLAIM_TYPE)
+    def claims(pieces: Column) -> Column:
+        start = F.struct(
+            F.lit(0).alias("start"), F.lit(None).cast("string").alias("payer"),
+            F.lit(0).alias("n_st"), F.lit(None).cast("string").alias("production_date"),
+        )
+        changes = F.filter(F.transform(pieces, change), lambda c: c["payer"].isNotNull() | (c["n_st"] > 0))
+        spans = F.concat(F.array(start), scan(changes, start, after, lambda s, x: F.array(after(s, x)), SPAN_TYPE))
+        return once(spans, lambda spans: F.flatten(F.transform(spans, lambda s, j: F.transform(
+            F.slice(pieces, s["start"] + 1, F.coalesce(F.get(spans, j + 1)["start"], F.size(pieces)) - s["start"]),
+            lambda segs: F.struct(
+                segs.alias("segs"),
+                s["payer"].alias("payer"),
+                F.when(s["n_st"] > 0, s["n_st"] - 1).cast("int").alias("txn_seq"),
+                s["production_date"].alias("production_date"),
+            ),
+        ))))
+
+    found = once(F.transform(split_before(text, ["CLP"]), split_segments), claims)
+    return F.filter(found, lambda c: tag(F.get(c["segs"], 0)) == "CLP")
 
 
 def claim_records(files: DataFrame) -> DataFrame:

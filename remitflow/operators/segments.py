@@ -116,6 +116,11 @@ def until_first(arr: Column, pred: Pred) -> Column:
     return F.slice(arr, 1, stop)
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with value computed once, however often body's lambdas use it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def scan(arr: Column, zero: Column, step, emit, out_type: str) -> Column:
     """Left fold over arr that emits elements along the way.
 
