@@ -184,9 +184,9 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     of links. class_id is the class's smallest doc_id, and that document is kept.
 
     Members of a band are compared with two leaders of the band. Where a band
-    then still holds several classes, up to four of them are drawn, small ones
+    then still holds several classes, up to eight of them are drawn, small ones
     as likely as large ones, and a member of each is compared with all others.
-    That goes on with new draws, four more each turn, until a turn finds no new
+    That goes on with new draws, eight more each turn, until a turn finds no new
     link; so a band of n documents costs some n comparisons for each draw, not n
     squared, and no pair is compared twice. Signatures are compared first, then the shingles of the pairs that
     they leave. In the first turn, each document's likeliest pair goes first, as
@@ -218,7 +218,7 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
         if turn:
             mixed = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
             placed = materialize(placed.join(mixed.select("band"), "band"), "mixed-bands")
-        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(max(2 * turn, 1))]
+        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(max(4 * turn, 1))]
         leaders = placed.groupBy("band").agg(F.array_distinct(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)])).alias("leaders"))
         pairs = placed.join(leaders, "band").select(
             "doc_id", "class", F.explode("leaders").alias("leader")
