@@ -3,7 +3,8 @@
 Benchmark items are cut into passages and weighted by TF-IDF, with document
 counts from the whole corpus. A randomised SVD gives the space in which the
 passages lie. Every document is read in overlapping windows; a window near a
-passage in that space is a candidate. The longest common subsequence of words,
+passage in that space is a candidate. Passages with few telling words are
+searched by all their words instead. The longest common subsequence of words,
 and a check that the passage's end (the answer) is there, decide.
 """
 
@@ -23,7 +24,9 @@ from remitflow.sources.tables import read_table
 PASSAGE_WORDS = 48  # at most; a subsequence of it fits a 64-bit number
 WINDOW, STRIDE = 64, 32
 ANSWER_WORDS = 6
-RARE_SHARE = 0.1  # a word is telling if fewer of all documents hold it
+RARE_SHARE = 0.1  # a word is telling if fewer of all documents hold it outside copied runs
+COPIED_RUN = 3  # words in a row that a passage has too
+FEW_TELLING = 12  # a passage with fewer telling words is also searched by all its words
 RANK = 256
 _FOUND = "item_id long, cosine double, common double, answer_found boolean"
 #: Passages searched in one reading of the corpus; a larger benchmark takes several.
@@ -52,14 +55,28 @@ def _common(passages: np.ndarray, windows: np.ndarray) -> np.ndarray:
     Bit-parallel: one 64-bit number per pair holds a row of the usual table.
     """
     row = np.full(len(passages), ~U64(0))
-    bits = U64(1) << np.arange(passages.shape[1], dtype=U64)
-    for word in windows.T:
-        match = ((passages == word[:, None]) & (word != 0)[:, None]) @ bits
-        both = row & match
+    bits = np.zeros((len(passages), 8), np.uint8)
+    used = bits[:, : -(-passages.shape[1] // 8)]
+    for word in np.where(windows == 0, ~U64(0), windows).T:
+        used[:] = np.packbits(passages == word[:, None], axis=1, bitorder="little")
+        both = row & bits.view("<u8")[:, 0]
         row = (row + both) | (row - both)
     return np.bitwise_count(~row).astype(np.int64)
 
 
+def _runs(at: np.ndarray, known: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First place and number of every COPIED_RUN known words in a row of one text; ``at`` numbers the words below ``size``."""
+    n = max(len(at) - COPIED_RUN + 1, 0)
+    whole = text[:n] == text[len(at) - n :]
+    for i in range(COPIED_RUN):
+        whole &= known[i : i + n]
+    first = np.flatnonzero(whole)
+    run = np.zeros(len(first), np.int64)
+    for i in range(COPIED_RUN):
+        run = run * size + at[first + i]
+    return first, run
+
+
 class Index:
     """The latent space of some passages, and each passage's place in it."""
 
@@ -72,7 +89,7 @@ class Index:
         self.sizes = (self.words != 0).sum(1)
         words = np.unique(self.words[self.words != 0])
         known = np.array([counts.get(int(w), 0) for w in words.view(np.int64)])
-        # Only telling words take part in the search; common ones line up in any two texts.
+        # Only telling words take part in the latent search; common ones line up in any two texts.
         telling = known <= max(RARE_SHARE * n_docs, 2)
         self.vocabulary, known = words[telling], known[telling]
         self.idf = np.log((n_docs + 1) / (known + 1)) + 0.01
@@ -80,6 +97,21 @@ class Index:
         # A bitmap of hash beginnings rules out most words of the corpus at once.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.vocabulary >> U64(44)).astype(np.int64)] = True
+        n_telling = (self.telling != 0).sum(1)
+        short = self.sizes < limits.least_words
+        # Few common words in order are in any text; a short passage of such words must stand together.
+        self.together = short & (n_telling == 0)
+        self.few = np.flatnonzero(n_telling < FEW_TELLING)
+        wanted, sizes = self.words[self.few], self.sizes[self.few]
+        self.all_words = np.unique(wanted[wanted != 0])
+        row, column = np.nonzero(wanted)
+        self.holds, self.ends = np.zeros((2, len(self.all_words), len(self.few)), np.float32)
+        word = np.searchsorted(self.all_words, wanted[row, column])
+        np.add.at(self.holds, (word, row), 1)
+        last = column >= sizes[row] - ANSWER_WORDS
+        np.add.at(self.ends, (word[last], row[last]), 1)
+        self.least_copied = np.where(short[self.few], 1.0, limits.copied) * sizes - 1e-3
+        self.least_paraphrased = np.where(short[self.few], 1.0, limits.paraphrased) * sizes - 1e-3
 
     def matrix(self, rows: slice) -> np.ndarray:
         """TF-IDF rows of some passages."""
@@ -112,9 +144,50 @@ class Index:
 
     def search(self, words: Words) -> list[tuple[np.ndarray, ...]]:
         """Text, passage, cosine, share of common words and answer check of each leak in some texts."""
+        counts = np.diff(words.first)
+        windows = np.maximum(-(-(counts - WINDOW) // STRIDE), 0) + (counts > 0)
+        text = np.repeat(np.arange(len(counts)), windows)
+        start = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
+        out = self._search_latent(words, text, start) if len(self.vocabulary) else []
+        return out + self._search_all_words(words, text, start) if len(self.few) else out
+
+    def _search_all_words(self, words: Words, text: np.ndarray, start: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Leaks of the passages with few telling words.
+
+        Every window that has enough of a passage's words, in whatever order, is
+        compared, so none is missed. The cosine is that of the words' counts.
+        """
+        hashes = words.hashes
+        at = np.minimum(np.searchsorted(self.all_words, hashes), len(self.all_words) - 1)
+        near = np.flatnonzero(self.all_words[at] == hashes)
+        at = at[near]
+        low = np.searchsorted(near, np.maximum(start - STRIDE, words.first[text]))
+        high = np.searchsorted(near, np.minimum(start + WINDOW + STRIDE, words.first[text + 1]))
+        full = high > low
+        text, start, low, high = text[full], start[full], low[full], high[full]
+        lengths = np.linalg.norm(self.holds, axis=0)
+        out = []
+        for a in range(0, len(text), 512):
+            t, s, begin, n = text[a : a + 512], start[a : a + 512], low[a : a + 512], (high - low)[a : a + 512]
+            inner = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+            there = np.zeros((len(t), len(self.all_words)), np.float32)
+            there[np.repeat(np.arange(len(t)), n), at[inner]] = 1
+            shared = there @ self.holds
+            row, few = np.nonzero(shared >= self.least_paraphrased)
+            enough = shared[row, few] >= self.least_copied[few]
+            if not enough.all():
+                ends = np.minimum(self.sizes[self.few], ANSWER_WORDS) - 1
+                enough |= (there @ self.ends)[row, few] >= ends[few]
+            row, few = row[enough], few[enough]
+            if len(row):
+                cosine = shared[row, few] / (np.sqrt(there.sum(1))[row] * lengths[few])
+                passage = self.few[few]
+                out.append((t[row], passage, cosine, *self._verified(hashes, words.first, t[row], s[row], passage)))
+        return out
+
+    def _search_latent(self, words: Words, text: np.ndarray, start: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """Leaks whose telling words lie near a passage in the latent space."""
         hashes = words.hashes
-        if not len(self.vocabulary):
-            return []
         near = np.flatnonzero(self.maybe[(hashes >> U64(44)).astype(np.int64)])
         at = np.minimum(np.searchsorted(self.vocabulary, hashes[near]), len(self.vocabulary) - 1)
         hit = self.vocabulary[at] == hashes[near]
@@ -122,10 +195,6 @@ class Index:
         mass = np.zeros(len(hashes) + 1)
         mass[near + 1] = self.idf[at] ** 2
         mass = np.cumsum(mass)
-        counts = np.diff(words.first)
-        windows = np.maximum(-(-(counts - WINDOW) // STRIDE), 0) + (counts > 0)
-        text = np.repeat(np.arange(len(counts)), windows)
-        start = words.first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)) * STRIDE
         end = np.minimum(start + WINDOW, words.first[text + 1])
         # A window that lacks even half of the lightest passage's weight holds none of them.
         heavy = mass[end] - mass[start] >= max(0.25 * self.norms[self.norms > 0].min() ** 2, 1e-6)
@@ -151,15 +220,22 @@ class Index:
         inside = (places >= first[text][:, None]) & (places < first[text + 1][:, None])
         around = np.where(inside, hashes[np.clip(places, 0, len(hashes) - 1)], U64(0))
         wanted, sizes = self.words[passage], self.sizes[passage]
-        tail = np.where(np.arange(PASSAGE_WORDS) >= (sizes - ANSWER_WORDS)[:, None], wanted, U64(0))
-        ends = np.minimum(sizes, ANSWER_WORDS)
+        common, answer = _common(wanted, around) / sizes, np.zeros(len(text), bool)
+        # Most candidates have too few words in order, whatever else they have.
+        likely = np.flatnonzero(common >= self.limits.paraphrased)
+        passage, around, wanted, sizes = passage[likely], around[likely], wanted[likely], sizes[likely]
+        together = self.together[passage]
+        ends = np.where(together, sizes, np.minimum(sizes, ANSWER_WORDS))
+        tail = np.where(np.arange(PASSAGE_WORDS) >= (sizes - ends)[:, None], wanted, U64(0))
         # The answer's words must stand together, not anywhere in the window.
-        answer = np.zeros(len(text), bool)
+        ended = np.zeros(len(likely), bool)
         for a in range(0, around.shape[1] - ANSWER_WORDS, 4):
-            answer |= _common(tail, around[:, a : a + ANSWER_WORDS + 4]) >= ends - 1
+            ended |= _common(tail, around[:, a : a + ANSWER_WORDS + 4]) >= ends - ~together
         telling = self.telling[passage]
         share = _common(telling, around) / np.maximum((telling != 0).sum(1), 1)
-        return np.minimum(_common(wanted, around) / sizes, np.where((telling != 0).any(1), share, 1.0)), answer
+        share = np.minimum(common[likely], np.where((telling != 0).any(1), share, 1.0))
+        common[likely], answer[likely] = np.where(together & ~ended, 0.0, share), ended
+        return common, answer
 
 
 def _passages(benchmark: DataFrame) -> list[tuple[int, np.ndarray]]:
@@ -178,10 +254,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     in order) and answer_found, one row per document and item, with the best
     passage. Words are compared in lower case without punctuation.
 
-    A word held by more than RARE_SHARE of the documents tells nothing; a
-    passage of such words alone is not searched. Null and empty texts hold and
-    leak nothing; neither do items with a null id. Repeated documents or items are reported once. Other columns are
-    ignored. An empty table on either side gives an empty result.
+    A word held by more than RARE_SHARE of the documents tells little. Runs of
+    words copied from a passage do not count for that, so a passage that leaked
+    into many documents keeps its telling words. A short passage of common words
+    alone is a leak where its words stand together. Null and empty texts hold
+    and leak nothing; neither do items with a null id. Repeated documents or
+    items are reported once. Other columns are ignored. An empty table on either
+    side gives an empty result.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -190,23 +269,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits())
     found = spark.createDataFrame([], f"doc_id {kind}, {_FOUND}")
     for begin in range(0, len(passages), PASSAGES_AT_ONCE):
         part = passages[begin : begin + PASSAGES_AT_ONCE]
-        vocabulary = np.unique(np.concatenate([w for _, w in part]))
+        joined = np.concatenate([w for _, w in part])
+        vocabulary, at = np.unique(joined, return_inverse=True)
+        owner = np.repeat(np.arange(len(part)), [len(w) for _, w in part])
+        copied = np.unique(np.append(_runs(at, np.ones(len(at), bool), owner, len(vocabulary))[1], -1))
 
-        def count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray = vocabulary) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray = vocabulary, copied: np.ndarray = copied) -> Iterator[pa.RecordBatch]:
             total = np.zeros(len(vocabulary), np.int64)
             for batch in batches:
                 for _, words in _plain_words(batch["text"]):
                     at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
                     hit = vocabulary[at] == words.hashes
-                    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))[hit]
-                    total += np.bincount(np.unique(text * len(vocabulary) + at[hit]) % len(vocabulary), minlength=len(vocabulary))
+                    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+                    first, run = _runs(at, hit, text, len(vocabulary))
+                    first = first[copied[np.searchsorted(copied, run, "right") - 1] == run]
+                    for i in range(COPIED_RUN):
+                        hit[first + i] = False
+                    total += np.bincount(np.unique(text[hit] * len(vocabulary) + at[hit]) % len(vocabulary), minlength=len(vocabulary))
             yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), pa.array(total)], ["word", "n"])
 
         sums = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n"))
         index = Index(part, n_docs, dict(tuple(r) for r in sums.collect()), limits)
-        if not len(index.vocabulary):
-            continue
-        index.reduce(spark)
+        if len(index.vocabulary):
+            index.reduce(spark)
         shared = spark.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -46,3 +46,27 @@ def test_finds_planted_passages_and_leaves_others(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == planted
     assert find_leaks(docs.where("false"), benchmark).count() == 0
     assert find_leaks(docs, benchmark.where("false")).count() == 0
+
+
+def test_finds_passages_that_many_documents_hold(spark):
+    """Made-up passages: one in a third of the documents, whole or with words changed, and two of common words only."""
+    rng = random.Random(3)
+    common = [f"c{i}" for i in range(12)]
+    word = lambda: rng.choice([rng.choice(common), f"w{rng.randint(0, 5000)}", f"w{rng.randint(0, 5000)}"])
+    hot, usual, short = [f"w{rng.randint(0, 5000)}" for _ in range(40)], rng.choices(common, k=45), ["c1", "c1", "c2", "c2", "c1"]
+    for n in (9, 300):
+        rows, planted = [], set()
+        for d in range(n):
+            text = [word() for _ in range(rng.randint(100, 300))]
+            for item, words, turn in ((0, hot, 0), (1, usual, 1), (2, short, 2)):
+                if d % 3 == turn:
+                    leak = list(words)
+                    if item == 0 and d % 2:
+                        leak[4:30:5] = ["changed"] * 6
+                    at = rng.randint(0, len(text))
+                    text[at:at] = leak
+                    planted.add((d, item))
+            rows.append((d, " ".join(text)))
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate((hot, usual, short))], "item_id long, text string")
+        assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == planted
