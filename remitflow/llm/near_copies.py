@@ -26,6 +26,7 @@ from remitflow.sources.tables import read_table
 
 
 DRAWN_AT_ONCE = 1 << 15
+SMALL_BAND = 50  # documents; all pairs of such a band are compared
 MARK = U64((1 << 48) - 1)
 
 
@@ -176,6 +177,46 @@ def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.where("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b")
 
 
+def _sharing_rare(docs: DataFrame, marks: DataFrame, p: Parameters) -> DataFrame:
+    """The pairs (a, b) of documents (doc_id, class) in different classes that could be similar enough by their rarest marks.
+
+    With all marks in one order, rare ones first, two similar sets share a mark
+    near the beginning of both: of n marks, similar sets have at least
+    similarity * n in common, and the smaller set 2 * similarity / (1 + similarity) * n.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pa.compute.binary_length(batch["marks"]).to_numpy().astype(np.int64) // 8
+            for start, end in slices(np.concatenate([[0], np.cumsum(sizes * 8)])):
+                part, n = batch.slice(start, end - start), sizes[start:end]
+                at = pa.array(np.repeat(np.arange(end - start), n))
+                found = np.frombuffer(b"".join(part["marks"].to_pylist()), np.int64)
+                yield pa.RecordBatch.from_arrays([part["doc_id"].take(at), part["text"].take(at), pa.array(np.repeat(n, n)), pa.array(found)], ["doc_id", "text", "n", "mark"])
+
+    # Rows with the same doc_id may have different texts.
+    held = marks.join(docs, "doc_id", "left_semi").select("doc_id", F.xxhash64("marks").alias("text"), "marks")
+    held = materialize(held.mapInArrow(listed, "doc_id long, text long, n long, mark long"), "marks-of-mixed")
+    holders = held.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    ranked = held.join(holders, "mark", "left").groupBy("doc_id", "text", "n").agg(
+        F.sort_array(F.collect_set(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "mark"))).alias("marks")
+    )
+    first = lambda share: (F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1).cast("int")
+    rare = ranked.select("doc_id", "n", first(2 * p.similarity / (1 + p.similarity)).alias("least"), F.posexplode(F.slice("marks", F.lit(1), first(p.similarity))))
+    rare = materialize(rare.where("col.holders > 1").select("doc_id", "n", F.expr("pos < least").alias("early"), "col.mark").join(docs, "doc_id"), "rare-marks")
+    small, large = rare.where("early").alias("s"), rare.alias("l")
+    fits = F.expr("s.mark = l.mark AND s.class != l.class AND s.n <= l.n") & (F.col("s.n") >= F.col("l.n") * p.similarity - 1e-6)
+    return small.join(large, fits).select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b"))
+
+
+def _left_over(placed: DataFrame, marks: DataFrame, p: Parameters) -> DataFrame:
+    """The pairs (a, b) in different classes of the bands (doc_id, band, class) that are not ruled out."""
+    sizes = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
+    small = placed.join(sizes.where(F.col("size") <= SMALL_BAND).select("band"), "band")
+    pairs = small.alias("a").join(small.alias("b"), F.expr("a.band = b.band AND a.doc_id < b.doc_id AND a.class != b.class"))
+    large = placed.join(sizes.where(F.col("size") > SMALL_BAND).select("band"), "band").select("doc_id", "class").distinct()
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).unionAll(_sharing_rare(materialize(large, "mixed"), marks, p)).distinct()
+
+
 def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataFrame:
     """The class of every document: doc_id, class_id, class_size and kept.
 
@@ -188,8 +229,11 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     as likely as large ones, and a member of each is compared with all others.
     That goes on with new draws, eight more each turn, until a turn finds no new
     link; so a band of n documents costs some n comparisons for each draw, not n
-    squared, and no pair is compared twice. Signatures are compared first, then the shingles of the pairs that
-    they leave. In the first turn, each document's likeliest pair goes first, as
+    squared, and no pair is compared twice. What is then still in different
+    classes is compared in full: all pairs of small bands, and in large ones all
+    pairs that share one of their rarest shingles, as similar ones must.
+    Signatures are compared first, then the shingles of the pairs that they
+    leave. In the first turn, each document's likeliest pair goes first, as
     it often puts the documents of the others into one class.
 
     A text of fewer than five words is one shingle. Null counts as empty; texts
@@ -237,6 +281,12 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
                 classes = groups(classes.toDF("a", "b").unionAll(links))
             found += new
         turn += 1
+    # The last turn found no link, so its bands and classes still hold.
+    pairs = materialize(_left_over(placed, marks, p).join(tried, ["a", "b"], "left_anti"), "pairs")
+    near = materialize(_promising(_with_both(pairs, signed, "sketch"), p), "promising-pairs")
+    links = materialize(_alike(_with_both(near.select("a", "b"), marks, "marks"), p), "links")
+    if not links.isEmpty():
+        classes = groups(classes.toDF("a", "b").unionAll(links))
     classed = rows.select("doc_id").join(classes, rows["doc_id"] == classes["node"], "left")
     classed = classed.select("doc_id", F.coalesce("group", "doc_id").alias("class_id"))
     sizes = classed.where("class_id IS NOT NULL").groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))

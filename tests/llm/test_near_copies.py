@@ -53,6 +53,21 @@ def test_classes_equal_comparing_all_pairs(spark):
     assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_finds_all_pairs_among_texts_of_one_template(spark):
+    """Made-up texts from one template, 78 % alike; some have a partner that is 82 % alike."""
+    template = [f"t{i}" for i in range(183)]
+    rows, want = [], {}
+    for d in range(900):
+        own = [f"d{d}-{i}" for i in range(21)]
+        rows.append((d, " ".join(template[:90] + own + template[90:])))
+        want[d] = d
+        if d % 15 == 0:
+            rows.append((d + 1000, " ".join(template[:90] + own[:5] + [f"e{d}-{i}" for i in range(16)] + template[90:])))
+            want[d + 1000] = d
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == want
+
+
 def test_agreement_of_signatures_is_the_weighted_similarity():
     rng = np.random.default_rng(1)
     weights = rng.integers(1, 9, (2, 400))
