@@ -7,6 +7,7 @@ which word is missing, so that lines that join are one edit apart, not two.
 
 Most lines have no partner. Two lines one edit apart agree in their first or
 last half, so only lines that share a half with another line emit variants.
+Short lines emit their whole hash only: they match when they are equal.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from remitflow.llm import blocks
 from remitflow.llm.words import U64, hash_words, join_spans, mix, polynomial, slices, text_bytes
 from remitflow.sources.tables import read_table
 
-LEAST_WORDS = 5  # a shorter line always stays
+LEAST_WORDS = 5  # a shorter line goes only if it equals an earlier one
 HALVES, VARIANTS = 0, 1
 #: A line itself; the same line with a word left out; a line with one place open to any word.
 WHOLE, SHORTENED, OPEN = 0, 1, 2
@@ -62,9 +63,9 @@ class _Lines:
     def span(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (self.sums[b] - self.sums[a]) * self.inverses[a]
 
-    def originals(self, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lines long enough to compare that come first in this block among equal ones, and later copies."""
-        compared = np.flatnonzero(self.counts >= least)
+    def originals(self) -> tuple[np.ndarray, np.ndarray]:
+        """Lines with words that come first in this block among equal ones, and later copies."""
+        compared = np.flatnonzero(self.counts)
         _, at = np.unique(self.span(self.begin[compared], self.begin[compared + 1]), return_index=True)
         first = np.zeros(len(compared), bool)
         first[at] = True
@@ -80,7 +81,7 @@ class _Lines:
                 keys.append(mix(h + mix((shorter * 2 + side).astype(U64))))
         return np.concatenate(keys), np.tile(self.span(a, b), 4)
 
-    def variants(self, originals: np.ndarray, paired: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def variants(self, originals: np.ndarray, paired: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Key, line and role of every original and of the deletion neighbourhood of the paired ones."""
         n = self.counts[paired]
         line = np.repeat(paired, n)
@@ -89,6 +90,8 @@ class _Lines:
         short = self.span(a, a + out) + (self.sums[b] - self.sums[a + out + 1]) * self.inverses[a + 1]
         whole = self.span(self.begin[originals], self.begin[originals + 1])
         gap = mix((out + 1).astype(U64) << U64(32) | self.counts[line].astype(U64))
+        # Short lines have keys of their own, which no line with a word left out can meet.
+        whole = np.where(self.counts[originals] < least, mix(~whole), whole)
         keys = [mix(whole), mix(short), mix(short + gap)]
         roles = np.repeat([WHOLE, SHORTENED, OPEN], [len(k) for k in keys])
         return np.concatenate(keys), np.concatenate([originals, line, line]), roles
@@ -117,8 +120,9 @@ def remove_copied_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
 
     Lines end at a line feed. A line goes if a line before it, in a document
     with a smaller id or earlier in the same one, has the same words or all
-    but one edit of them (a word put in, left out or replaced). All lines are
-    judged on the text as given. Lines of fewer than ``least_words`` words stay.
+    but one edit of them (a word put in, left out or replaced). Lines of fewer
+    than ``least_words`` words must have the same words; lines without words
+    stay, as they part paragraphs. All lines are judged on the text as given.
     Returns doc_id, n_lines, n_removed and kept_text.
 
     A null text counts as empty and has one empty line. Documents with a null
@@ -128,10 +132,11 @@ def remove_copied_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     blocked, shards = blocks.in_blocks(docs)
 
     def half_keys(lines: _Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        originals, _ = lines.originals(least_words)
-        keys, hashes = lines.halves(originals)
+        originals, _ = lines.originals()
+        long = originals[lines.counts[originals] >= least_words]
+        keys, hashes = lines.halves(long)
         order = np.argsort(keys, kind="stable")
-        return originals, keys[order], hashes[order], order
+        return long, keys[order], hashes[order], order
 
     def ask_halves(key: tuple, table: pa.Table) -> pa.Table:
         _, keys, hashes, _ = half_keys(_Lines(blocks.ordered(table)))
@@ -140,10 +145,10 @@ def remove_copied_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
         return blocks.requests(key[0].as_py(), [(HALVES, keys, notes)], shards)
 
     def variants(lines: _Lines, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        originals, _, _, order = half_keys(lines)
+        long, _, _, order = half_keys(lines)
         shared = np.zeros(len(order), bool)
         shared[order] = blocks.answers(replies, HALVES, bool)
-        keys, line, role = lines.variants(originals, originals[shared.reshape(4, -1).any(0)])
+        keys, line, role = lines.variants(lines.originals()[0], long[shared.reshape(4, -1).any(0)], least_words)
         order = np.argsort(keys, kind="stable")
         return keys[order], line[order], role[order]
 
@@ -159,7 +164,7 @@ def remove_copied_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
         lines = _Lines(table)
         _, line, _ = variants(lines, replies)
         removed = np.zeros(len(lines.starts), bool)
-        removed[lines.originals(least_words)[1]] = True
+        removed[lines.originals()[1]] = True
         removed[line[blocks.answers(replies, VARIANTS, bool)]] = True
         gone = np.concatenate([[0], np.cumsum(removed)])[lines.first]
         return pa.table({

@@ -26,10 +26,9 @@ def plain(rows, least):
         kept = []
         for line in lines:
             w = words(line)
-            if len(w) < least or not any(one_edit(w, s) for s in seen):
+            if not w or not (w in seen or len(w) >= least and any(one_edit(w, s) for s in seen if len(s) >= least)):
                 kept.append(line)
-            if len(w) >= least:
-                seen.append(w)
+            seen.append(w)
         out[doc_id] = (len(lines), len(lines) - len(kept), "\n".join(kept))
     return out
 
@@ -55,3 +54,9 @@ def test_equals_comparing_all_lines(spark, monkeypatch):
         got = {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in remove_copied_lines(docs, least).collect()}
         assert got == plain(rows, least)
     assert remove_copied_lines(docs.where("false")).count() == 0
+
+
+def test_removes_short_lines_only_if_equal(spark):
+    texts = ["Read more\n\n今日は良い天気です", "read more\nRead  more\n\n今日は良い天気です\nRead", "a b c d e\na b c d"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.kept_text for r in remove_copied_lines(docs).collect()} == {0: texts[0], 1: "read more\n\nRead", 2: texts[2]}
