@@ -289,7 +289,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, n: int = NEIGHBOURS)
         return good.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     posted = _posted(good, queries, search)
     shards = int(search.counts.sum() // search.width + 1) * search.groups
-    sorted_shards = posted.repartition(shards, "part").sortWithinPartitions("part", "asks")
+    sorted_shards = posted.repartitionById(shards, F.col("part").cast("int")).sortWithinPartitions("part", "asks")
     found = sorted_shards.mapInArrow(_searched(n, len(search.pivots), search.radius), _FOUND)
     return _best(found, n).select("query_id", "rank", "vec_id", "score")
 
