@@ -42,12 +42,12 @@ def _eq(a: Column, b: Column) -> Column:
     return F.coalesce(a == b, F.lit(False))
 
 
-def claim_accounts(claims: DataFrame) -> DataFrame:
-    """Claim rows with lines, adjustments, remarks and the balancing verdict."""
+def claim_accounts(claims: DataFrame, *more: str) -> DataFrame:
+    """Claim rows with lines, adjustments, remarks and the balancing verdict; ``more`` names columns to keep."""
     parts = F.col("parts")
     clp = clp_segment(parts)
     x = claims.select(
-        "file_id", "txn_seq", "claim_seq", "practice_type", "txn_payer_id",
+        "file_id", "txn_seq", "claim_seq", "practice_type", "txn_payer_id", *more,
         el(clp, 1).alias("claim_id"),
         el(clp, 2).alias("status"),
         amount(el(clp, 3)).alias("billed"),
@@ -327,3 +327,33 @@ def remark_pairing_gaps(accounts: DataFrame, rarc: DataFrame) -> DataFrame:
         F.count_if(~F.col("usual_pairing")).cast("bigint").alias("n_unpaired"),
     )
     return agg.withColumn("unpaired_share", F.col("n_unpaired").cast("double") / F.col("n_remarks").cast("double"))
+
+
+# Common table expressions over the remittance tables: each claim's balancing level (rec), the adjustments
+# at that level (chosen) and those that are recoverable.
+BALANCED_ADJUSTMENTS_SQL = """
+lb AS (SELECT file_id, claim_seq, sum(coalesce(billed, 0)) AS lb, sum(coalesce(paid, 0)) AS lp
+       FROM service_lines GROUP BY ALL),
+adj AS (SELECT file_id, claim_seq,
+               sum(CASE WHEN level = 'claim' THEN coalesce(amount, 0) ELSE 0 END) AS ca,
+               sum(CASE WHEN level = 'line' THEN coalesce(amount, 0) ELSE 0 END) AS la
+        FROM claim_adjustments GROUP BY ALL),
+x AS (SELECT c.file_id, c.claim_seq, c.claim_id, c.billed, c.paid,
+             CAST(coalesce(lb.lb, 0) AS DECIMAL(14,2)) AS line_billed, CAST(coalesce(lb.lp, 0) AS DECIMAL(14,2)) AS line_paid,
+             CAST(coalesce(adj.ca, 0) AS DECIMAL(14,2)) AS claim_adj, CAST(coalesce(adj.la, 0) AS DECIMAL(14,2)) AS line_adj
+      FROM claim_payments c LEFT JOIN lb USING (file_id, claim_seq) LEFT JOIN adj USING (file_id, claim_seq)),
+rec AS (SELECT file_id, claim_seq, claim_id, billed, paid, line_billed, line_paid,
+               coalesce(billed = line_billed AND paid = line_paid, false) AS lines_match, claim_adj, line_adj,
+               coalesce(billed - paid = claim_adj, false) AS claim_level_ok,
+               coalesce(billed - paid = line_adj, false) AS line_level_ok,
+               coalesce(billed - paid = claim_adj + line_adj, false) AS both_ok,
+               CASE WHEN billed - paid = line_adj THEN 'line' WHEN billed - paid = claim_adj THEN 'claim'
+                    WHEN billed - paid = claim_adj + line_adj THEN 'both' ELSE 'none' END AS balanced_by
+        FROM x),
+chosen AS (SELECT a.* FROM claim_adjustments a JOIN rec r USING (file_id, claim_seq)
+           WHERE (r.balanced_by = 'claim' AND a.level = 'claim') OR r.balanced_by = 'both'
+              OR (r.balanced_by IN ('line', 'none') AND a.level = 'line')),
+recoverable AS (SELECT * FROM chosen
+                WHERE NOT ((group_code = 'PR' AND reason_code IN ('1', '2', '3')) OR (group_code = 'CO' AND reason_code = '45'))
+                   OR group_code IS NULL)
+"""

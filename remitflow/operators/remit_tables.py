@@ -29,7 +29,7 @@ from remitflow.operators.segments import (
 
 MAX_CAS_TRIPLETS = 6
 
-HEADER_FIELDS = ["payer_id", "payer_name", "production_date"]
+HEADER_FIELDS = ["payer_id", "payer_name", "production_date", "payee_npi"]
 
 
 def ensure_text(df: DataFrame) -> DataFrame:
@@ -59,11 +59,12 @@ def header_payer_id(h: Column) -> Column:
 
 
 def header_summary(h: Column) -> Column:
-    """Payer ID, payer name and production date of a transaction header."""
+    """Payer ID and name, production date and payee's provider number of a transaction header."""
     return F.struct(
         header_payer_id(h).alias("payer_id"),
         el(first_where(h, is_qualified("N1", "PR")), 2).alias("payer_name"),
         el(first_where(h, is_qualified("DTM", "405")), 2).alias("production_date"),
+        el(first_where(h, is_qualified("N1", "PE")), 4).alias("payee_npi"),
     )
 
 
@@ -128,7 +129,7 @@ def _claims_of(chunk_text: Column) -> Column:
 
 
 CLAIM_TYPE = (
-    "struct<txn_seq:int,hdr:struct<payer_id:string,payer_name:string,production_date:string>,"
+    "struct<txn_seq:int,hdr:struct<payer_id:string,payer_name:string,production_date:string,payee_npi:string>,"
     "parts:array<array<array<string>>>>"
 )
 
@@ -137,7 +138,7 @@ def claim_rows(files: DataFrame) -> DataFrame:
     """One row per remittance claim with its ``parts`` (claim part, then lines).
 
     Also carries the file's practice and listing columns and its transaction's
-    payer ID, name and production date, so per-claim reports need no join.
+    payer ID, name, production date and payee, so per-claim reports need no join.
     """
     f = ensure_text(files)
     text = F.col("text")
@@ -174,6 +175,7 @@ def claim_rows(files: DataFrame) -> DataFrame:
         F.col("c.hdr.payer_id").alias("txn_payer_id"),
         F.col("c.hdr.payer_name").alias("txn_payer_name"),
         F.col("c.hdr.production_date").alias("txn_production_date"),
+        F.col("c.hdr.payee_npi").alias("txn_payee_npi"),
     )
 
 

@@ -8,23 +8,24 @@ checkpoint folder), never over its inputs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitflow.operators import catalogs, loader, remit_tables, scoring, stored_claims
+from remitflow.operators import catalogs, load_runs, loader, remit_tables, scoring, stored_claims
 from remitflow.operators.export import export_transactions
 from remitflow.operators.remit_tables import ensure_text
-from remitflow.plans import claims_reports, remit_jobs
-from remitflow.sources.files import path_exists
+from remitflow.plans import remit_jobs
+from remitflow.sources.files import LISTING_COLUMNS, accepted_files, latest_folder, path_exists, scan_folders
 from remitflow.sources.reports import write_csv_report
 from remitflow.sources.scratch import materialize, scratch_path
 from remitflow.sources.tables import (
-    Lookups,
     canonical_claims,
     carc_lookup,
     cpt_lookup,
     payer_rules_lookup,
+    read_claim_store,
     read_table,
     table_path,
 )
@@ -141,19 +142,40 @@ def remit_text_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return round_trip_report(first, second)
 
 
-def merged_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return remit_jobs.merge_claim_store(spark, folder)
+class LookupViolation(RuntimeError):
+    """Raised when a lookup table breaks its key or required-value rules."""
 
 
-def run_denial_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Denial detail over the stored claims with the files' claims merged in."""
-    lk = Lookups(spark, folder)
-    claims = merged_claims(spark, folder).drop("from_files")
-    return scoring.denial_detail(scoring.score(claims, lk.carc, lk.cpt, lk.rules))
+def seed_rules(claims: DataFrame, rules_path: str) -> DataFrame:
+    """The payer rules at a path; without a table there, default rules for every payer are written first."""
+    spark = claims.sparkSession
+    if not path_exists(spark, rules_path):
+        stored_claims.seed_payer_rules(claims).select(
+            F.col("Payer_ID").alias("payer_id"),
+            F.col("Appeal_Deadline_Days").alias("appeal_deadline_days"),
+            F.col("Payer_Yield_Rate").alias("payer_yield_rate"),
+        ).write.mode("errorifexists").parquet(rules_path)
+    return payer_rules_lookup(spark.read.parquet(rules_path))
 
 
-class LookupViolation(RuntimeError):
-    """Raised when a lookup table breaks its key or required-value rules."""
+def load_new_files(spark: SparkSession, store: DataFrame, listing: DataFrame, out: str, stamp: str) -> dict[str, str]:
+    """Merge the files of a listing into the stored claims kept under ``out``.
+
+    The claims of the last run there are the starting point, or ``store`` in
+    the first run. The new table keeps each claim's place in load order, so a
+    run reads that table and its own files and never the history. The claim
+    versions go to a log with one partition per load run, and records with an
+    unreadable balance to a table of rejects. Returns the written paths.
+    """
+    before = latest_folder(spark, f"{out}/claims_*")
+    snapshot = spark.read.parquet(before) if before else load_runs.first_snapshot(store)
+    records = materialize(loader.claim_records(listing), "claim-records")
+    paths = {"versions": f"{out}/claim_version_log", "rejects": f"{out}/rejected_claims_{stamp}", "claims": f"{out}/claims_{stamp}"}
+    append_version_log(records, paths["versions"])
+    loader.rejected_claims(records).write.mode("errorifexists").parquet(paths["rejects"])
+    merged = load_runs.fold_versions(snapshot, records).withColumn("from_files", F.col("load_run").isNotNull())
+    merged.write.mode("errorifexists").parquet(paths["claims"])
+    return paths
 
 
 def run_denial_analysis_job(
@@ -164,54 +186,37 @@ def run_denial_analysis_job(
     stamp: str | None = None,
     files: DataFrame | None = None,
 ) -> dict[str, str]:
-    """The full run: validate lookups, merge files into the store, write reports.
+    """The full run: refresh lookups, merge files into the store, write reports.
 
     ``files`` is the listing of remittance files to load (for example from
     ``sources.files.scan_folders``); by default the folder's remit_files.
 
-    1. Lookups are validated; any violation stops the run before anything is written.
-    2. The claim versions of this run are added to the version log (one
-       partition per load_run, replaced if the run is repeated), the rejects
-       are written beside it, and the winners of the whole log, earlier runs
-       included, are merged into the stored claims. Those are written to a new
-       folder, never over the store being read.
+    1. The folder's lookups are validated and copied to the run's lookup store;
+       any violation stops the run before anything is written.
+    2. The files are merged into the claims of the last run (see
+       :func:`load_new_files`), into a new folder.
     3. Payer rules are read from rules_path (default: the folder's payer_rules);
        when no table exists there, default rules for every payer on the merged
        claims are written there first, and an existing one is left as is.
     4. The detail report (sorted by Financial_Priority) and the procedure
        rollup are written as CSV report folders named with the run's stamp.
-    Returns the written paths by name.
+    Returns the written paths by name; ``detail_rows`` has the detail as Parquet.
     """
     out = out_dir.rstrip("/")
     stamp = stamp or _dt.datetime.now().strftime("%Y%m%d_%H%M%S")
-    violations = claims_reports.validate_lookups(spark, folder)
-    if violations.limit(1).count() > 0:
-        raise LookupViolation(f"lookup tables of {folder} break their rules")
-
+    lookups = f"{out}/lookups"
+    refresh_lookups(spark, folder, lookups)
     listing = files if files is not None else remit_jobs.remit_files(spark, folder)
-    records = materialize(loader.claim_records(listing), "claim-records")
-    versions_path = f"{out}/claim_version_log"
-    append_version_log(records, versions_path)
-    rejects_path = f"{out}/rejected_claims_{stamp}"
-    loader.rejected_claims(records).write.mode("errorifexists").parquet(rejects_path)
-    store_path = f"{out}/claims_{stamp}"
-    merged = claims_from_log(spark, canonical_claims(read_table(spark, folder, "claim_store")), versions_path)
-    merged.write.mode("errorifexists").parquet(store_path)
-    claims = spark.read.parquet(store_path).drop("from_files")
-
+    paths = load_new_files(spark, read_claim_store(spark, folder), listing, out, stamp)
+    claims = canonical_claims(spark.read.parquet(paths["claims"]))
     rules_path = rules_path or table_path(folder, "payer_rules")
-    if not path_exists(spark, rules_path):
-        stored_claims.seed_payer_rules(claims).select(
-            F.col("Payer_ID").alias("payer_id"),
-            F.col("Appeal_Deadline_Days").alias("appeal_deadline_days"),
-            F.col("Payer_Yield_Rate").alias("payer_yield_rate"),
-        ).write.mode("errorifexists").parquet(rules_path)
-    rules = payer_rules_lookup(spark.read.parquet(rules_path))
+    rules = seed_rules(claims, rules_path)
 
-    carc, cpt = carc_lookup(read_table(spark, folder, "carc_codes")), cpt_lookup(read_table(spark, folder, "cpt_profiles"))
+    carc, cpt = carc_lookup(read_table(spark, lookups, "carc_codes")), cpt_lookup(read_table(spark, lookups, "cpt_profiles"))
     scored = materialize(scoring.score(claims, carc, cpt, rules), "scored")
-    detail = scoring.denial_detail(scored)
-    detail_path = write_csv_report(detail, f"{out}/detailed_denials_{stamp}.csv", [("Financial_Priority", False)])
+    detail_rows = f"{out}/detailed_denials_{stamp}"
+    scoring.denial_detail(scored).write.mode("errorifexists").parquet(detail_rows)
+    detail = write_csv_report(spark.read.parquet(detail_rows), f"{detail_rows}.csv", [("Financial_Priority", False)])
     rollup = scoring.procedure_rollup(scored, keep_order_key=True)
     rollup_path = write_csv_report(
         rollup,
@@ -219,10 +224,90 @@ def run_denial_analysis_job(
         [("__expected_raw", True), ("CPT_Code", False)],
         [c for c in rollup.columns if c != "__expected_raw"],
     )
-    return {
-        "rules": rules_path, "claims": store_path, "versions": versions_path, "rejects": rejects_path,
-        "detail": detail_path, "rollup": rollup_path,
-    }
+    return {"rules": rules_path, **paths, "detail_rows": detail_rows, "detail": detail, "rollup": rollup_path}
+
+
+def run_denial_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail report of a full run into a fresh folder."""
+    return spark.read.parquet(run_denial_analysis_job(spark, folder, scratch_path(spark, "denial-analysis"))["detail_rows"])
+
+
+def replay_load_runs_job(
+    spark: SparkSession, folder: str, out_dir: str, landing: Sequence[str] = (), stamp: str = "replayed"
+) -> dict[str, str]:
+    """Load the files of every load run into the stored claims, one run after another, and report each run's changes.
+
+    ``landing`` names folders with further files, which load after the listed
+    ones; a missing folder is left out with a warning. All files are parsed
+    once. Every run replaces the procedure lookup under ``out_dir`` and loads
+    the reason and remark lookups if there are none. Payer rules are seeded
+    there at the end if none exist. Returns the written paths; ``report`` has one row per run.
+    """
+    out = out_dir.rstrip("/")
+    lookups = f"{out}/lookups"
+    listing = remit_jobs.remit_files(spark, folder)
+    if landing:
+        last = listing.agg(F.max("load_run")).first()[0] or 0
+        listing = listing.select(*LISTING_COLUMNS).unionByName(scan_folders(spark, list(landing), last + 1))
+    store, files = read_claim_store(spark, folder), accepted_files(listing)
+    runs = files.select("load_run").distinct().count()
+    tables = valid_lookups(spark, folder)
+    for _ in range(runs):
+        copy_lookups(tables, lookups)
+    records = materialize(loader.claim_records(listing), "claim-records")
+    paths = {"report": f"{out}/load_runs_{stamp}", "rejects": f"{out}/rejected_claims_{stamp}", "rules": table_path(lookups, "payer_rules")}
+    rejected = loader.rejected_claims(records).join(files.select("file_id", "load_run"), "file_id")
+    rejected.write.mode("errorifexists").partitionBy("load_run").parquet(paths["rejects"])
+    paths |= {"versions": f"{out}/claim_version_log", "claims": f"{out}/claims_{stamp}"}
+    append_version_log(records, paths["versions"])
+    load_runs.fold_versions(load_runs.first_snapshot(store), records).write.mode("errorifexists").parquet(paths["claims"])
+    seed_rules(canonical_claims(spark.read.parquet(paths["claims"])), paths["rules"])
+    load_runs.run_changes(store, files, records).write.mode("errorifexists").parquet(paths["report"])
+    return paths
+
+
+def replay_load_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What every load run added, replaced and changed, and the stored claims after it."""
+    return spark.read.parquet(replay_load_runs_job(spark, folder, scratch_path(spark, "load-runs"))["report"])
+
+
+#: Files that had arrived before this time are in the first of two snapshots.
+SNAPSHOT_TIME = "2025-01-01 00:00:00"
+
+
+def compact_claim_log(spark: SparkSession, folder: str, arrived_before: str = SNAPSHOT_TIME) -> DataFrame:
+    """The stored claims with all files merged in, by way of a snapshot.
+
+    The first run writes a snapshot of the claims with the files that had
+    arrived before a time. The second reads only that snapshot and the other
+    files, and writes a new one. Each claim keeps the place of its version in load order.
+    """
+    listing = remit_jobs.remit_files(spark, folder)
+    early = F.col("modified_at") < F.lit(arrived_before).cast("timestamp_ntz")
+    snapshot = load_runs.first_snapshot(read_claim_store(spark, folder))
+    for files in (listing.where(early), listing.where(~early)):
+        snapshot = materialize(load_runs.fold_versions(snapshot, loader.claim_records(files)), "claim-snapshot")
+    return snapshot.drop("file_id")
+
+
+def valid_lookups(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    """The lookup tables of a folder; a :class:`LookupViolation` if they break their key or required-value rules."""
+    tables = {n: read_table(spark, source, n) for n in catalogs.REQUIRED_COLUMNS}
+    if catalogs.validate_lookups(tables).limit(1).count() > 0:
+        raise LookupViolation(f"lookup tables of {source} break their rules")
+    return tables
+
+
+def copy_lookups(tables: dict[str, DataFrame], store: str) -> dict[str, str]:
+    """Write lookup tables to a store; see :func:`refresh_lookups`."""
+    spark = tables["cpt_profiles"].sparkSession
+    tables["cpt_profiles"].write.mode("overwrite").parquet(table_path(store, "cpt_profiles"))
+    load_masters = not path_exists(spark, table_path(store, "carc_codes"))
+    if load_masters:
+        for name in ("carc_codes", "rarc_codes"):
+            tables[name].write.mode("overwrite").parquet(table_path(store, name))
+    masters = "loaded" if load_masters else "kept"
+    return {"cpt_profiles": "replaced", "carc_codes": masters, "rarc_codes": masters}
 
 
 def refresh_lookups(spark: SparkSession, source: str, store: str) -> dict[str, str]:
@@ -236,18 +321,7 @@ def refresh_lookups(spark: SparkSession, source: str, store: str) -> dict[str, s
     """
     if source.rstrip("/") == store.rstrip("/"):
         raise ValueError("the lookup store must differ from the source folder")
-    tables = {n: read_table(spark, source, n) for n in catalogs.REQUIRED_COLUMNS}
-    if catalogs.validate_lookups(tables).limit(1).count() > 0:
-        raise LookupViolation(f"lookup tables of {source} break their rules")
-    done = {}
-    tables["cpt_profiles"].write.mode("overwrite").parquet(table_path(store, "cpt_profiles"))
-    done["cpt_profiles"] = "replaced"
-    load_masters = not path_exists(spark, table_path(store, "carc_codes"))
-    for name in ("carc_codes", "rarc_codes"):
-        if load_masters:
-            tables[name].write.mode("overwrite").parquet(table_path(store, name))
-        done[name] = "loaded" if load_masters else "kept"
-    return done
+    return copy_lookups(valid_lookups(spark, source), store)
 
 
 def append_version_log(records: DataFrame, log_path: str) -> None:

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import accounting, catalogs, loader, remit_reports, remit_tables
+from remitflow.operators import accounting, catalogs, ledger, loader, profiles, remit_reports, remit_tables
 from remitflow.operators.segments import segment_rows
 from remitflow.sources.files import accepted_files, file_inventory, read_listing
+from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import Lookups, read_claim_store, read_table
 
 
@@ -200,3 +201,31 @@ def charge_vs_list_price(spark: SparkSession, folder: str) -> DataFrame:
 
 def claim_status_mix_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     return remit_reports.claim_status_mix_by_payer(remit_claims(spark, folder))
+
+
+def net_recoverable_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Every remittance posted once to its claim, and the money still recoverable."""
+    return ledger.net_recoverable_balances(ledger.postings(remit_files(spark, folder)))
+
+
+def underpaid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Service lines for which a payer allowed less than it usually does."""
+    return ledger.underpaid_lines(materialize(ledger.postings(remit_files(spark, folder)), "postings"))
+
+
+def backtest_recovery_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted recovery of denied claims against what was paid on them later."""
+    lk, files = Lookups(spark, folder), remit_files(spark, folder)
+    posted = materialize(ledger.postings(files).drop("lines"), "postings")
+    return ledger.backtest_recovery_estimates(posted, files, lk.carc, lk.cpt, lk.rules)
+
+
+def payer_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each payer takes to answer claims, by month."""
+    return ledger.payer_turnaround(remit_claims(spark, folder))
+
+
+def build_procedure_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Denial rate, usual reasons and usual remarks of every procedure in the remittances."""
+    lk = Lookups(spark, folder)
+    return profiles.build_procedure_profiles(profiles.coded_lines(claim_accounts(spark, folder), lk.aliases), lk.cpt)

@@ -65,6 +65,8 @@ def read_listing(spark: SparkSession, folder: str, name: str = "remit_files") ->
     return listing
 
 
+LISTING_COLUMNS = ["file_id", "root", "path", "modified_at", "load_run", "length", "content"]
+
 LISTING = "file_id long, root string, path string, modified_at timestamp_ntz, load_run int, length long, content binary"
 
 
@@ -74,6 +76,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def latest_folder(spark: SparkSession, pattern: str) -> str | None:
+    """The folder that was completely written last among those whose path matches a pattern; None without any."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jvm_path) or []
+    last = max(found, key=lambda mark: (mark.getModificationTime(), mark.getPath().toString()), default=None)
+    return last and last.getPath().getParent().toString()
+
+
 def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> DataFrame:
     """A file listing read straight from landing folders of 835 files.
 

@@ -1,11 +1,4 @@
-"""Writing report files: CSV with a byte order mark and CRLF line ends.
-
-Rows are rendered to CSV text by Spark (quoting fields that hold a comma,
-quote or line break) and written as ordered part files under one folder: the
-rows are range-sorted across tasks, so the concatenated parts, first part
-holding the header, are the whole report in order. No row passes through the
-driver and no single task writes the whole report.
-"""
+"""Writing report files: ordered CSV with a byte order mark and CRLF line ends."""
 
 from __future__ import annotations
 
@@ -15,19 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
-BOM = "﻿"
-CRLF = "\r\n"
-
+BOM = "\ufeff"
 
-def csv_field(c: Column) -> Column:
-    text = F.coalesce(c.cast("string"), F.lit(""))
-    needs_quotes = text.rlike('[",\r\n]')
-    return F.when(needs_quotes, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(
-        text
-    )
 
-
-def _rendered(df: DataFrame, name: str) -> Column:
+def _two_decimals(df: DataFrame, name: str) -> Column:
     dtype = df.schema[name].dataType
     c = F.col(f"`{name}`")
     if isinstance(dtype, (DoubleType, FloatType)) or (isinstance(dtype, DecimalType) and dtype.scale != 2):
@@ -41,29 +25,19 @@ def write_csv_report(
     """Write df as a CSV report folder at path.
 
     ``order`` lists (value, descending) sort keys, which need not be among
-    the written ``columns`` (default: all columns of df).
+    the written ``columns`` (default: all columns of df). The rows are
+    range-sorted across tasks, so the part files in order of their names are the
+    report in order. Every part is a whole CSV file with its own header, so
+    Spark and any other reader get all rows from the folder.
     """
     columns = list(columns or df.columns)
-    header = BOM + ",".join(columns)
-    line = F.concat_ws(",", *[csv_field(_rendered(df, c)) for c in columns])
-    keys = [(F.col(v) if isinstance(v, str) else v) for v, _ in order]
-    body = df.select(F.lit(1).alias("__part"), *[k.alias(f"__k{i}") for i, k in enumerate(keys)], line.alias("line"))
-    key_types = body.schema
-    head = df.sparkSession.range(1).select(
-        F.lit(0).alias("__part"),
-        *[F.lit(None).cast(key_types[f"__k{i}"].dataType).alias(f"__k{i}") for i in range(len(keys))],
-        F.lit(header).alias("line"),
-    )
-    sort = [F.col("__part")] + [
-        F.col(f"__k{i}").desc_nulls_last() if d else F.col(f"__k{i}").asc_nulls_first()
-        for i, (_, d) in enumerate(order)
-    ]
-    (
-        head.unionByName(body)
-        .orderBy(*sort)
-        .select("line")
-        .write.mode("errorifexists")
-        .option("lineSep", CRLF)
-        .text(path)
+    keys = [(F.col(v) if isinstance(v, str) else v, descending) for v, descending in order]
+    ordered = df.orderBy(*[k.desc_nulls_last() if descending else k.asc_nulls_first() for k, descending in keys])
+    # The mark stands before the first column's name, at the very start of each part.
+    names = [BOM + columns[0], *columns[1:]]
+    rendered = ordered.select(*[_two_decimals(df, c).alias(name) for c, name in zip(columns, names, strict=True)])
+    rendered.write.mode("errorifexists").csv(
+        path, header=True, lineSep="\r\n", escape='"', emptyValue="", nullValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
     return path

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from remitflow.operators.accounting import BALANCED_ADJUSTMENTS_SQL as RECONCILE
 from remitflow.plans import remit_jobs
 from tests import bruteforce_remit as bf
 from tests.compare import TABLES as LOOKUPS
@@ -94,40 +95,13 @@ def con_for(folder):
         "path": pa.array([r["path"] for r in recs], S),
         "Balance_Amount": pa.array([r["Balance_Amount"] for r in recs], D),
         "Status": pa.array([r["Status"] for r in recs], S), "CARC_Code": pa.array([r["CARC_Code"] for r in recs], S),
-        "Payer_ID": pa.array([r["Payer_ID"] for r in recs], S),
+        "Payer_ID": pa.array([r["Payer_ID"] for r in recs], S), "CPT_Code": pa.array([r["CPT_Code"] for r in recs], S),
     }))
     con.execute("CREATE TABLE versions AS SELECT * FROM ver_arrow")
     _CONS[folder] = con
     return con
 
 
-RECONCILE = """
-lb AS (SELECT file_id, claim_seq, sum(coalesce(billed, 0)) AS lb, sum(coalesce(paid, 0)) AS lp
-       FROM service_lines GROUP BY ALL),
-adj AS (SELECT file_id, claim_seq,
-               sum(CASE WHEN level = 'claim' THEN coalesce(amount, 0) ELSE 0 END) AS ca,
-               sum(CASE WHEN level = 'line' THEN coalesce(amount, 0) ELSE 0 END) AS la
-        FROM claim_adjustments GROUP BY ALL),
-x AS (SELECT c.file_id, c.claim_seq, c.claim_id, c.billed, c.paid,
-             CAST(coalesce(lb.lb, 0) AS DECIMAL(14,2)) AS line_billed, CAST(coalesce(lb.lp, 0) AS DECIMAL(14,2)) AS line_paid,
-             CAST(coalesce(adj.ca, 0) AS DECIMAL(14,2)) AS claim_adj, CAST(coalesce(adj.la, 0) AS DECIMAL(14,2)) AS line_adj
-      FROM claim_payments c LEFT JOIN lb USING (file_id, claim_seq) LEFT JOIN adj USING (file_id, claim_seq)),
-rec AS (SELECT file_id, claim_seq, claim_id, billed, paid, line_billed, line_paid,
-               coalesce(billed = line_billed AND paid = line_paid, false) AS lines_match, claim_adj, line_adj,
-               coalesce(billed - paid = claim_adj, false) AS claim_level_ok,
-               coalesce(billed - paid = line_adj, false) AS line_level_ok,
-               coalesce(billed - paid = claim_adj + line_adj, false) AS both_ok,
-               CASE WHEN billed - paid = line_adj THEN 'line' WHEN billed - paid = claim_adj THEN 'claim'
-                    WHEN billed - paid = claim_adj + line_adj THEN 'both' ELSE 'none' END AS balanced_by
-        FROM x),
-chosen AS (SELECT a.* FROM claim_adjustments a JOIN rec r USING (file_id, claim_seq)
-           WHERE (r.balanced_by = 'claim' AND a.level = 'claim') OR r.balanced_by = 'both'
-              OR (r.balanced_by IN ('line', 'none') AND a.level = 'line')),
-recoverable AS (SELECT * FROM chosen
-                WHERE NOT ((group_code = 'PR' AND reason_code IN ('1', '2', '3')) OR (group_code = 'CO' AND reason_code = '45'))
-                   OR group_code IS NULL)
-"""
-
 DENIED_LINES = """
 dl_adj AS (SELECT * FROM claim_adjustments WHERE level = 'line'
            AND (group_code IS NULL OR NOT ((group_code = 'PR' AND reason_code IN ('1','2','3')) OR (group_code = 'CO' AND reason_code = '45')))),
