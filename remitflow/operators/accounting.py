@@ -158,7 +158,9 @@ def route_denials(accounts: DataFrame, carc: DataFrame) -> DataFrame:
     recoverable reason; else Unrouted.
     """
     rec = F.col("recoverable")
-    x = accounts.where(F.size(rec) > 0).select(
+    # Behind a one-element explode, so that the filter does not parse the claim a second time.
+    parsed = F.inline(F.array(F.struct("recoverable", "remarks", "adjs")))
+    x = accounts.select("file_id", "claim_seq", "claim_id", "billed", parsed).where(F.size(rec) > 0).select(
         "file_id", "claim_seq", "claim_id", "billed",
         _largest(rec)["reason_code"].alias("primary_reason"),
         F.exists(rec, lambda a: a["reason_code"] == "185").alias("__r185"),
@@ -166,7 +168,7 @@ def route_denials(accounts: DataFrame, carc: DataFrame) -> DataFrame:
             F.exists(rec, lambda a: a["reason_code"].isin("16", "97"))
             & F.exists("remarks", lambda r: r["remark_code"].startswith("M"))
         ).alias("__coding"),
-        F.exists("chosen", lambda a: (a["group_code"] == "OA") & (a["reason_code"] == "18")).alias("__dup"),
+        F.exists("adjs", lambda a: (a["group_code"] == "OA") & (a["reason_code"] == "18")).alias("__dup"),
         dsum(rec, lambda a: a["amount"]).cast("decimal(14,2)").alias("recoverable_amount"),
     )
     master = carc.select(F.col("CARC_Code").alias("primary_reason"), F.col("Route_To_Department").alias("__dept"))

@@ -93,16 +93,17 @@ def score(claims: DataFrame, carc: DataFrame, cpt: DataFrame, rules: DataFrame,
 def denial_detail(scored: DataFrame) -> DataFrame:
     """Every claim scored and ranked globally and within its payer."""
     # Claim_ID is unique, so (Expected desc, Claim_ID) is a total order and
-    # both row numbers come from one range pass over the claims.
-    ranked = row_numbers_with_key(
-        scored,
+    # both row numbers come from one range pass. Only what it needs is moved
+    # for that; the whole claims are moved once, to get their numbers.
+    numbers = row_numbers_with_key(
+        scored.select("Claim_ID", "Payer_ID", "Expected_Raw"),
         order=[("Expected_Raw", True), ("Claim_ID", False)],
         key="Payer_ID",
         row_number="Financial_Priority",
         key_row_number="Rank_In_Payer",
         key_count="Payer_Count",
-    )
-    return ranked.withColumn(
+    ).drop("Payer_ID", "Expected_Raw")
+    return scored.join(numbers, "Claim_ID").withColumn(
         "Payer_Percentile",
         F.when(
             F.col("Payer_Count") > 1,

@@ -127,11 +127,12 @@ def work_queue(
         .withColumn("CPT_Root_Cause", F.col("Common_Root_Cause"))
         .withColumn("CPT_Prevention", F.col("Prevention_Strategy"))
     )
-    ranked = rank_rows(
-        facts, order=[("Expected_Recovery_Value", True)], tiebreak=[("Claim_ID", False)], row_number=None, rank="Financial_Priority"
-    )
+    # Only the ranked value is moved for the ranking; the whole claims join their ranks once.
+    ranks = rank_rows(
+        facts.select("Claim_ID", "Expected_Recovery_Value"), order=[("Expected_Recovery_Value", True)], tiebreak=[("Claim_ID", False)], row_number=None, rank="Financial_Priority"
+    ).drop("Expected_Recovery_Value")
     return (
-        ranked.where((F.col("Financial_Priority") <= F.lit(top_n)) | (F.col("Time_Sensitivity") == "CRITICAL"))
+        facts.join(ranks, "Claim_ID").where((F.col("Financial_Priority") <= F.lit(top_n)) | (F.col("Time_Sensitivity") == "CRITICAL"))
         .where(F.col("Action_Classification").isin("ACTIONABLE", "CONDITIONAL", "REVIEW"))
         .orderBy(
             F.col("Time_Sensitivity").desc(),

@@ -21,6 +21,7 @@ from remitflow.sources.files import LISTING_COLUMNS, accepted_files, latest_fold
 from remitflow.sources.reports import write_csv_report
 from remitflow.sources.scratch import materialize, scratch_path
 from remitflow.sources.tables import (
+    CLAIM_COLUMNS,
     canonical_claims,
     carc_lookup,
     cpt_lookup,
@@ -178,6 +179,33 @@ def load_new_files(spark: SparkSession, store: DataFrame, listing: DataFrame, ou
     return paths
 
 
+def merge_claim_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored claims with all files merged in, as a first run into a fresh folder leaves them."""
+    paths = load_new_files(spark, read_claim_store(spark, folder), remit_jobs.remit_files(spark, folder), scratch_path(spark, "merge"), "merged")
+    return spark.read.parquet(paths["claims"]).select(*CLAIM_COLUMNS, "from_files")
+
+
+def load_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The claims of all files, loaded into an empty store in a fresh folder."""
+    nothing = read_claim_store(spark, folder).limit(0)
+    paths = load_new_files(spark, nothing, remit_jobs.remit_files(spark, folder), scratch_path(spark, "load"), "loaded")
+    return spark.read.parquet(paths["claims"]).select(*CLAIM_COLUMNS)
+
+
+def seed_payer_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Default rules for every payer of the stored claims, written to a lookup store that has none."""
+    return seed_rules(read_claim_store(spark, folder), table_path(scratch_path(spark, "rules"), "payer_rules"))
+
+
+def validate_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with the lookups; they are copied to a fresh lookup store only if nothing is."""
+    tables = {n: read_table(spark, folder, n) for n in catalogs.REQUIRED_COLUMNS}
+    violations = materialize(catalogs.validate_lookups(tables), "lookup-violations")
+    if violations.isEmpty():
+        copy_lookups(tables, scratch_path(spark, "lookups"))
+    return violations
+
+
 def run_denial_analysis_job(
     spark: SparkSession,
     folder: str,

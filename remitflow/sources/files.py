@@ -8,8 +8,12 @@ the file, exactly as written.
 
 from __future__ import annotations
 
+import re
 import warnings
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +88,42 @@ def latest_folder(spark: SparkSession, pattern: str) -> str | None:
     return last and last.getPath().getParent().toString()
 
 
+def _folders(root: str) -> tuple[fs.FileSystem, str, list[fs.FileInfo]]:
+    """The store of a root, the root's path in it, and what lies directly under it."""
+    store, path = fs.FileSystem.from_uri(root.replace("file:/", "file:///", 1) if re.match("file:/[^/]", root) else root)
+    return store, path.rstrip("/"), store.get_file_info(fs.FileSelector(path))
+
+
+def _hidden_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files of a root that Spark's own listing skips, as their name or a folder's starts with '_' or '.'.
+
+    Tasks list the root's folders and read the files, one at a time, through
+    the store's own client.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    root = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(jvm_path).toString()
+    _, _, found = _folders(root)
+    names = [(f.base_name,) for f in found if f.type == fs.FileType.Directory or f.base_name.startswith(("_", "."))]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base, _ = _folders(root)
+        for name in (n for batch in batches for n in batch["name"].to_pylist()):
+            top = store.get_file_info(f"{base}/{name}")
+            inside = store.get_file_info(fs.FileSelector(top.path, recursive=True)) if top.type == fs.FileType.Directory else [top]
+            for file in inside:
+                path = file.path[len(base):]
+                if file.type == fs.FileType.File and re.search("/[_.]", path) and path.lower().endswith(".edi"):
+                    with store.open_input_stream(file.path) as stream:
+                        content = stream.read()
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([root + path]), pa.array([file.mtime], pa.timestamp("us", "UTC")), pa.array([len(content)]), pa.array([content])],
+                        ["path", "modificationTime", "length", "content"],
+                    )
+
+    folders = spark.createDataFrame(names, "name string").repartition(max(len(names), 1))
+    return folders.mapInArrow(read, "path string, modificationTime timestamp, length long, content binary")
+
+
 def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> DataFrame:
     """A file listing read straight from landing folders of 835 files.
 
@@ -94,8 +134,8 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
     root, path, modified_at, load_run, length and content. Roots are loaded
     in the order given: root i gets load run ``load_run + i``, so a later
     root's copy of a claim wins over an earlier one. A root that does not exist
-    is left out with a warning; without any root the listing is empty. Spark
-    skips names starting with '_' or '.', which it treats as hidden.
+    is left out with a warning; without any root the listing is empty. Names
+    starting with '_' or '.', which Spark's source treats as hidden, are read too.
     """
     listing = spark.createDataFrame([], LISTING)
     for i, root in enumerate(roots):
@@ -109,10 +149,10 @@ def scan_folders(spark: SparkSession, roots: list[str], load_run: int = 1) -> Da
             .load(root)
         )
         path = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-        rows = files.select(
-            F.xxhash64(path).alias("file_id"),
+        rows = files.withColumn("path", path).unionByName(_hidden_files(spark, root)).select(
+            F.xxhash64("path").alias("file_id"),
             F.lit(root).alias("root"),
-            path.alias("path"),
+            "path",
             F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
             F.lit(load_run + i).cast("int").alias("load_run"),
             F.col("length"),

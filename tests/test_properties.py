@@ -201,12 +201,12 @@ def test_folder_scan_loads_like_the_listing(spark, small, tmp_path):
 
     rows = [
         r for r in spark.read.parquet(os.path.join(small, "remit_files.parquet")).select("path", "content").collect()
-        if r.path.lower().endswith(".edi") and not r.path.rsplit("/", 1)[-1].startswith((".", "_"))
+        if r.path.lower().endswith(".edi")
     ][:40]
     for i, r in enumerate(rows):
         folder = tmp_path / "landing" / r.path.split("/")[-2]
         folder.mkdir(parents=True, exist_ok=True)
-        (folder / f"f{i:03d}_{r.path.rsplit('/', 1)[-1]}").write_bytes(bytes(r.content))
+        (folder / f"{['f', '_', '.', 'a b+'][i % 4]}{i:03d}_{r.path.rsplit('/', 1)[-1]}").write_bytes(bytes(r.content))
     (tmp_path / "landing" / "notes.txt").write_text("not a remittance")
     listing = scan_folders(spark, [str(tmp_path / "landing")])
     assert listing.count() == len(rows)
