@@ -4,8 +4,9 @@ A document is the multiset of its runs of five words. BagMinHash draws points
 from a Poisson process over each shingle's weight axis, cut into intervals that
 double in length, and keeps the earliest point of each signature place. Two
 documents agree at a place with a probability equal to their weighted Jaccard
-similarity. Signatures are cut into bands; documents that share a band are
-compared by the exact overlap of their multisets.
+similarity. Signatures are cut into bands. Documents that bands connect, directly
+or through others, are gathered and compared by the exact overlap of their
+multisets, so no pair of candidates is ever written out.
 """
 
 from __future__ import annotations
@@ -15,18 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitflow.llm.graph import groups
-from remitflow.llm.words import U64, mix, shingles, slices, word_slices
+from remitflow.llm.words import U64, mix, shingles, word_slices
+from remitflow.operators.ranking import rank_rows
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
 
 DRAWN_AT_ONCE = 1 << 15
-SMALL_BAND = 50  # documents; all pairs of such a band are compared
 MARK = U64((1 << 48) - 1)
 
 
@@ -35,6 +35,8 @@ class Parameters(NamedTuple):
     similarity: float = 0.8
     bands: int = 32
     band_places: int = 5  # a pair at 0.8 shares no band in 3 of a million cases
+    block: int = 5_000  # documents that a task holds to compare others with
+    leaders: int = 32  # of a larger group, with which all its documents are compared first
 
 
 def _bags(words, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,137 +86,131 @@ def signatures(text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts:
     return out.reshape(texts, places)
 
 
-def _signed(docs: DataFrame, p: Parameters) -> DataFrame:
-    """doc_id, the hashes of its bands, and a sketch: one byte for each place. No row for a text without words."""
-    places = p.bands * p.band_places
-
+def _banded(docs: DataFrame, p: Parameters) -> DataFrame:
+    """doc_id and the hash of each of its bands. No row for a text without words."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in word_slices(batch["text"]):
                 texts = len(words.first) - 1
-                found = signatures(*_bags(words, p.shingle_words), texts, places)
+                found = signatures(*_bags(words, p.shingle_words), texts, p.bands * p.band_places)
                 full = np.flatnonzero(np.isfinite(found[:, 0]))
                 # Single precision, as the last bits of a logarithm may differ between processors.
                 bits = found[full].astype(np.float32).view(np.uint32).astype(U64)
                 band = mix(np.tile(np.arange(p.bands, dtype=U64), (len(full), 1)))
                 for j in range(p.band_places):
                     band = mix(band * U64(31) + bits.reshape(len(full), p.bands, p.band_places)[:, :, j])
-                sketch = mix(bits).astype(np.uint8)
-                ends = [pa.array(np.arange(len(full) + 1, dtype=np.int32) * n) for n in (p.bands, places)]
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(at, texts).take(pa.array(full)),
-                    pa.ListArray.from_arrays(ends[0], pa.array(band.ravel().view(np.int64))),
-                    pa.Array.from_buffers(pa.binary(), len(full), [None, ends[1].buffers()[1], pa.py_buffer(sketch.tobytes())]),
-                ], ["doc_id", "bands", "sketch"])
-
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, bands array<long>, sketch binary")
-
-
-def _promising(pairs: DataFrame, p: Parameters) -> DataFrame:
-    """The pairs (a, b, sketch_a, sketch_b) whose signatures do not rule out that they are similar enough, and the share of equal places.
-
-    The share of equal places scatters around the similarity. With 160 places, a
-    pair at 0.8 falls short by 0.2 in less than one of ten million cases.
-    """
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(batch.num_rows, p.bands * p.band_places) for c in ("sketch_a", "sketch_b"))
-            agreed = (a == b).mean(1)
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(agreed)], ["a", "b", "agreed"]).filter(pa.array(agreed >= p.similarity - 0.2))
-
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(compared, "a long, b long, agreed double")
-
+                owner = batch["doc_id"].slice(at, texts).take(pa.array(np.repeat(full, p.bands)))
+                yield pa.RecordBatch.from_arrays([owner, pa.array(band.ravel().view(np.int64))], ["doc_id", "band"])
 
-def _with_both(pairs: DataFrame, docs: DataFrame, column: str) -> DataFrame:
-    """The pairs (a, b) with ``column`` of both documents."""
-    for side in "ab":
-        pairs = pairs.join(docs.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
-    return pairs
+    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, band long")
 
 
 def _marked(docs: DataFrame, p: Parameters) -> DataFrame:
-    """doc_id and its multiset as a set: a sorted 48-bit mark for each shingle's first, second, ... occurrence."""
+    """family, doc_id and the document's multiset as a set: a 48-bit mark for each shingle's first, second, ... occurrence."""
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, words in word_slices(batch["text"]):
                 text, shingle, count = _bags(words, p.shingle_words)
                 turn = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                text = np.repeat(text, count)
-                marks = np.sort(text.astype(U64) << U64(48) | mix(np.repeat(shingle, count) + mix(turn.astype(U64))) >> U64(16))
+                marks = mix(np.repeat(shingle, count) + mix(turn.astype(U64))) & MARK
                 texts = len(words.first) - 1
-                ends = np.searchsorted(text, np.arange(texts + 1)) * 8
-                found = pa.Array.from_buffers(pa.large_binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(marks & MARK)])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, texts), found.cast(pa.binary())], ["doc_id", "marks"])
-
-    return docs.select("doc_id", "text").mapInArrow(marked, "doc_id long, marks binary")
+                ends = np.searchsorted(np.repeat(text, count), np.arange(texts + 1)) * 8
+                found = pa.Array.from_buffers(pa.large_binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(marks)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["family"].slice(at, texts), batch["doc_id"].slice(at, texts), found.cast(pa.binary())], ["family", "doc_id", "marks"]
+                )
+
+    return docs.select("family", "doc_id", "text").mapInArrow(marked, "family long, doc_id long, marks binary")
+
+
+class _Held:
+    """Documents of one block, by the marks that they hold."""
+
+    def __init__(self, classes: list[int], marks: list[np.ndarray], similarity: float) -> None:
+        self.classes, self.similarity = np.array(classes), similarity
+        self.sizes = np.array([len(m) for m in marks])
+        every = np.concatenate(marks)
+        order = np.argsort(every, kind="stable")
+        self.marks, self.owners = every[order], np.repeat(np.arange(len(marks)), self.sizes)[order]
+        for own in marks:
+            if (self.classes == self.classes[0]).all():
+                break
+            joined = np.unique(self.classes[self.alike(own)])
+            if len(joined) > 1:
+                self.classes[np.isin(self.classes, joined)] = joined[0]
+
+    def alike(self, marks: np.ndarray) -> np.ndarray:
+        """The documents whose multisets are similar enough to another one, by their exact overlap."""
+        low, high = np.searchsorted(self.marks, marks, "left"), np.searchsorted(self.marks, marks, "right")
+        n = high - low
+        at = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        shared = np.bincount(self.owners[at], minlength=len(self.sizes))
+        return np.flatnonzero((shared > 0) & (shared >= self.similarity * (self.sizes + len(marks) - shared)))
+
+
+def _linked(rows: DataFrame, p: Parameters) -> DataFrame:
+    """Pairs (a, b) of classes that are one, from rows (family, block, asks, class, marks).
+
+    The rows of a block that do not ask are held and compared with one another,
+    then with those that ask, as they arrive.
+    """
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, classes, marks, held, found = None, [], [], None, set()
 
+        def settled() -> _Held | None:
+            if not classes:
+                return None
+            now = _Held(classes, marks, p.similarity)
+            found.update((a, b) for a, b in zip(classes, now.classes.tolist(), strict=True) if a != b)
+            return now
 
-def _alike(pairs: DataFrame, p: Parameters) -> DataFrame:
-    """The pairs (a, b, marks_a, marks_b) whose multisets of shingles are similar enough."""
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [batch[c].cast(pa.large_binary()) for c in ("marks_a", "marks_b")]
-            sizes = sum(pa.compute.binary_length(side).to_numpy() for side in sides)
-            for start, end in slices(np.concatenate([[0], np.cumsum(sizes)])):
-                marks = []
-                for side in sides:
-                    part = side.slice(start, end - start)
-                    lengths = pa.compute.binary_length(part).to_numpy() // 8
-                    marks.append(np.frombuffer(b"".join(part.to_pylist()), U64) | np.repeat(np.arange(end - start, dtype=U64) << U64(48), lengths))
-                both = np.sort(np.concatenate(marks), kind="stable")
-                shared = np.bincount((both[1:][both[1:] == both[:-1]] >> U64(48)).astype(np.int64), minlength=end - start)
-                alike = shared >= p.similarity * (sizes[start:end] // 8 - shared)
-                yield batch.select(["a", "b"]).slice(start, end - start).filter(pa.array(alike))
-
-    return pairs.select("a", "b", "marks_a", "marks_b").mapInArrow(compared, "a long, b long")
-
-
-def _apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose documents are in different classes."""
-    pairs = pairs.select("a", "b")
-    for side in "ab":
-        pairs = pairs.join(classes.toDF(side, f"class_{side}"), side, "left")
-    return pairs.where("coalesce(class_a, a) != coalesce(class_b, b)").select("a", "b")
-
-
-def _sharing_rare(docs: DataFrame, marks: DataFrame, p: Parameters) -> DataFrame:
-    """The pairs (a, b) of documents (doc_id, class) in different classes that could be similar enough by their rarest marks.
-
-    With all marks in one order, rare ones first, two similar sets share a mark
-    near the beginning of both: of n marks, similar sets have at least
-    similarity * n in common, and the smaller set 2 * similarity / (1 + similarity) * n.
+            for *own, asks, label, packed in zip(*(batch[c].to_pylist() for c in ("family", "block", "asks", "class", "marks")), strict=True):
+                if own != block:
+                    held = held or settled()
+                    block, classes, marks, held = own, [], [], None
+                if not asks:
+                    classes.append(label)
+                    marks.append(np.frombuffer(packed, U64))
+                    continue
+                held = held or settled()
+                if held and (held.classes != label).any():
+                    found.update((label, b) for b in held.classes[held.alike(np.frombuffer(packed, U64))].tolist() if b != label)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+                found.clear()
+        held or settled()
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
+
+    keys = ["family", "block"]
+    ordered = rows.select(*keys, "asks", "class", "marks").repartition(*keys).sortWithinPartitions(*keys, "asks")
+    return ordered.mapInArrow(compared, "a long, b long")
+
+
+def _large_families(rows: DataFrame, p: Parameters) -> DataFrame:
+    """Links (a, b) inside families (family, doc_id, marks, size) that no single task should hold.
+
+    All documents are first compared with a few leaders, which brings most near
+    copies into one class. Then the family is cut into blocks by class, and
+    each document is compared with the earlier blocks, except those that only hold its own class.
     """
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pa.compute.binary_length(batch["marks"]).to_numpy().astype(np.int64) // 8
-            for start, end in slices(np.concatenate([[0], np.cumsum(sizes * 8)])):
-                part, n = batch.slice(start, end - start), sizes[start:end]
-                at = pa.array(np.repeat(np.arange(end - start), n))
-                found = np.frombuffer(b"".join(part["marks"].to_pylist()), np.int64)
-                yield pa.RecordBatch.from_arrays([part["doc_id"].take(at), part["text"].take(at), pa.array(np.repeat(n, n)), pa.array(found)], ["doc_id", "text", "n", "mark"])
-
-    # Rows with the same doc_id may have different texts.
-    held = marks.join(docs, "doc_id", "left_semi").select("doc_id", F.xxhash64("marks").alias("text"), "marks")
-    held = materialize(held.mapInArrow(listed, "doc_id long, text long, n long, mark long"), "marks-of-mixed")
-    holders = held.groupBy("mark").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    ranked = held.join(holders, "mark", "left").groupBy("doc_id", "text", "n").agg(
-        F.sort_array(F.collect_set(F.struct(F.coalesce("holders", F.lit(1)).alias("holders"), "mark"))).alias("marks")
-    )
-    first = lambda share: (F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1).cast("int")
-    rare = ranked.select("doc_id", "n", first(2 * p.similarity / (1 + p.similarity)).alias("least"), F.posexplode(F.slice("marks", F.lit(1), first(p.similarity))))
-    rare = materialize(rare.where("col.holders > 1").select("doc_id", "n", F.expr("pos < least").alias("early"), "col.mark").join(docs, "doc_id"), "rare-marks")
-    small, large = rare.where("early").alias("s"), rare.alias("l")
-    fits = F.expr("s.mark = l.mark AND s.class != l.class AND s.n <= l.n") & (F.col("s.n") >= F.col("l.n") * p.similarity - 1e-6)
-    return small.join(large, fits).select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b"))
-
-
-def _left_over(placed: DataFrame, marks: DataFrame, p: Parameters) -> DataFrame:
-    """The pairs (a, b) in different classes of the bands (doc_id, band, class) that are not ruled out."""
-    sizes = placed.groupBy("band").agg(F.count(F.lit(1)).alias("size"))
-    small = placed.join(sizes.where(F.col("size") <= SMALL_BAND).select("band"), "band")
-    pairs = small.alias("a").join(small.alias("b"), F.expr("a.band = b.band AND a.doc_id < b.doc_id AND a.class != b.class"))
-    large = placed.join(sizes.where(F.col("size") > SMALL_BAND).select("band"), "band").select("doc_id", "class").distinct()
-    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).unionAll(_sharing_rare(materialize(large, "mixed"), marks, p)).distinct()
+    blocks = F.ceil(F.col("size") / p.block).cast("int")
+    leaders = rows.withColumn("place", F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    leaders = leaders.where(F.col("place") <= p.leaders).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    asked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    columns = ["family", "block", F.col("doc_id").alias("class"), "marks"]
+    first = materialize(_linked(leaders.select(*columns, F.lit(False).alias("asks")).unionByName(asked.select(*columns, F.lit(True).alias("asks"))), p), "leader-links")
+
+    classes = groups(first)
+    classed = rows.join(classes, rows["doc_id"] == classes["node"], "left").withColumn("class", F.coalesce("group", "doc_id"))
+    placed = rank_rows(classed.select("family", "doc_id", "class", "marks"), order=[("class", False)], tiebreak=[("doc_id", False)], keys=["family"], row_number="place")
+    placed = materialize(placed.withColumn("block", F.floor((F.col("place") - 1) / p.block).cast("int")), "family-blocks")
+    spans = placed.groupBy("family", "block").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    later = placed.withColumnRenamed("block", "own").join(spans, "family").where("block < own AND (least != class OR most != class)")
+    columns = ["family", "block", "class", "marks"]
+    rest = _linked(placed.select(*columns, F.lit(False).alias("asks")).unionByName(later.select(*columns, F.lit(True).alias("asks"))), p)
+    return first.unionAll(rest)
 
 
 def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataFrame:
@@ -224,17 +220,9 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     Jaccard similarity reaches ``similarity``; classes are the connected groups
     of links. class_id is the class's smallest doc_id, and that document is kept.
 
-    Members of a band are compared with two leaders of the band. Where a band
-    then still holds several classes, up to eight of them are drawn, small ones
-    as likely as large ones, and a member of each is compared with all others.
-    That goes on with new draws, eight more each turn, until a turn finds no new
-    link; so a band of n documents costs some n comparisons for each draw, not n
-    squared, and no pair is compared twice. What is then still in different
-    classes is compared in full: all pairs of small bands, and in large ones all
-    pairs that share one of their rarest shingles, as similar ones must.
-    Signatures are compared first, then the shingles of the pairs that they
-    leave. In the first turn, each document's likeliest pair goes first, as
-    it often puts the documents of the others into one class.
+    Equal texts are settled first, so only different ones are compared. Those
+    connected by shared bands form a family, which one task holds and compares
+    in full; families of more than ``block`` documents are cut into blocks.
 
     A text of fewer than five words is one shingle. Null counts as empty; texts
     without words are alike only if equal. Rows with a null doc_id are a class
@@ -242,51 +230,26 @@ def near_copies(docs: DataFrame, parameters: Parameters = Parameters()) -> DataF
     are ignored. An empty table gives an empty result.
     """
     p = parameters
-    rows = materialize(docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("h"), F.md5(F.coalesce("text", F.lit(""))).alias("digest")), "texts")
+    digest = [F.xxhash64(F.coalesce("text", F.lit(""))).alias("h"), F.md5(F.coalesce("text", F.lit(""))).alias("digest")]
+    rows = materialize(docs.select("doc_id", *digest), "texts")
     identified = rows.where("doc_id IS NOT NULL")
     first = materialize(identified.groupBy("h", "digest").agg(F.min("doc_id").alias("first_id")), "distinct-texts")
-    same = identified.join(first, ["h", "digest"]).select("doc_id", "first_id")
-    signed = _signed(docs.where("doc_id IS NOT NULL"), p).join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    signed = materialize(signed, "signatures")
-    banded = signed.select("doc_id", F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    members = materialize(banded.join(shared, "band"), "shared-bands")
-    candidates = members.select("doc_id").distinct()
-    marks = materialize(_marked(docs.join(candidates, "doc_id", "left_semi"), p), "shingle-marks")
-    classes = groups(same.where("doc_id != first_id"))
-    turn, found, tried = 0, 1, None
-    while found or turn < 2:
-        placed = members.join(classes, members["doc_id"] == classes["node"], "left").select(
-            "doc_id", "band", F.coalesce("group", "doc_id").alias("class")
-        )
-        if turn:
-            mixed = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-            placed = materialize(placed.join(mixed.select("band"), "band"), "mixed-bands")
-        orders = [F.struct(F.xxhash64("class", F.lit(turn), F.lit(i)), F.xxhash64("doc_id", F.lit(turn)), "doc_id", "class") for i in range(max(4 * turn, 1))]
-        leaders = placed.groupBy("band").agg(F.array_distinct(F.array(*[pick(o) for o in orders for pick in (F.min, F.max)])).alias("leaders"))
-        pairs = placed.join(leaders, "band").select(
-            "doc_id", "class", F.explode("leaders").alias("leader")
-        ).where("class != leader.class").select(
-            F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")
-        ).distinct()
-        pairs = materialize(pairs.join(tried, ["a", "b"], "left_anti") if tried is not None else pairs, "pairs")
-        tried = tried.unionAll(pairs) if tried is not None else pairs
-        near = materialize(_promising(_with_both(pairs, signed, "sketch"), p), "promising-pairs")
-        likeliest = near.groupBy("a").agg(F.max_by("b", F.struct("agreed", "b")).alias("b"))
-        found = 0
-        for chosen in (near,) if turn else (likeliest, near):
-            links = materialize(_alike(_with_both(_apart(chosen, classes).distinct(), marks, "marks"), p), "links")
-            new = links.count()
-            if new:
-                classes = groups(classes.toDF("a", "b").unionAll(links))
-            found += new
-        turn += 1
-    # The last turn found no link, so its bands and classes still hold.
-    pairs = materialize(_left_over(placed, marks, p).join(tried, ["a", "b"], "left_anti"), "pairs")
-    near = materialize(_promising(_with_both(pairs, signed, "sketch"), p), "promising-pairs")
-    links = materialize(_alike(_with_both(near.select("a", "b"), marks, "marks"), p), "links")
-    if not links.isEmpty():
-        classes = groups(classes.toDF("a", "b").unionAll(links))
+    same = identified.join(first, ["h", "digest"]).where("doc_id != first_id").select("doc_id", "first_id")
+    banded = materialize(_banded(docs.where("doc_id IS NOT NULL"), p).join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "bands")
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least != most")
+    families = groups(banded.join(shared, "band").select("doc_id", "least"))
+    sizes = families.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    # A written table, so that Spark knows its size and moves the texts only if it is too large to broadcast.
+    members = materialize(families.join(sizes, "group").select(F.col("node").alias("doc_id"), F.col("group").alias("family"), "size"), "families")
+
+    small, large = (members.where(F.col("size") <= p.block), members.where(F.col("size") > p.block))
+    marks = _marked(docs.join(small.drop("size"), "doc_id"), p)
+    links = _linked(marks.select("family", F.lit(0).alias("block"), F.lit(False).alias("asks"), F.col("doc_id").alias("class"), "marks"), p)
+    if not large.isEmpty():
+        marks = _marked(docs.join(large.drop("size"), "doc_id"), p)
+        links = links.unionAll(_large_families(materialize(marks.join(large.select("doc_id", "size").distinct(), "doc_id"), "large-families"), p))
+    classes = groups(same.unionAll(materialize(links, "links")))
+
     classed = rows.select("doc_id").join(classes, rows["doc_id"] == classes["node"], "left")
     classed = classed.select("doc_id", F.coalesce("group", "doc_id").alias("class_id"))
     sizes = classed.where("class_id IS NOT NULL").groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))

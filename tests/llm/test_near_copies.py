@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from remitflow.llm.graph import groups
-from remitflow.llm.near_copies import near_copies, signatures
+from remitflow.llm.near_copies import Parameters, near_copies, signatures
 from remitflow.llm.words import U64
 
 
@@ -50,6 +50,7 @@ def test_classes_equal_comparing_all_pairs(spark):
     sizes = Counter(want.values())
     assert len(got) == len(rows)
     assert {r.doc_id: r.class_id for r in got} == want
+    assert {r.doc_id: r.class_id for r in near_copies(docs, Parameters(block=7, leaders=2)).collect()} == want
     assert all(r.class_size == sizes[r.class_id] and r.kept == (r.doc_id == r.class_id) for r in got)
 
 
@@ -66,6 +67,16 @@ def test_finds_all_pairs_among_texts_of_one_template(spark):
             want[d + 1000] = d
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_copies(docs).collect()} == want
+    # The same where the family is too large for one task.
+    assert {r.doc_id: r.class_id for r in near_copies(docs, Parameters(block=130, leaders=3)).collect()} == want
+
+
+def test_very_long_texts_and_repeated_rows(spark):
+    """Made-up texts of 60,000 words, two of them alike."""
+    long = " ".join(f"w{i}" for i in range(60_000))
+    rows = [(1, long), (2, long + " and more"), (2, long + " and more"), (3, " ".join(f"x{i}" for i in range(60_000)))]
+    got = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.class_size) for r in got) == [(1, 1, 3), (2, 1, 3), (2, 1, 3), (3, 3, 1)]
 
 
 def test_agreement_of_signatures_is_the_weighted_similarity():
