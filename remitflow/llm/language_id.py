@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitflow.llm.words import slices, text_bytes
+from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -143,6 +144,8 @@ def train(labelled: DataFrame, seed: int = 0) -> Network | None:
     """
     usable = labelled.where("lang IS NOT NULL AND length(text) > 0")
     shares = usable.groupBy("lang").count().select("lang", (F.lit(SAMPLE_DOCUMENTS) / F.col("count")).alias("share"))
+    # A written table of one row per language: Spark sees that it is small and leaves the texts where they are.
+    shares = materialize(shares, "languages")
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / F.lit(1 << 20)
     sample = usable.join(shares, "lang").where(draw < F.col("share"))
     places = [F.substring("text", (F.pmod(F.xxhash64("text", F.lit(i)), F.greatest(F.length("text") - PIECE, F.lit(1))) + 1).cast("int"), F.lit(PIECE)) for i in range(SAMPLE_PIECES)]
