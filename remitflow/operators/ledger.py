@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow import AS_OF
 from remitflow.functions.values import array_sum, is_plain_decimal, money, parse_loose_date
 from remitflow.operators import scoring
 from remitflow.operators.accounting import BALANCED_ADJUSTMENTS_SQL, claim_accounts, is_excluded
@@ -36,7 +37,7 @@ def postings(listing: DataFrame) -> DataFrame:
     """One row for each claim payment of every file's first delivery.
 
     ``excluded`` is the patient's share and the ordinary write-down at the
-    level that balances the claim. ``loadable`` tells whether the claims loader
+    level that balances the claim, ``patient`` the former alone. ``loadable`` tells whether the claims loader
     accepts the claim's charge.
     """
     charge = el(clp_segment(F.col("parts")), 3)
@@ -46,9 +47,10 @@ def postings(listing: DataFrame) -> DataFrame:
         "path", "modified_at", "load_run", "txn_production_date", "txn_payee_npi", "loadable",
     )
     excluded = array_sum(F.filter("chosen", is_excluded), lambda a: a["amount"])
+    patient = array_sum(F.filter("chosen", lambda a: is_excluded(a) & (a["group_code"] == "PR")), lambda a: a["amount"])
     return posted.select(
         *VERSION_ORDER, "txn_seq", F.coalesce("claim_id", F.lit("")).alias("claim_id"), "status", F.col("billed").alias("charge"),
-        F.coalesce("paid", F.lit(Decimal("0.00"))).alias("paid"), excluded.alias("excluded"),
+        F.coalesce("paid", F.lit(Decimal("0.00"))).alias("paid"), excluded.alias("excluded"), patient.alias("patient"),
         "loadable", "txn_payer_id", "txn_payee_npi", "txn_production_date", "lines",
     ).join(first_deliveries(listing), "file_id", "left_semi")
 
@@ -150,6 +152,59 @@ def backtest_recovery_estimates(
     )
 
 
+def _sent(submissions: DataFrame) -> DataFrame:
+    return submissions.where(F.col("submitted_at").isNotNull() & (F.col("claim_id") != ""))
+
+
+def track_submitted_claims(submissions: DataFrame, posted: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Every claim sent to a payer with the posting that answers its latest submission, and how long that took.
+
+    Only postings produced on or after the day of the latest submission count.
+    The first of them that is not a reversal is the answer. An unanswered claim waits until ``as_of``.
+    """
+    last = F.max_by(F.struct("practice", "payer_id", "submitted_at", "total_charge"), F.struct("submitted_at", "submission_id"))
+    sent = _sent(submissions).groupBy("claim_id").agg(F.count(F.lit(1)).alias("n_submissions"), last.alias("last"))
+    produced = F.to_date(parse_loose_date("txn_production_date")).alias("produced")
+    later = posted.select("claim_id", "file_id", "claim_seq", "status", "paid", produced).join(sent, "claim_id").where(
+        F.col("produced") >= F.to_date("last.submitted_at")
+    )
+    answer = F.when(~F.col("status").eqNullSafe(F.lit(REVERSAL)), F.struct("produced", "file_id", "claim_seq", "status"))
+    answers = later.groupBy("claim_id").agg(F.sum("paid").alias("paid"), F.min(answer).alias("answer"))
+    until = F.coalesce("answer.produced", F.to_date(F.lit(as_of)))
+    return sent.join(answers, "claim_id", "left").select(
+        "claim_id", "last.practice", "last.payer_id", "n_submissions", F.col("last.submitted_at").alias("last_submitted"),
+        F.col("last.total_charge").alias("charge"), F.col("answer").isNotNull().alias("answered"), "answer.status",
+        F.date_diff(until, F.to_date("last.submitted_at")).alias("wait_days"),
+        F.coalesce("paid", F.lit(Decimal("0.00"))).cast("decimal(18,2)").alias("paid"),
+    )
+
+
+def roll_forward_receivables(submissions: DataFrame, posted: DataFrame) -> DataFrame:
+    """What each payer owes from month to month: opening, billed, paid, written off and closing.
+
+    A claim is billed once, to the payer and in the month of its first
+    submission. Its postings fall in the month they were produced, or in
+    that of their file's arrival if this cannot be read.
+    """
+    first = F.min_by(F.struct("payer_id", "submitted_at", "total_charge"), F.struct("submitted_at", "submission_id"))
+    claims = _sent(submissions).groupBy("claim_id").agg(first.alias("first")).select("claim_id", "first.*")
+    month = F.coalesce(parse_loose_date("txn_production_date"), "modified_at")
+    moves = posted.select("claim_id", month.alias("at"), "paid", "patient", (F.col("excluded") - F.col("patient")).alias("contractual")).join(
+        claims.select("claim_id", "payer_id"), "claim_id"
+    )
+    bills = claims.select("payer_id", F.col("submitted_at").alias("at"), F.col("total_charge").alias("billed"))
+    parts = ["billed", "paid", "patient", "contractual"]
+    months = bills.unionByName(moves.drop("claim_id"), allowMissingColumns=True).groupBy("payer_id", F.date_format("at", "yyyy-MM").alias("month")).agg(
+        *[F.coalesce(F.sum(c), F.lit(Decimal("0"))).cast("decimal(18,2)").alias(c) for c in parts]
+    )
+    # One row per payer and month.
+    change = F.col("billed") - F.col("paid") - F.col("patient") - F.col("contractual")
+    closing = F.sum(change).over(Window.partitionBy("payer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.select(
+        "payer_id", "month", (closing - change).cast("decimal(18,2)").alias("opening"), *parts, closing.cast("decimal(18,2)").alias("closing")
+    )
+
+
 def payer_turnaround(claims: DataFrame) -> DataFrame:
     """Per payer and month: the days from a claim's service end to the remittance that answers it.
 
@@ -216,3 +271,34 @@ SELECT Action_Classification, Denial_Category, count(*) AS n_denied, count(n) AS
        round(coalesce(sum(value) FILTER (n IS NOT NULL), 0), 2) AS predicted, coalesce(sum(paid), 0) AS paid,
        sum(paid) / nullif(sum(value) FILTER (n IS NOT NULL), 0) AS paid_to_predicted
 FROM scored GROUP BY ALL"""
+
+DATED_POSTINGS_SQL = f"""
+WITH {POSTINGS_SQL},
+dated AS (
+  SELECT p.*, i.modified_at, CASE WHEN regexp_full_match(trim(r.production_date), '[0-9]{{8}}|[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?|[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}')
+       THEN try_strptime(trim(r.production_date), ['%Y%m%d', '%Y-%m-%d', '%Y-%m-%dT%H:%M:%S', '%Y/%m/%d']) END AS produced
+  FROM posting p JOIN inventory i USING (file_id) LEFT JOIN remittances r USING (file_id, txn_seq)),
+sent AS (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY submitted_at, submission_id) AS n,
+                count(*) OVER (PARTITION BY claim_id) AS n_submissions
+         FROM claim_submissions WHERE submitted_at IS NOT NULL AND claim_id <> '')"""
+
+TRACK_SUBMITTED_CLAIMS_SQL = f"""{DATED_POSTINGS_SQL},
+counting AS (SELECT s.claim_id, d.status, d.paid, d.file_id, d.claim_seq, CAST(d.produced AS DATE) AS day
+             FROM sent s JOIN dated d USING (claim_id) WHERE s.n = s.n_submissions AND CAST(d.produced AS DATE) >= CAST(s.submitted_at AS DATE)),
+money AS (SELECT claim_id, sum(coalesce(paid, 0)) AS paid FROM counting GROUP BY claim_id),
+answer AS (SELECT * FROM counting WHERE status IS DISTINCT FROM '22'
+           QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY day, file_id, claim_seq) = 1)
+SELECT s.claim_id, practice, payer_id, n_submissions, submitted_at AS last_submitted, total_charge AS charge, a.claim_id IS NOT NULL AS answered,
+       a.status, coalesce(a.day, DATE '2025-07-01') - CAST(submitted_at AS DATE) AS wait_days, coalesce(m.paid, 0) AS paid
+FROM sent s LEFT JOIN money m USING (claim_id) LEFT JOIN answer a USING (claim_id) WHERE n = n_submissions"""
+
+ROLL_FORWARD_RECEIVABLES_SQL = f"""{DATED_POSTINGS_SQL},
+share AS (SELECT file_id, claim_seq, sum(coalesce(amount, 0)) FILTER (group_code = 'PR' AND reason_code IN ('1', '2', '3')) AS patient,
+                 sum(coalesce(amount, 0)) FILTER (group_code = 'CO' AND reason_code = '45') AS contractual FROM chosen GROUP BY ALL),
+move AS (SELECT payer_id, submitted_at AS moved_at, total_charge AS billed, 0 AS paid, 0 AS patient, 0 AS contractual FROM sent WHERE n = 1
+         UNION ALL SELECT s.payer_id, coalesce(d.produced, d.modified_at), 0, coalesce(d.paid, 0), coalesce(h.patient, 0), coalesce(h.contractual, 0)
+         FROM sent s JOIN dated d USING (claim_id) LEFT JOIN share h USING (file_id, claim_seq) WHERE s.n = 1),
+total AS (SELECT payer_id, strftime(moved_at, '%Y-%m') AS month, sum(billed) AS billed, sum(paid) AS paid, sum(patient) AS patient, sum(contractual) AS contractual
+          FROM move GROUP BY ALL),
+closed AS (SELECT *, sum(billed - paid - patient - contractual) OVER (PARTITION BY payer_id ORDER BY month) AS closing FROM total)
+SELECT payer_id, month, closing - (billed - paid - patient - contractual) AS opening, billed, paid, patient, contractual, closing FROM closed"""

@@ -229,3 +229,13 @@ def build_procedure_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Denial rate, usual reasons and usual remarks of every procedure in the remittances."""
     lk = Lookups(spark, folder)
     return profiles.build_procedure_profiles(profiles.coded_lines(claim_accounts(spark, folder), lk.aliases), lk.cpt)
+
+
+def track_submitted_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claim sent to a payer, with its answer or the time it has been waiting."""
+    return ledger.track_submitted_claims(read_table(spark, folder, "claim_submissions"), ledger.postings(remit_files(spark, folder)))
+
+
+def roll_forward_receivables(spark: SparkSession, folder: str) -> DataFrame:
+    """The money that each payer owes, carried from month to month."""
+    return ledger.roll_forward_receivables(read_table(spark, folder, "claim_submissions"), ledger.postings(remit_files(spark, folder)))

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "remit_files", "claim_store", "payer_rules", "payer_directory", "practices", "fee_schedule",
+    "remit_files", "claim_store", "claim_submissions", "payer_rules", "payer_directory", "practices", "fee_schedule",
     "carc_codes", "rarc_codes", "cpt_profiles", "reason_aliases",
 ]
 

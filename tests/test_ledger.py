@@ -20,6 +20,8 @@ CASES = {
     "net_recoverable_balances": ledger.NET_RECOVERABLE_BALANCES_SQL,
     "underpaid_lines": ledger.UNDERPAID_LINES_SQL,
     "backtest_recovery_estimates": ledger.BACKTEST_RECOVERY_ESTIMATES_SQL,
+    "track_submitted_claims": ledger.TRACK_SUBMITTED_CLAIMS_SQL,
+    "roll_forward_receivables": ledger.ROLL_FORWARD_RECEIVABLES_SQL,
     "build_procedure_profiles": profiles.PROCEDURE_PROFILES_SQL,
 }
 
