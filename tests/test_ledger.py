@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from remitflow.operators import ledger, profiles
+from remitflow.operators import ledger, profiles, submissions
 from remitflow.plans import remit_jobs
 from tests import bruteforce_remit as bf
 from tests.compare import assert_same
@@ -22,6 +22,7 @@ CASES = {
     "backtest_recovery_estimates": ledger.BACKTEST_RECOVERY_ESTIMATES_SQL,
     "track_submitted_claims": ledger.TRACK_SUBMITTED_CLAIMS_SQL,
     "roll_forward_receivables": ledger.ROLL_FORWARD_RECEIVABLES_SQL,
+    "review_unsubmitted_claims": submissions.REVIEW_UNSUBMITTED_CLAIMS_SQL,
     "build_procedure_profiles": profiles.PROCEDURE_PROFILES_SQL,
 }
 
