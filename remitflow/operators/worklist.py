@@ -10,9 +10,11 @@ critical`` cannot be answered by a per-partition top-k.
 
 from __future__ import annotations
 
+import heapq
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import AS_OF
@@ -95,6 +97,62 @@ def expired_appeals(claims: DataFrame, rules: DataFrame, as_of: str = AS_OF) ->
     )
 
 
+def expected_recovery() -> Column:
+    return (F.col("Balance_Amount") * F.col("Payer_Yield_Rate")).cast("decimal(20,6)")
+
+
+def net_recovery() -> Column:
+    """What an appeal is expected to bring, after the cost of working it."""
+    net = (
+        expected_recovery() * F.coalesce(F.col("Avg_Recovery_Rate"), F.lit(Decimal("50"))) * F.lit(HUNDREDTH)
+        - F.coalesce(F.col("Rework_Cost_USD"), F.lit(Decimal("30")))
+    )
+    return F.round(net, 2).cast("decimal(12,2)")
+
+
+def _best_plan(appeals: pd.DataFrame, per_day: int) -> pd.DataFrame:
+    """One department's appeals with the day (from 0) each is worked on; those that do not fit are left out.
+
+    Appeals are taken by deadline. Whenever more are taken than can be worked
+    by then, the least valuable one is dropped, which keeps the sum as large as it can be.
+    """
+    appeals = appeals.sort_values(["days", "Claim_ID"], ignore_index=True)
+    taken: list[tuple[Decimal, int]] = []
+    for i, (value, days) in enumerate(zip(appeals["value"], appeals["days"], strict=True)):
+        heapq.heappush(taken, (value, i))
+        if len(taken) > days * per_day:
+            heapq.heappop(taken)
+    worked = appeals.loc[sorted(i for _, i in taken)].reset_index(drop=True)
+    worked["day"] = worked.index // per_day
+    return worked[["Claim_ID", "department", "value", "last_day", "day"]]
+
+
+def schedule_appeals(
+    claims: DataFrame, carc: DataFrame, rules: DataFrame, as_of: str = AS_OF, per_day: int = 1
+) -> DataFrame:
+    """Which open appeals each department works on which day, so that the most money is won back in time.
+
+    A department can work ``per_day`` appeals a day from ``as_of`` on. Of the
+    appeals with one deadline, no more can be worked than there are places until
+    then, so only the most valuable ones reach the task that plans for a
+    department: their number depends on the deadlines, not on the claims.
+    """
+    start = F.to_date(F.lit(as_of))
+    last_day = F.date_add(F.to_date("Denial_TS"), F.col("Appeal_Deadline_Days"))
+    appeals = appealable(claims, rules, as_of).join(bounded_broadcast(carc.drop("Group_Code")), "CARC_Code").select(
+        "Claim_ID", F.col("Route_To_Department").alias("department"), net_recovery().alias("value"), last_day.alias("last_day"),
+        (F.date_diff(last_day, start) + 1).alias("days"),
+    ).where("value > 0 AND days > 0")
+    longest = appeals.agg(F.max("days")).first()[0] or 0
+    best = Window.partitionBy("department", "last_day").orderBy(F.desc("value"), "Claim_ID")
+    # The first limit is a constant, so that it also works before the shuffle.
+    fitting = appeals.withColumn("place", F.row_number().over(best)).where(F.col("place") <= longest * per_day)
+    planned = fitting.where(F.col("place") <= F.col("days") * per_day).drop("place").groupBy("department").applyInPandas(
+        lambda frame: _best_plan(frame, per_day), "Claim_ID string, department string, value decimal(12,2), last_day date, day int"
+    )
+    return planned.select("Claim_ID", "department", "value", "last_day", F.date_add(start, F.col("day")).alias("work_day"))
+
+
 def work_queue(
     claims: DataFrame,
     carc: DataFrame,
@@ -109,14 +167,9 @@ def work_queue(
         .join(bounded_broadcast(carc.drop("Group_Code")), "CARC_Code", "left")
         .join(bounded_broadcast(cpt), "CPT_Code", "left")
     )
-    expected = (F.col("Balance_Amount") * F.col("Payer_Yield_Rate")).cast("decimal(20,6)")
-    net = (
-        F.col("Expected_Recovery_Value") * F.coalesce(F.col("Avg_Recovery_Rate"), F.lit(Decimal("50"))) * F.lit(HUNDREDTH)
-        - F.coalesce(F.col("Rework_Cost_USD"), F.lit(Decimal("30")))
-    )
     facts = (
-        facts.withColumn("Expected_Recovery_Value", expected)
-        .withColumn("Net_Recovery_Value", F.round(net, 2).cast("decimal(12,2)"))
+        facts.withColumn("Expected_Recovery_Value", expected_recovery())
+        .withColumn("Net_Recovery_Value", net_recovery())
         .withColumn("Denial_Category", denial_category(F.col("Denial_Category"), F.col("CARC_Code")))
         .withColumn(
             "Time_Sensitivity",

@@ -43,6 +43,12 @@ def work_queue(spark: SparkSession, folder: str) -> DataFrame:
     return worklist.work_queue(read_claim_store(spark, folder), lk.carc, lk.cpt, lk.rules)
 
 
+def schedule_appeals(spark: SparkSession, folder: str) -> DataFrame:
+    """A plan of open appeals by department and day."""
+    lk = Lookups(spark, folder)
+    return worklist.schedule_appeals(read_claim_store(spark, folder), lk.carc, lk.rules)
+
+
 def appealable_denials(spark: SparkSession, folder: str) -> DataFrame:
     lk = Lookups(spark, folder)
     return worklist.appealable_denials(read_claim_store(spark, folder), lk.rules)
