@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitflow.operators import accounting, catalogs, ledger, loader, profiles, remit_reports, remit_tables, submissions
+from remitflow.operators import accounting, catalogs, denial_risk, ledger, loader, profiles, remit_reports, remit_tables, submissions
 from remitflow.operators.segments import segment_rows
 from remitflow.sources.files import accepted_files, file_inventory, read_listing
 from remitflow.sources.scratch import materialize
@@ -245,3 +245,8 @@ def review_unsubmitted_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Every claim that is ready but not sent, with what could get it denied."""
     measured = build_procedure_profiles(spark, folder)
     return submissions.review_unsubmitted_claims(read_table(spark, folder, "claim_submissions"), measured, Lookups(spark, folder).cpt)
+
+
+def predict_denials(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each newer or unsent claim is to be denied."""
+    return denial_risk.predict_denials(read_table(spark, folder, "claim_submissions"), ledger.postings(remit_files(spark, folder)))
