@@ -54,7 +54,9 @@ COUNTS = "order|invoice|version|page|isbn|total|year"
 DIGESTS = "commit|sha|md5|hash|digest|checksum|uuid|base64|http"
 ASSIGNED = r"(?:token|secret|passw|api.?key|access.?key|credential|auth)[a-z_\x20]*[\"']?\s*[:=]\s*[\"']?$"
 CONTEXT_CHARS = 24
-SAMPLE, ROUNDS, DEPTH = 4_000, 8, 3
+ROUNDS, DEPTH = 8, 3
+#: Above so many judged candidates, those of a generator weigh less, so that a frequent form does not drown the others.
+EVEN = 4_000
 #: Least share of personal numbers among those above the threshold.
 PRECISION = 0.98
 
@@ -196,20 +198,21 @@ def _chance(model: GBTClassificationModel, featured: DataFrame) -> DataFrame:
 
 
 def _train(featured: DataFrame) -> tuple[GBTClassificationModel, dict[str, float]] | None:
-    """Trees fitted on a bounded sample of confirmed and refuted candidates, and the lowest threshold of the wanted precision by generator.
+    """Trees fitted on all confirmed and refuted candidates but a third, and from that third the lowest threshold of the wanted precision by generator.
 
-    Each generator gives an equal part of the sample at most. None if the
-    sample has one class only. A generator without a precise threshold is left out.
+    None if the candidates have one class only. A generator without a precise threshold is left out.
     """
-    known = featured.where("sure OR refuted").select("kind", "features", F.col("sure").cast("double").alias("label"), F.xxhash64("found", "row", "start").alias("h"))
-    parts = [known.where(F.col("kind") == k).orderBy("h").limit(SAMPLE) for k in GENERATORS]
-    sample = materialize(reduce(DataFrame.unionAll, parts).withColumn("test", F.col("h") % 3 == 0), "candidate-sample")
-    learn = sample.where("NOT test")
-    if learn.select("label").distinct().count() < 2:
+    h = F.xxhash64("found", "row", "start")
+    known = featured.where("sure OR refuted").select("kind", "features", F.col("sure").cast("double").alias("label"), (h % 3 == 0).alias("test"))
+    known = materialize(known, "judged-candidates")
+    counts = known.where("NOT test").groupBy("kind", "label").count().collect()
+    if len({r.label for r in counts}) < 2:
         return None
-    model = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, seed=0).fit(learn)
+    total = {k: sum(r["count"] for r in counts if r.kind == k) for k in GENERATORS}
+    weight = F.coalesce(*[F.when(F.col("kind") == k, min(1.0, EVEN / max(n, 1))) for k, n in total.items()])
+    model = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, seed=0, weightCol="weight").fit(known.where("NOT test").withColumn("weight", weight))
     steps = [F.struct(F.lit(t / 20).alias("least"), F.avg(F.when(F.col("chance") >= t / 20, F.col("label"))).alias("right")) for t in range(10, 20)]
-    found = _chance(model, sample.where("test")).groupBy("kind").agg(F.array(*steps).alias("steps")).collect()
+    found = _chance(model, known.where("test")).groupBy("kind").agg(F.array(*steps).alias("steps")).collect()
     precise = {r.kind: [s["least"] for s in r.steps if s["right"] is not None and s["right"] >= PRECISION] for r in found}
     return model, {k: min(v) for k, v in precise.items() if v}
 

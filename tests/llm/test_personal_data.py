@@ -2,9 +2,10 @@ import random
 import re
 import time
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from remitflow.llm.personal_data import find_personal_data
+from remitflow.llm.personal_data import _train, find_personal_data
 
 #: The patterns as a reader would write them, without care for speed.
 PLAIN = {
@@ -94,3 +95,12 @@ def test_time_grows_with_the_numbers_in_a_text(spark):
 
     seconds(10)
     assert seconds(20_000) < 6 * seconds(5_000)
+
+
+def test_trees_learn_from_all_judged_candidates(spark):
+    """Made-up candidates; those that come first in the order of their hash are all personal."""
+    rows = spark.range(12_000).select(F.lit("number").alias("kind"), F.col("id").cast("string").alias("found"), F.col("id").alias("row"), F.lit(0).cast("long").alias("start"))
+    rows = rows.withColumn("sure", F.xxhash64("found", "row", "start") < 0).withColumn("refuted", ~F.col("sure"))
+    featured = rows.withColumn("features", array_to_vector(F.array(F.col("sure").cast("double"), F.lit(1.0))))
+    model, least = _train(featured)
+    assert set(least) == {"number"} and model.transform(featured).where("prediction != CAST(sure AS double)").count() == 0
