@@ -14,8 +14,8 @@ from remitflow.llm import exact_copies, language_id, leaks, mixing, near_copies
 from remitflow.sources.scratch import materialize
 from remitflow.sources.tables import read_table
 
-#: Labelled documents, about, that are kept from the language model to see how it scores text in languages it knows.
-HELD_OUT = 4_000
+#: Share of the labelled documents that are kept from the language model to see how it scores text in languages it knows.
+HELD_OUT = 0.25
 #: Share of them that may score below the least score with which a document stays.
 LOST = 0.005
 #: What the mix adds to the documents.
@@ -40,17 +40,35 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     language. With fewer than 1 / LOST of them there is no telling, and only
     texts without letters go. Without any label, all documents stay.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(HELD_OUT / max(labelled.count(), 1), 0.25)
-    held_out = F.pmod(F.xxhash64(F.lit("held out"), "text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    network = language_id.train(labelled.where(~held_out))
+    labelled = F.col("lang").isNotNull() & F.col("text").isNotNull()
+    held_out = F.pmod(F.xxhash64(F.lit("held out"), "text"), F.lit(1_000_000)) < int(HELD_OUT * 1_000_000)
+    network = language_id.train(docs.where(labelled & ~held_out))
     if network is None:
         return docs
-    known = language_id.identify(labelled.where(held_out).select(F.col("lang").alias("doc_id"), "text"), network)
-    scores = sorted(r.score for r in known.where("doc_id = lang_pred").select("score").collect())
-    least = scores[int(LOST * len(scores))] if len(scores) * LOST >= 1 else 0.0
-    found = language_id.identify(docs.withColumn("doc_id", _row_id()), network)
-    return _joined(docs, found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least)), "left_semi")
+    # Every text is read once; the held-out ones carry their language along.
+    key = F.struct(_row_id().alias("row"), F.when(labelled & held_out, F.col("lang")).alias("lang"))
+    found = materialize(language_id.identify(docs.select(key.alias("doc_id"), "text"), network), "document-languages")
+    least = _least_score(found.where("doc_id.lang = lang_pred"))
+    kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least))
+    return _joined(docs, kept.select(F.col("doc_id.row").alias("doc_id")), "left_semi")
+
+
+def _least_score(right: DataFrame) -> float:
+    """The score below which the share LOST of all scores lies; 0 if that is less than one score.
+
+    Counts of scores in narrow steps tell in which step it lies; only that step is sorted.
+    """
+    step = F.floor(F.col("score") * 10_000)
+    counts = right.groupBy(step.alias("step")).count().orderBy("step").collect()
+    n = sum(r["count"] for r in counts)
+    left = int(LOST * n)
+    if n * LOST < 1:
+        return 0.0
+    for r in counts:
+        if left < r["count"]:
+            return right.where(step == r.step).orderBy("score").offset(left).first().score
+        left -= r["count"]
+    return 0.0
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -52,3 +54,13 @@ def test_languages_that_were_not_taught_are_rejected(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     left = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
     assert len([i for i in left if i < 600]) >= 570 and len([i for i in left if i >= 1000]) <= 5
+
+
+def test_least_score_comes_from_all_held_out_documents(spark, monkeypatch):
+    """Made-up texts; a stand-in for the network gives one in ten of them a higher score than the others."""
+    place = F.pmod(F.xxhash64(F.lit("held out"), "text"), F.lit(1_000_000))
+    score = F.when(place < 100_000, 0.9).otherwise(0.5)
+    monkeypatch.setattr(corpus_pipeline.language_id, "train", lambda labelled: "network")
+    monkeypatch.setattr(corpus_pipeline.language_id, "identify", lambda docs, network: docs.select("doc_id", F.lit("en").alias("lang_pred"), score.alias("score")))
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"), F.lit("en").alias("lang"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 40_000
