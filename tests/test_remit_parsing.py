@@ -1,11 +1,13 @@
 """The Spark 835 parsers give exactly the rows of a plain file-at-a-time reader."""
 
 import os
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from remitflow.operators import remit_tables
 from remitflow.plans import remit_jobs
 from tests import bruteforce_remit as bf
 
@@ -118,3 +120,12 @@ def test_merge_claim_store(spark, request, which):
     for cid, v in loaded.items():
         merged[cid] = (*[v[k] for k in bf.CLAIM_KEYS], True)
     assert_rows(remit_jobs.merge_claim_store(spark, folder), list(merged.values()))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_envelope_audit_cuts_a_text_into_segments_once(spark):
+    files = spark.createDataFrame([(1, "/p/a.edi", "ST*835*1~SE*2*1~")], "file_id long, path string, text string")
+    assert len(re.findall(r"split\(text#\d+, ~, ", _plan(remit_tables.audit_envelopes(files)))) == 1
