@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from remitflow.operators import remit_tables
+from remitflow.operators import accounting, remit_tables
 from remitflow.plans import remit_jobs
 from tests import bruteforce_remit as bf
 
@@ -126,6 +126,15 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_recoverable_adjustments_parse_a_claim_once(spark):
+    """A made-up file. A filter on the parsed claim would be moved below the parsing and repeat it."""
+    text = "ST*835*1~CLP*A*4*10.00*0.00~CAS*CO*16*10.00~SVC*HC:1*10.00*0.00~CAS*CO*16*10.00~SE*6*1~"
+    files = spark.createDataFrame([(1, "/p/a.edi", "p", None, 1, text)], "file_id long, path string, practice_type string, modified_at timestamp_ntz, load_run int, text string")
+    found = accounting.recoverable_adjustments(accounting.claim_accounts(remit_tables.claim_rows(files)))
+    assert [(r.level, r.reason_code) for r in found.collect()] == [("line", "16")]
+    assert "Filter" not in _plan(found)
+
+
 def test_envelope_audit_cuts_a_text_into_segments_once(spark):
     files = spark.createDataFrame([(1, "/p/a.edi", "ST*835*1~SE*2*1~")], "file_id long, path string, text string")
     assert len(re.findall(r"split\(text#\d+, ~, ", _plan(remit_tables.audit_envelopes(files)))) == 1
