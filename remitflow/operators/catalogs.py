@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.values import money
 from remitflow.operators.lookups import bounded_broadcast
-from remitflow.operators.remit_tables import LINE_FIELDS, line_array
+from remitflow.operators.remit_tables import LINE_FIELDS, service_lines
 
 
 def lines_with_context(claims: DataFrame) -> DataFrame:
     """Service lines with their file's practice and their transaction's payer ID."""
-    x = claims.select(
-        "file_id", "claim_seq", "practice_type", "txn_payer_id",
-        F.explode(line_array(F.col("parts"))).alias("l"),
-    )
-    return x.select(
+    return service_lines(claims, "practice_type", "txn_payer_id").select(
         "file_id", "claim_seq", F.col("practice_type").alias("practice"),
-        F.col("txn_payer_id").alias("payer_id"),
-        *[F.col(f"l.{c}").alias(c) for c in LINE_FIELDS],
+        F.col("txn_payer_id").alias("payer_id"), *LINE_FIELDS,
     )
 
 

@@ -6,9 +6,12 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from remitflow.operators import accounting, remit_tables
+from remitflow.operators.export import export_transactions
 from remitflow.plans import remit_jobs
+from remitflow.plans.pipeline import round_trip_report
 from tests import bruteforce_remit as bf
 
 
@@ -138,3 +141,17 @@ def test_recoverable_adjustments_parse_a_claim_once(spark):
 def test_envelope_audit_cuts_a_text_into_segments_once(spark):
     files = spark.createDataFrame([(1, "/p/a.edi", "ST*835*1~SE*2*1~")], "file_id long, path string, text string")
     assert len(re.findall(r"split\(text#\d+, ~, ", _plan(remit_tables.audit_envelopes(files)))) == 1
+
+
+def _made_up_files(spark):
+    """One made-up file, from a leaf that is easy to count in a plan."""
+    text = "ST*835*1~CLP*A*4*10.00*0.00~SVC*HC:1:25*10.00*0.00~DTM*472*20240101~CAS*CO*16*10.00~LQ*HE*M1~SE*7*1~"
+    return spark.range(1).selectExpr(
+        "id AS file_id", "'/p/a.edi' AS path", "'p' AS practice_type", "timestamp_ntz'2024-01-01' AS modified_at", "1 AS load_run", f"'{text}' || id AS text"
+    )
+
+
+def test_denied_lines_read_only_the_fields_they_need(spark):
+    lines = accounting.denied_lines(remit_tables.claim_rows(_made_up_files(spark)))
+    assert [(r.procedure_code, r.has_modifier, r.reason_code, r.denied_amount) for r in lines.collect()] == [("1", True, "16", 10)]
+    assert "line_ref" not in _plan(lines)
