@@ -155,3 +155,9 @@ def test_denied_lines_read_only_the_fields_they_need(spark):
     lines = accounting.denied_lines(remit_tables.claim_rows(_made_up_files(spark)))
     assert [(r.procedure_code, r.has_modifier, r.reason_code, r.denied_amount) for r in lines.collect()] == [("1", True, "16", 10)]
     assert "line_ref" not in _plan(lines)
+
+
+def test_reconciliation_reads_only_the_charges_of_lines(spark):
+    checked = accounting.reconcile_claims(accounting.claim_accounts(remit_tables.claim_rows(_made_up_files(spark))))
+    assert [(r.line_billed, r.balanced_by) for r in checked.collect()] == [(10, "line")]
+    assert "line_ref" not in _plan(checked)
