@@ -161,3 +161,9 @@ def test_reconciliation_reads_only_the_charges_of_lines(spark):
     checked = accounting.reconcile_claims(accounting.claim_accounts(remit_tables.claim_rows(_made_up_files(spark))))
     assert [(r.line_billed, r.balanced_by) for r in checked.collect()] == [(10, "line")]
     assert "line_ref" not in _plan(checked)
+
+
+def test_a_filter_on_envelope_checks_does_not_repeat_them(spark):
+    audited = remit_tables.audit_envelopes(_made_up_files(spark)).where("NOT complete")
+    assert [r.n_st for r in audited.collect()] == [1]
+    assert _plan(audited).count("se_count_ok, ") <= 2
