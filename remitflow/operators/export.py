@@ -1,8 +1,8 @@
 """Render stored remittance tables back into 835 text, one interchange per transaction.
 
 The stored tables are separate (claims, lines, adjustments, remarks, PLB,
-transaction headers), so export first turns every row into the segment it
-came from, tagged with a sort key, then gathers them: segments by claim
+transaction headers), so export first turns every row into the segments it
+came from, each with a sort key, then gathers them: segments by claim
 (file_id, claim_seq), claims and PLB segments by transaction (file_id,
 txn_seq). Each gather is one grouped shuffle on keys that start with file_id
 and holds at most one transaction's segments. BPR02 is recomputed as claims
@@ -27,11 +27,18 @@ def _txt(c: Column) -> Column:
 
 def segment(*elements: Column) -> Column:
     """Elements joined by '*', trailing empty elements dropped."""
-    return F.regexp_replace(F.concat_ws("*", *[_txt(e) for e in elements]), "[*]+$", "")
+    return F.rtrim(F.concat_ws("*", *[_txt(e) for e in elements]), F.lit("*"))
 
 
-def _key(*parts: Column) -> Column:
-    return F.array(*[p.cast("int") for p in parts])
+def _key(line: Column, order: int | Column, seq: Column | None = None) -> Column:
+    """A segment's place in its claim as one number: by line (-1: the claim's own), kind of segment, then sequence."""
+    line_order = (line.cast("bigint") + 1) * 8 + order
+    return line_order * (1 << 32) + (F.lit(0) if seq is None else seq)
+
+
+def _placed(rows: list[tuple[Column, Column, Column]]) -> Column:
+    """Segments with their place, those to keep."""
+    return F.array_compact(F.array(*[F.when(keep, F.struct(key.alias("k"), seg.alias("s"))) for key, seg, keep in rows]))
 
 
 def _any(*cols: Column) -> Column:
@@ -55,14 +62,10 @@ def _claim_level_rows(claims: DataFrame) -> DataFrame:
         (4, segment(F.lit("DTM"), F.lit("232"), c("service_from")), c("service_from").isNotNull()),
         (5, segment(F.lit("DTM"), F.lit("233"), c("service_to")), c("service_to").isNotNull()),
     ]
-    out = None
-    for order, seg, keep in rows:
-        r = claims.where(keep).select(
-            "file_id", "claim_seq", _key(F.lit(-1), F.lit(order), F.lit(0)).alias("k"), seg.alias("s"),
-            F.col("txn_seq"), F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(14,2)").alias("paid"),
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
+    return claims.select(
+        "file_id", "claim_seq", _placed([(_key(F.lit(-1), order), seg, keep) for order, seg, keep in rows]).alias("segs"),
+        F.col("txn_seq"), F.coalesce(F.col("paid"), F.lit(0)).cast("decimal(14,2)").alias("paid"),
+    )
 
 
 def _line_rows(lines: DataFrame) -> DataFrame:
@@ -70,21 +73,17 @@ def _line_rows(lines: DataFrame) -> DataFrame:
     composite = F.concat_ws(
         ":", c("qualifier"), c("procedure_code"), F.concat_ws(":", c("modifiers"))
     )
-    composite = F.regexp_replace(composite, ":+$", "")
+    composite = F.rtrim(composite, F.lit(":"))
     rows = [
         (0, segment(F.lit("SVC"), composite, c("billed"), c("paid"), F.lit(""), c("units")), F.lit(True)),
         (1, segment(F.lit("DTM"), F.lit("472"), c("service_date")), c("service_date").isNotNull()),
         (3, segment(F.lit("REF"), F.lit("6R"), c("line_ref")), c("line_ref").isNotNull()),
         (4, segment(F.lit("AMT"), F.lit("B6"), c("allowed")), c("allowed").isNotNull()),
     ]
-    out = None
-    for order, seg, keep in rows:
-        r = lines.where(keep).select(
-            "file_id", "claim_seq", _key(c("line_seq"), F.lit(order), F.lit(0)).alias("k"), seg.alias("s"),
-            F.lit(None).cast("int").alias("txn_seq"), _no_paid(),
-        )
-        out = r if out is None else out.unionByName(r)
-    return out
+    return lines.select(
+        "file_id", "claim_seq", _placed([(_key(c("line_seq"), order), seg, keep) for order, seg, keep in rows]).alias("segs"),
+        F.lit(None).cast("int").alias("txn_seq"), _no_paid(),
+    )
 
 
 def _cas_rows(adjustments: DataFrame) -> DataFrame:
@@ -98,23 +97,18 @@ def _cas_rows(adjustments: DataFrame) -> DataFrame:
         F.first("line_seq").alias("line_seq"),
         F.sort_array(F.collect_list(trip)).alias("trips"),
     )
-    seg = F.regexp_replace(
-        F.concat_ws("*", F.lit("CAS"), _txt(F.col("group_code")), F.concat_ws("*", F.transform("trips", lambda t: t["t"]))),
-        "[*]+$", "",
-    )
+    seg = segment(F.lit("CAS"), F.col("group_code"), F.concat_ws("*", F.col("trips.t")))
+    key = _key(F.coalesce(F.col("line_seq"), F.lit(-1)), F.when(F.col("line_seq").isNull(), 1).otherwise(2), F.col("cas_seq"))
     return g.select(
-        "file_id", "claim_seq",
-        _key(F.coalesce(F.col("line_seq"), F.lit(-1)), F.when(F.col("line_seq").isNull(), 1).otherwise(2),
-             F.col("cas_seq")).alias("k"),
-        seg.alias("s"), F.lit(None).cast("int").alias("txn_seq"), _no_paid(),
+        "file_id", "claim_seq", _placed([(key, seg, F.lit(True))]).alias("segs"), F.lit(None).cast("int").alias("txn_seq"), _no_paid(),
     )
 
 
 def _remark_rows(remarks: DataFrame) -> DataFrame:
+    key = _key(F.coalesce(F.col("line_seq"), F.lit(-1)), 6, F.col("lq_seq"))
     return remarks.select(
         "file_id", "claim_seq",
-        _key(F.coalesce(F.col("line_seq"), F.lit(-1)), F.lit(6), F.col("lq_seq")).alias("k"),
-        segment(F.lit("LQ"), F.lit("HE"), F.col("remark_code")).alias("s"),
+        _placed([(key, segment(F.lit("LQ"), F.lit("HE"), F.col("remark_code")), F.lit(True))]).alias("segs"),
         F.lit(None).cast("int").alias("txn_seq"), _no_paid(),
     )
 
@@ -130,12 +124,12 @@ def claim_texts(claims: DataFrame, lines: DataFrame, adjustments: DataFrame, rem
     g = rows.groupBy("file_id", "claim_seq").agg(
         F.max("txn_seq").alias("txn_seq"),
         F.max("paid").alias("paid"),
-        F.sort_array(F.collect_list(F.struct("k", "s"))).alias("segs"),
+        F.sort_array(F.flatten(F.collect_list("segs"))).alias("segs"),
     )
     return g.select(
         "file_id", "txn_seq", "claim_seq", "paid",
         F.size("segs").alias("n_segments"),
-        F.concat_ws(SEG_END, F.transform("segs", lambda x: x["s"])).alias("text"),
+        F.concat_ws(SEG_END, F.col("segs.s")).alias("text"),
     )
 
 

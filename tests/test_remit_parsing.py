@@ -167,3 +167,14 @@ def test_a_filter_on_envelope_checks_does_not_repeat_them(spark):
     audited = remit_tables.audit_envelopes(_made_up_files(spark)).where("NOT complete")
     assert [r.n_st for r in audited.collect()] == [1]
     assert _plan(audited).count("se_count_ok, ") <= 2
+
+
+def test_export_reads_each_table_once(spark):
+    files = _made_up_files(spark)
+    claims = remit_tables.claim_rows(files)
+    exported = export_transactions(
+        remit_tables.remittances(files), remit_tables.claim_payments(claims), remit_tables.service_lines(claims),
+        remit_tables.claim_adjustments(claims), remit_tables.line_remarks(claims), remit_tables.provider_balance_adjustments(files),
+    )
+    assert _plan(exported).count("Range (") == 6
+    assert "~SVC*HC:1:25*10.00*0.00~DTM*472*20240101~CAS*CO*16*10.00~LQ*HE*M1~SE*" in exported.first().text
