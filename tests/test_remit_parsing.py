@@ -178,3 +178,13 @@ def test_export_reads_each_table_once(spark):
     )
     assert _plan(exported).count("Range (") == 6
     assert "~SVC*HC:1:25*10.00*0.00~DTM*472*20240101~CAS*CO*16*10.00~LQ*HE*M1~SE*" in exported.first().text
+
+
+def test_round_trip_report_counts_repeats_and_reads_each_table_once(spark):
+    def tables(*values):
+        rows = spark.range(len(values)).select(F.get(F.array(*map(F.lit, values)), F.col("id").cast("int")).alias("v"))
+        return dict.fromkeys(["claim_payments", "service_lines", "claim_adjustments"], rows)
+
+    report = round_trip_report(tables("a", "a", "a", "b", None), tables("a", "", "c", "c"))
+    assert {tuple(r)[1:] for r in report.collect()} == {(3, 2, 2)}
+    assert _plan(report).count("Range (") == 6
