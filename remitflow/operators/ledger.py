@@ -18,8 +18,8 @@ from remitflow.functions.values import array_sum, is_plain_decimal, money, parse
 from remitflow.operators import scoring
 from remitflow.operators.accounting import BALANCED_ADJUSTMENTS_SQL, claim_accounts, is_excluded
 from remitflow.operators.loader import VERSION_ORDER, claim_records
-from remitflow.operators.remit_tables import claim_payment_columns, claim_rows, clp_segment
-from remitflow.operators.segments import el
+from remitflow.operators.remit_tables import claim_payment_columns, claim_rows
+from remitflow.operators.segments import el, first_segment
 from remitflow.sources.files import accepted_files
 
 REVERSAL = "22"
@@ -40,7 +40,7 @@ def postings(listing: DataFrame) -> DataFrame:
     level that balances the claim, ``patient`` the former alone. ``loadable`` tells whether the claims loader
     accepts the claim's charge.
     """
-    charge = el(clp_segment(F.col("parts")), 3)
+    charge = el(first_segment(F.col("claim_text")), 3)
     loadable = (F.coalesce(charge, F.lit("")) == "") | is_plain_decimal(charge)
     posted = claim_accounts(
         claim_rows(listing).withColumn("loadable", loadable),
@@ -211,7 +211,7 @@ def payer_turnaround(claims: DataFrame) -> DataFrame:
     ``claims`` are remittance claim rows; repeated deliveries count again. The
     exact median keeps one count per distinct number of days.
     """
-    fields = claims.select("txn_payer_id", "txn_production_date", *claim_payment_columns(F.col("parts")))
+    fields = claims.select("txn_payer_id", "txn_production_date", *claim_payment_columns(F.col("claim_text")))
     produced = F.to_date(parse_loose_date("txn_production_date"))
     served = F.to_date(parse_loose_date(F.coalesce(F.nullif("service_to", F.lit("")), "service_from")))
     timed = fields.select(

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from remitflow.operators import accounting, remit_tables
+from remitflow.operators import accounting, remit_reports, remit_tables
 from remitflow.operators.export import export_transactions
 from remitflow.plans import remit_jobs
 from remitflow.plans.pipeline import round_trip_report
@@ -163,6 +163,28 @@ def test_reconciliation_reads_only_the_charges_of_lines(spark):
     assert "line_ref" not in _plan(checked)
 
 
+def _cuts_into_all_segments(df):
+    return re.findall(r"split\([^,()]+, ~, ", _plan(df))
+
+
+def test_department_workload_cuts_only_headers_into_all_segments(spark):
+    carc = spark.createDataFrame([("16", "Coding")], "CARC_Code string, Route_To_Department string")
+    routed = accounting.route_denials(accounting.claim_accounts(remit_tables.claim_rows(_made_up_files(spark))), carc)
+    work = accounting.department_workload(routed)
+    assert [(r.department, r.n_claims, r.recoverable_amount) for r in work.collect()] == [("Coding Review", 1, 10)]
+    assert len(_cuts_into_all_segments(work)) == 1
+
+
+def test_claims_of_badly_ordered_files_keep_their_number_and_transaction(spark):
+    """A made-up file: a claim before the first header, a PLB inside a header and one between two claims."""
+    text = "CLP*A~ST*835*1~PLB*1~N1*PR*First~CLP*B~PLB*1~DTM*232*1~CLP*C~SE*1~CLP*D~ST*835*2~SE*2~ST*835*3~N1*PR*Third~CLP*E~GE*1~"
+    files = _made_up_files(spark).withColumn("text", F.lit(text))
+    claims = remit_tables.claim_rows(files).select("claim_seq", "txn_seq", "txn_payer_name", "claim_text").collect()
+    assert sorted(map(tuple, claims)) == [
+        (0, None, None, "CLP*A"), (1, 0, "First", "CLP*B"), (2, 0, "First", "CLP*C"), (3, 0, "First", "CLP*D"), (4, 2, "Third", "CLP*E~GE*1~"),
+    ]
+
+
 def test_a_filter_on_envelope_checks_does_not_repeat_them(spark):
     audited = remit_tables.audit_envelopes(_made_up_files(spark)).where("NOT complete")
     assert [r.n_st for r in audited.collect()] == [1]
