@@ -19,3 +19,10 @@ def test_payer_and_transaction_carry_over_a_file_of_many_claims(spark):
     assert {tuple(r) for r in got} == {
         ("First", 0, "20250101", 9_000), ("Second", 1, "20250202", 1_000), ("Third", 1, "20250202", 10_000), (None, None, None, 1),
     }
+
+
+def test_claims_stay_text_until_their_fields_are_read(spark):
+    """A made-up file of two claims."""
+    files = spark.createDataFrame([("ST*835*1~N1*PR*First~CLP*a*1~CAS*CO*45*5~CLP*b*1~SE*1~",)], "text string")
+    claims = files.select(F.inline(loader_claims(F.col("text"))))
+    assert [(r.text, r.payer) for r in claims.collect()] == [("CLP*a*1~CAS*CO*45*5", "First"), ("CLP*b*1~SE*1~", "First")]
