@@ -175,6 +175,12 @@ def test_department_workload_cuts_only_headers_into_all_segments(spark):
     assert len(_cuts_into_all_segments(work)) == 1
 
 
+def test_status_mix_does_not_cut_out_service_lines(spark):
+    mix = remit_reports.claim_status_mix_by_payer(remit_tables.claim_rows(_made_up_files(spark)))
+    assert [(r.status, r.n_claims, r.billed) for r in mix.collect()] == [("4", 1, 10)]
+    assert not re.search(r"SVC[()]", _plan(mix))
+
+
 def test_claims_of_badly_ordered_files_keep_their_number_and_transaction(spark):
     """A made-up file: a claim before the first header, a PLB inside a header and one between two claims."""
     text = "CLP*A~ST*835*1~PLB*1~N1*PR*First~CLP*B~PLB*1~DTM*232*1~CLP*C~SE*1~CLP*D~ST*835*2~SE*2~ST*835*3~N1*PR*Third~CLP*E~GE*1~"
