@@ -167,12 +167,12 @@ def _cuts_into_all_segments(df):
     return re.findall(r"split\([^,()]+, ~, ", _plan(df))
 
 
-def test_department_workload_cuts_only_headers_into_all_segments(spark):
+def test_department_workload_builds_only_the_segments_it_reads(spark):
     carc = spark.createDataFrame([("16", "Coding")], "CARC_Code string, Route_To_Department string")
     routed = accounting.route_denials(accounting.claim_accounts(remit_tables.claim_rows(_made_up_files(spark))), carc)
     work = accounting.department_workload(routed)
     assert [(r.department, r.n_claims, r.recoverable_amount) for r in work.collect()] == [("Coding Review", 1, 10)]
-    assert len(_cuts_into_all_segments(work)) == 1
+    assert not _cuts_into_all_segments(work)
 
 
 def test_status_mix_does_not_cut_out_service_lines(spark):
@@ -181,6 +181,12 @@ def test_status_mix_does_not_cut_out_service_lines(spark):
     assert not re.search(r"SVC[()]", _plan(mix))
 
 
+def test_service_lines_build_only_the_segments_they_read(spark):
+    lines = remit_tables.service_lines(remit_tables.claim_rows(_made_up_files(spark)))
+    assert [(r.line_seq, r.modifiers, r.service_date) for r in lines.collect()] == [(0, ["25"], "20240101")]
+    assert not _cuts_into_all_segments(lines)
+
+
 def test_claims_of_badly_ordered_files_keep_their_number_and_transaction(spark):
     """A made-up file: a claim before the first header, a PLB inside a header and one between two claims."""
     text = "CLP*A~ST*835*1~PLB*1~N1*PR*First~CLP*B~PLB*1~DTM*232*1~CLP*C~SE*1~CLP*D~ST*835*2~SE*2~ST*835*3~N1*PR*Third~CLP*E~GE*1~"
