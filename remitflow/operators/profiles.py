@@ -26,10 +26,12 @@ def coded_lines(accounts: DataFrame, aliases: DataFrame) -> DataFrame:
     adjusted = accounts.join(F.broadcast(standard_codes(aliases)), how="cross").withColumn("adjs", F.transform(
         "adjs", lambda a: a.withField("reason_code", F.coalesce(F.try_element_at("standard", a["reason_code"]), a["reason_code"]))
     ))
+    # Exploding the lines by name would make Spark filter on them first and parse every line two more times.
+    coded = F.filter("lines", lambda line: (line["qualifier"] == "HC") & (line["procedure_code"] != ""))
     lines = adjusted.select(
         F.col("status").eqNullSafe(F.lit("4")).alias("denied"), F.filter("adjs", lambda a: ~is_excluded(a)).alias("adjs"), "remarks",
-        F.explode("lines").alias("line"),
-    ).where((F.col("line.qualifier") == "HC") & (F.col("line.procedure_code") != ""))
+        F.explode(coded).alias("line"),
+    )
 
     def codes(items: str, field: str, wanted) -> Column:
         return F.array_distinct(F.transform(F.filter(items, wanted), lambda x: x[field]))

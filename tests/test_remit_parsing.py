@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from remitflow.operators import accounting, remit_reports, remit_tables
+from remitflow.operators import accounting, profiles, remit_reports, remit_tables
 from remitflow.operators.export import export_transactions
 from remitflow.plans import remit_jobs
 from remitflow.plans.pipeline import round_trip_report
@@ -175,6 +175,13 @@ def test_department_workload_builds_only_the_segments_it_reads(spark):
     assert not _cuts_into_all_segments(work)
 
 
+def test_procedure_profiles_parse_the_lines_of_a_claim_once(spark):
+    aliases = spark.createDataFrame([("X16", "16")], "code string, maps_to string")
+    lines = profiles.coded_lines(accounting.claim_accounts(remit_tables.claim_rows(_made_up_files(spark))), aliases)
+    assert [tuple(r) for r in lines.collect()] == [("1", True, ["16"], ["M1"])]
+    assert _plan(lines).count("REF\\*6R") == 1
+
+
 def test_status_mix_does_not_cut_out_service_lines(spark):
     mix = remit_reports.claim_status_mix_by_payer(remit_tables.claim_rows(_made_up_files(spark)))
     assert [(r.status, r.n_claims, r.billed) for r in mix.collect()] == [("4", 1, 10)]
