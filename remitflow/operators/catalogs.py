@@ -15,12 +15,19 @@ from remitflow.operators.lookups import bounded_broadcast
 from remitflow.operators.remit_tables import LINE_FIELDS, service_lines
 
 
-def lines_with_context(claims: DataFrame) -> DataFrame:
-    """Service lines with their file's practice and their transaction's payer ID."""
-    return service_lines(claims, "practice_type", "txn_payer_id").select(
+def lines_with_context(claims: DataFrame, *wanted: str) -> DataFrame:
+    """Service lines with their file's practice and their transaction's payer ID.
+
+    ``wanted`` names the only values of a line to keep. They come behind a
+    one-element explode, so that a filter on them does not parse the line again.
+    """
+    lines = service_lines(claims, "practice_type", "txn_payer_id").select(
         "file_id", "claim_seq", F.col("practice_type").alias("practice"),
         F.col("txn_payer_id").alias("payer_id"), *LINE_FIELDS,
     )
+    if wanted:
+        lines = lines.select("file_id", "claim_seq", "line_seq", "practice", "payer_id", F.inline(F.array(F.struct(*wanted))))
+    return lines
 
 
 def line_catalog_enrichment(

@@ -1,7 +1,10 @@
 """Physical plans stay JVM-side and keep the cheap strategies they rely on."""
 
 import inspect
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -55,3 +58,22 @@ def test_listing_is_spread_only_when_its_scan_has_few_splits(spark, small, capsy
     listing.repartition(4 * spark.sparkContext.defaultParallelism).write.parquet(str(many / "remit_files.parquet"))
     split = plan_text(read_listing(spark, str(many)), capsys)
     assert "REPARTITION_BY_NUM" not in split
+
+
+def test_listing_in_one_row_group_is_spread_however_many_splits_its_file_has(spark, capsys, tmp_path):
+    """Made-up files of noise, so that the stored table is large enough for a split per core."""
+    from remitflow.sources.files import read_listing
+
+    cores = spark.sparkContext.defaultParallelism
+    content = [os.urandom(1 << 20) for _ in range(5 * cores)]
+    pq.write_table(pa.table({"file_id": range(len(content)), "length": [len(c) for c in content], "content": content}), tmp_path / "remit_files.parquet")
+    assert spark.read.parquet(f"{tmp_path}/remit_files.parquet").rdd.getNumPartitions() >= cores
+    listing = read_listing(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in plan_text(listing, capsys)
+    assert listing.select("file_id", F.spark_partition_id().alias("task")).agg(F.count("file_id"), F.countDistinct("task") > 1).first() == (5 * cores, True)
+
+
+def test_list_price_comparison_parses_each_amount_once(spark, small, capsys):
+    text = plan_text(remit_jobs.charge_vs_list_price(spark, small), capsys)
+    filters = [line for line in text.splitlines() if line.startswith("Condition")]
+    assert filters and not any("regexp_extract" in line for line in filters)
