@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from remitflow.functions.values import HUNDREDTH
 from remitflow.operators.accounting import is_excluded
+from remitflow.operators.remit_tables import claim_parts, line_parts, reason_places, remark_array, tagged_in_claim
+from remitflow.operators.segments import el, first_segment, once
+
+DENIED = "4"
 
 TOP_REASONS, TOP_REMARKS = 3, 2
 
@@ -17,9 +21,36 @@ def standard_codes(aliases: DataFrame) -> DataFrame:
     return known.agg(F.map_from_entries(F.collect_list(F.struct("code", "maps_to"))).alias("standard"))
 
 
+def claim_codes(claims: DataFrame) -> DataFrame:
+    """Claim rows with their status and the codes of their lines, adjustments and remarks; no amount or date is read.
+
+    Adjustments and remarks are null on claims that are not denied.
+    """
+    parts, denied = F.col("parts"), F.col("status") == DENIED
+
+    def line(li: Column, k: Column) -> Column:
+        return once(F.split(el(first_segment(li), 1), ":"), lambda comps: F.struct(
+            k.cast("int").alias("line_seq"), F.get(comps, 0).alias("qualifier"), F.get(comps, 1).alias("procedure_code"),
+        ))
+
+    def reasons(s: Column) -> Column:
+        return F.transform(reason_places(s["e"]), lambda t: F.struct(
+            F.when(s["line_seq"].isNull(), F.lit("claim")).otherwise(F.lit("line")).alias("level"), s["line_seq"].alias("line_seq"),
+            el(s["e"], 1).alias("group_code"), F.get(s["e"], t * 3 + 2).alias("reason_code"),
+        ))
+
+    cut = claims.select(el(first_segment(F.col("claim_text")), 2).alias("status"), claim_parts(F.col("claim_text")).alias("parts"))
+    return cut.select(
+        "status", F.transform(line_parts(parts), line).alias("lines"),
+        F.when(denied, F.flatten(F.transform(tagged_in_claim(parts, "CAS"), reasons))).alias("adjs"),
+        F.when(denied, remark_array(parts)).alias("remarks"),
+    )
+
+
 def coded_lines(accounts: DataFrame, aliases: DataFrame) -> DataFrame:
     """Service lines of standard procedures with the reasons and remarks of the denied ones.
 
+    ``accounts`` comes from :func:`claim_codes` or :func:`remitflow.operators.accounting.claim_accounts`.
     A line's reasons are its own, in standard codes and without patient share
     and ordinary write-downs; a line without any takes those of its claim.
     """
@@ -29,7 +60,7 @@ def coded_lines(accounts: DataFrame, aliases: DataFrame) -> DataFrame:
     # Exploding the lines by name would make Spark filter on them first and parse every line two more times.
     coded = F.filter("lines", lambda line: (line["qualifier"] == "HC") & (line["procedure_code"] != ""))
     lines = adjusted.select(
-        F.col("status").eqNullSafe(F.lit("4")).alias("denied"), F.filter("adjs", lambda a: ~is_excluded(a)).alias("adjs"), "remarks",
+        F.col("status").eqNullSafe(F.lit(DENIED)).alias("denied"), F.filter("adjs", lambda a: ~is_excluded(a)).alias("adjs"), "remarks",
         F.explode(coded).alias("line"),
     )
 

@@ -182,6 +182,13 @@ def test_procedure_profiles_parse_the_lines_of_a_claim_once(spark):
     assert _plan(lines).count("REF\\*6R") == 1
 
 
+def test_review_of_unsent_claims_reads_only_codes_from_remittances(spark, small):
+    aliases = spark.createDataFrame([("X16", "16")], "code string, maps_to string")
+    lines = profiles.coded_lines(profiles.claim_codes(remit_tables.claim_rows(_made_up_files(spark))), aliases)
+    assert [tuple(r) for r in lines.collect()] == [("1", True, ["16"], ["M1"])]
+    assert "6R" not in _plan(remit_jobs.review_unsubmitted_claims(spark, small))
+
+
 def test_status_mix_does_not_cut_out_service_lines(spark):
     mix = remit_reports.claim_status_mix_by_payer(remit_tables.claim_rows(_made_up_files(spark)))
     assert [(r.status, r.n_claims, r.billed) for r in mix.collect()] == [("4", 1, 10)]
